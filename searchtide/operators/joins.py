@@ -1,0 +1,39 @@
+"""Joins whose strategy depends on a checked size of the small side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a catalog-derived side may have to be broadcast.
+# Catalog cells and request positions are a few bytes to a few hundred bytes
+# each, so this keeps a broadcast well under 100 MB.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check costs little even when
+    the side turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to a side expected to be small.
+
+    The small side is broadcast only after its row count is checked, which
+    also avoids funnelling a hot key of ``big`` into one shuffle task. Beyond
+    the limit the join is left to the planner, where adaptive execution
+    splits skewed partitions of ``big``.
+    """
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
