@@ -158,3 +158,42 @@ def align_series(series: DataFrame, keywords: list[str]) -> DataFrame:
         .agg(F.max("value"))
         .orderBy("date")
     )
+
+
+# Reference SQL (DuckDB, tables registered under their names) ----------------
+
+READ_TREND_FACTS_SQL = "SELECT id, keyword, date, value, trend_type FROM trend_facts"
+
+SLICE_TRENDS_SQL = READ_TREND_FACTS_SQL
+
+KEYWORD_TOTALS_SQL = "SELECT keyword, CAST(SUM(value) AS BIGINT) AS total FROM trend_facts GROUP BY keyword"
+
+KEYWORD_CATEGORY_TOTALS_SQL = (
+    "SELECT keyword, trend_type, CAST(SUM(value) AS BIGINT) AS total FROM trend_facts GROUP BY keyword, trend_type"
+)
+
+KEYWORD_MONTH_TOTALS_SQL = """
+SELECT keyword, CAST(date_trunc('month', date) AS DATE) AS month, CAST(SUM(value) AS BIGINT) AS total
+FROM trend_facts WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+KEYWORD_YEAR_TOTALS_SQL = """
+SELECT keyword, CAST(year(date) AS INT) AS year, CAST(SUM(value) AS BIGINT) AS total
+FROM trend_facts WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+CATEGORY_MONTH_TOTALS_SQL = """
+SELECT trend_type, keyword, strftime(date, '%m/%Y') AS monthly, CAST(SUM(value) AS BIGINT) AS total
+FROM trend_facts WHERE date >= DATE '2020-01-01' AND date < DATE '2021-01-01' GROUP BY 1, 2, 3
+"""
+
+KEYWORD_PEAK_TOTAL_SQL = """
+SELECT keyword, MAX(total) AS peak_total FROM (
+  SELECT keyword, date_trunc('month', date) AS month, CAST(SUM(value) AS BIGINT) AS total
+  FROM trend_facts WHERE date >= DATE '2020-01-01' AND date < DATE '2021-01-01' GROUP BY 1, 2)
+GROUP BY keyword
+"""
+
+DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT trend_type FROM trend_facts WHERE trend_type IS NOT NULL"
+
+CATEGORY_KEYWORDS_SQL = "SELECT DISTINCT trend_type, keyword FROM trend_facts WHERE trend_type IS NOT NULL"

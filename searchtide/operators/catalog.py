@@ -125,3 +125,59 @@ def catalog_coverage(cells: DataFrame, observations: DataFrame, start, end,
         "keyword",
         F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points"),
     )
+
+
+# Reference SQL (DuckDB, tables registered under their names) ----------------
+
+
+def _catalog_cells_sql() -> str:
+    from searchtide.schema import CATEGORY_HEADERS
+
+    cols = ", ".join(name for name, _ in CATEGORY_HEADERS)
+    heads = ", ".join(f"('{name}', '{header}', {pos})" for pos, (name, header) in enumerate(CATEGORY_HEADERS, 1))
+    return (
+        "SELECT h.trend_type, CAST(h.category_no AS INT) AS category_no, c.row_no, c.keyword "
+        f"FROM (UNPIVOT keyword_catalog ON {cols} INTO NAME col VALUE keyword) c "
+        f"JOIN (VALUES {heads}) h(col, trend_type, category_no) ON c.col = h.col"
+    )
+
+
+CATALOG_CELLS_SQL = _catalog_cells_sql()
+
+UNPIVOT_CATALOG_SQL = CATALOG_CELLS_SQL
+
+READ_CATALOG_SQL = "SELECT * FROM keyword_catalog"
+
+
+def _complete_rows_sql() -> str:
+    from searchtide.schema import CATEGORY_HEADERS
+
+    return "SELECT * FROM keyword_catalog WHERE " + " AND ".join(f"{n} IS NOT NULL" for n, _ in CATEGORY_HEADERS)
+
+
+COMPLETE_CATALOG_ROWS_SQL = _complete_rows_sql()
+
+PLAN_REQUESTS_SQL = f"""
+WITH cells AS ({CATALOG_CELLS_SQL}),
+n AS (SELECT *, CAST((row_number() OVER (PARTITION BY category_no ORDER BY row_no) - 1) // 5 + 1 AS INT) AS batch_no
+      FROM cells)
+SELECT trend_type, category_no, batch_no, list(keyword ORDER BY row_no) AS keywords,
+       DATE '2020-01-01' AS start_date, DATE '2020-12-31' AS end_date, 'VN' AS geo, CAST(0 AS INT) AS cat, '' AS gprop
+FROM n GROUP BY 1, 2, 3
+"""
+
+SHARED_KEYWORDS_SQL = f"""
+WITH cells AS ({CATALOG_CELLS_SQL}),
+per AS (SELECT keyword, category_no, trend_type, COUNT(*) AS n FROM cells GROUP BY 1, 2, 3)
+SELECT keyword, list(trend_type ORDER BY category_no) AS categories, CAST(SUM(n) AS BIGINT) AS cells
+FROM per GROUP BY keyword HAVING COUNT(*) >= 2
+"""
+
+CATALOG_COVERAGE_SQL = f"""
+WITH cells AS ({CATALOG_CELLS_SQL}),
+pts AS (SELECT keyword, COUNT(*) AS points FROM observations
+        WHERE geo = 'VN' AND cat = 0 AND gprop = ''
+          AND CAST(ts AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2020-12-31' GROUP BY keyword)
+SELECT c.trend_type, c.category_no, c.row_no, c.keyword, CAST(COALESCE(p.points, 0) AS BIGINT) AS points
+FROM cells c LEFT JOIN pts p ON p.keyword = c.keyword
+"""

@@ -105,3 +105,38 @@ def keyword_variants(df: DataFrame) -> DataFrame:
 def keep_positive(df: DataFrame) -> DataFrame:
     """Rows with a value above 0 and a keyword other than the exact text NaN."""
     return df.filter((F.col("value") > 0) & (F.col("keyword") != F.lit("NaN")))
+
+
+# Reference SQL (DuckDB, tables registered under their names) ----------------
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT t.id, t.keyword, t.date, t.value, t.trend_type FROM trend_facts t
+WHERE NOT EXISTS (
+  SELECT 1 FROM trend_facts u
+  WHERE u.keyword = t.keyword AND u.date = t.date AND u.trend_type = t.trend_type AND u.id < t.id)
+"""
+
+KEEP_POSITIVE_SQL = "SELECT id, keyword, date, value, trend_type FROM trend_facts WHERE value > 0 AND keyword <> 'NaN'"
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH g AS (
+  SELECT keyword, date, trend_type, CAST(COUNT(*) AS BIGINT) AS rows,
+         CAST(COUNT(DISTINCT value) AS BIGINT) AS distinct_values, MIN(id) AS first_id, MAX(id) AS last_id
+  FROM trend_facts
+  WHERE keyword IS NOT NULL AND date IS NOT NULL AND trend_type IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING COUNT(*) > 1)
+SELECT g.keyword, g.date, g.trend_type, g.rows, g.distinct_values, g.first_id, t.value AS first_value, g.last_id
+FROM g JOIN trend_facts t ON t.id = g.first_id
+"""
+
+OBSERVATION_CONFLICTS_SQL = """
+SELECT keyword, ts, geo, cat, gprop, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(DISTINCT value) AS BIGINT) AS distinct_values, MIN(value) AS min_value, MAX(value) AS max_value
+FROM observations GROUP BY 1, 2, 3, 4, 5 HAVING COUNT(*) > 1
+"""
+
+KEYWORD_VARIANTS_SQL = """
+SELECT form, list_sort(list(keyword)) AS variants, CAST(SUM(n) AS BIGINT) AS rows
+FROM (SELECT keyword, lower(trim(nfc_normalize(keyword))) AS form, COUNT(*) AS n FROM trend_facts GROUP BY keyword)
+GROUP BY form HAVING COUNT(*) >= 2
+"""

@@ -207,3 +207,57 @@ def empty_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
         empty.keywords,
         F.coalesce(F.col("_last_answered") > empty.request_id, F.lit(False)).alias("answered_later"),
     )
+
+
+# Reference SQL (DuckDB, tables registered under their names) ----------------
+
+REQUEST_POSITIONS_SQL = """
+SELECT request_id, trend_type, category_no, CAST(generate_subscripts(keywords, 1) AS INT) AS position,
+       unnest(keywords) AS keyword, start_date, end_date, geo, cat, gprop
+FROM fetch_requests
+"""
+
+SELECT_SERIES_SQL = f"""
+SELECT p.request_id, p.position, o.keyword, o.ts, o.value
+FROM ({REQUEST_POSITIONS_SQL}) p
+JOIN observations o ON o.keyword = p.keyword AND o.geo = p.geo AND o.cat = p.cat AND o.gprop = p.gprop
+ AND CAST(o.ts AS DATE) BETWEEN p.start_date AND p.end_date
+"""
+
+MELTED_ANSWERS_SQL = """
+SELECT request_id, trend_type, category_no, position, keywords[position] AS keyword, ts, points[position] AS value
+FROM (
+  SELECT r.request_id, q.trend_type, q.category_no, CAST(unnest(range(1, len(q.keywords) + 1)) AS INT) AS position,
+         q.keywords, r.ts, r.points
+  FROM (SELECT DISTINCT request_id, ts, points FROM fetch_responses) r
+  JOIN fetch_requests q ON q.request_id = r.request_id)
+WHERE points[position] IS NOT NULL
+"""
+
+MELT_RESPONSES_SQL = f"SELECT request_id, position, keyword, ts, value FROM ({MELTED_ANSWERS_SQL})"
+
+CONFORM_TRENDS_SQL = f"""
+SELECT request_id, position, keyword, CAST(ts AS DATE) AS date, value, replace(trend_type, '/', '_') AS trend_type
+FROM ({MELTED_ANSWERS_SQL}) WHERE keyword IS NOT NULL AND length(keyword) <= 255
+"""
+
+CATEGORY_SERIES_SQL = f"""
+SELECT trend_type, category_no, keyword, date, value FROM (
+  SELECT trend_type, category_no, keyword, CAST(ts AS DATE) AS date, value,
+         row_number() OVER (PARTITION BY trend_type, keyword, CAST(ts AS DATE)
+                            ORDER BY request_id DESC, position DESC, ts DESC) AS rn
+  FROM ({MELTED_ANSWERS_SQL.replace("JOIN fetch_requests q ON q.request_id = r.request_id",
+        "JOIN fetch_requests q ON q.request_id = r.request_id AND q.start_date = DATE '2020-01-01' AND q.end_date = DATE '2020-12-31'")}))
+WHERE rn = 1
+"""
+
+EMPTY_REQUESTS_SQL = """
+WITH answered AS (SELECT DISTINCT request_id FROM fetch_responses),
+e AS (SELECT * FROM fetch_requests q WHERE q.request_id NOT IN (SELECT request_id FROM answered))
+SELECT e.request_id, e.trend_type, e.batch_no, e.keywords,
+       EXISTS (SELECT 1 FROM fetch_requests l JOIN answered a ON a.request_id = l.request_id
+               WHERE l.request_id > e.request_id AND l.trend_type = e.trend_type AND l.keywords = e.keywords
+                 AND l.start_date = e.start_date AND l.end_date = e.end_date AND l.geo = e.geo
+                 AND l.cat = e.cat AND l.gprop = e.gprop) AS answered_later
+FROM e
+"""

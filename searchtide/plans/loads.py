@@ -182,3 +182,96 @@ def load_from_responses(requests: DataFrame, responses: DataFrame, existing: Dat
     numbered = ordered_ids(bucketed, max_id(existing), outer=["_rb"], inner=["request_id", "position"], within=["date"])
     new = numbered.select(*FACT_COLUMNS)
     return dedup_keep_first(existing.select(*FACT_COLUMNS).unionByName(new)), rejected
+
+
+# Reference SQL (DuckDB, tables registered under their names) ----------------
+
+
+def _points_sql(start: str, end: str, positive: bool = False) -> str:
+    cond = " AND value > 0" if positive else ""
+    return (
+        "SELECT keyword, ts, MAX(value) AS value FROM observations "
+        f"WHERE geo = 'VN' AND cat = 0 AND gprop = '' AND CAST(ts AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'{cond} "
+        "GROUP BY keyword, ts HAVING MAX(value) IS NOT NULL"
+    )
+
+
+def _new_rows_sql(start: str, end: str, base: str) -> str:
+    from searchtide.operators.catalog import CATALOG_CELLS_SQL
+
+    return f"""
+SELECT CAST({base} + row_number() OVER (ORDER BY c.category_no, c.row_no, p.ts) AS BIGINT) AS id,
+       c.keyword, CAST(p.ts AS DATE) AS date, CAST(p.value AS INT) AS value,
+       replace(c.trend_type, '/', '_') AS trend_type
+FROM ({CATALOG_CELLS_SQL}) c JOIN ({_points_sql(start, end)}) p ON p.keyword = c.keyword
+WHERE length(c.keyword) <= 255"""
+
+
+def _first_rows_sql(src: str) -> str:
+    return f"""
+WITH u AS ({src})
+SELECT t.id, t.keyword, t.date, t.value, t.trend_type FROM u t
+WHERE NOT EXISTS (SELECT 1 FROM u s WHERE s.keyword = t.keyword AND s.date = t.date
+                  AND s.trend_type = t.trend_type AND s.id < t.id)"""
+
+
+LOAD_FULL_SQL = _new_rows_sql("2020-01-01", "2020-12-31", "0")
+
+LOAD_INCREMENTAL_SQL = _first_rows_sql(
+    "SELECT id, keyword, date, value, trend_type FROM trend_facts UNION ALL "
+    + _new_rows_sql("2020-01-01", "2020-12-31", "(SELECT COALESCE(MAX(id), 0) FROM trend_facts)")
+)
+
+
+def _legacy_cells_sql() -> str:
+    from searchtide.operators.catalog import CATALOG_CELLS_SQL, COMPLETE_CATALOG_ROWS_SQL
+
+    return CATALOG_CELLS_SQL.replace("UNPIVOT keyword_catalog", f"UNPIVOT ({COMPLETE_CATALOG_ROWS_SQL})")
+
+
+LOAD_POSITIVE_SQL = f"""
+SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM legacy_facts)
+            + row_number() OVER (ORDER BY c.category_no, c.row_no, p.ts) AS BIGINT) AS id,
+       CAST(p.ts AS DATE) AS date, c.keyword, CAST(p.value AS INT) AS value, c.trend_type
+FROM ({_legacy_cells_sql()}) c JOIN ({_points_sql("2020-01-01", "2020-12-31", positive=True)}) p ON p.keyword = c.keyword
+WHERE c.keyword <> 'NaN'
+"""
+
+
+def _clean_legacy_sql(col: str) -> str:
+    t = f"rtrim({col})"
+    return (
+        f"CASE WHEN length({t}) >= 4 AND ((starts_with({t}, '[''') AND ends_with({t}, ''']')) "
+        f"OR (starts_with({t}, '[\"') AND ends_with({t}, '\"]'))) "
+        f"THEN substr({t}, 3, length({t}) - 4) ELSE {t} END"
+    )
+
+
+CLEAN_LEGACY_KEYWORDS_SQL = (
+    f"SELECT id, date, {_clean_legacy_sql('keyword')} AS keyword, value, rtrim(trend_type) AS trend_type "
+    "FROM legacy_facts"
+)
+
+MIGRATE_LEGACY_FACTS_SQL = _first_rows_sql(
+    "SELECT id, keyword, date, value, trend_type FROM trend_facts UNION ALL "
+    "SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM trend_facts) + row_number() OVER (ORDER BY id) AS BIGINT) AS id, "
+    f"keyword, date, value, replace(trend_type, '/', '_') AS trend_type FROM ({CLEAN_LEGACY_KEYWORDS_SQL})"
+)
+
+LOAD_FROM_RESPONSES_SQL = _first_rows_sql(
+    "SELECT id, keyword, date, value, trend_type FROM trend_facts UNION ALL "
+    "SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM trend_facts) "
+    "+ row_number() OVER (ORDER BY request_id, position, date) AS BIGINT) AS id, "
+    "keyword, date, value, trend_type FROM (CONFORMED)"
+)
+
+
+def _load_from_responses_sql() -> str:
+    from searchtide.operators.series import CONFORM_TRENDS_SQL
+
+    return LOAD_FROM_RESPONSES_SQL.replace("CONFORMED", CONFORM_TRENDS_SQL)
+
+
+LOAD_FROM_RESPONSES_SQL = _load_from_responses_sql()
+
+COMPACT_TREND_FACTS_SQL = _first_rows_sql("SELECT id, keyword, date, value, trend_type FROM trend_facts")

@@ -89,3 +89,71 @@ def legacy_refresh_top_ten(catalog: DataFrame, observations: DataFrame, legacy:
     cleaned = loads.clean_legacy_keywords(table)
     totals = cleaned.groupBy("keyword").agg(F.sum(F.col("value").cast("bigint")).alias("total"))
     return write_report(ranked(totals, n, total_order("total", "keyword"), ["keyword", "total"]), f"{path}/top_ten")
+
+
+# Reference SQL (DuckDB, tables registered under their names) ----------------
+
+
+def _over(report_sql: str, table_sql: str, name: str = "trend_facts") -> str:
+    """A report's SQL evaluated over another table's SQL instead of ``name``."""
+    return report_sql.replace(f"FROM {name}", f"FROM ({table_sql})")
+
+
+def _stage2_sql() -> str:
+    from searchtide.plans.loads import LOAD_FULL_SQL
+
+    return _over(reports.TOP_KEYWORD_CATEGORIES_SQL, LOAD_FULL_SQL)
+
+
+def _stage3_sql() -> str:
+    from searchtide.plans.loads import _new_rows_sql
+
+    loaded = _new_rows_sql("2019-01-01", "2020-12-31", "0")
+    y2020 = _over(reports.TOP_CHART_DATA_SQL, loaded)
+    y2019 = _prior_year(y2020)
+    return f"SELECT 2020 AS year, * FROM ({y2020}) UNION ALL SELECT 2019 AS year, * FROM ({y2019})"
+
+
+def _tied_sql() -> str:
+    top5 = reports.TOP_KEYWORDS_ALL_PEAKS_SQL.replace("LIMIT 10", "LIMIT 5")
+    y2019 = _prior_year(top5)
+    return f"SELECT 2020 AS year, * FROM ({top5}) UNION ALL SELECT 2019 AS year, * FROM ({y2019})"
+
+
+def _legacy_top_sql() -> str:
+    from searchtide.plans.loads import LOAD_POSITIVE_SQL, _clean_legacy_sql
+
+    table = f"SELECT id, date, keyword, value, trend_type FROM legacy_facts UNION ALL {LOAD_POSITIVE_SQL}"
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, keyword) AS INT) AS stt, keyword, total FROM (
+  SELECT {_clean_legacy_sql('keyword')} AS keyword, CAST(SUM(value) AS BIGINT) AS total FROM ({table}) GROUP BY 1)
+ORDER BY total DESC NULLS LAST, keyword LIMIT 10
+"""
+
+
+def _prior_year(sql: str) -> str:
+    """The same report SQL one year earlier (2020 -> 2019)."""
+    return sql.replace("2020-01-01", "2019-01-01").replace("2021-01-01", "2020-01-01")
+
+
+def _refresh_sql() -> str:
+    from searchtide.plans.loads import LOAD_INCREMENTAL_SQL
+
+    parts = {
+        "top_ten": reports.TOP_KEYWORDS_WITH_PEAK_SQL,
+        "monthly_matrix": reports.MONTHLY_MATRIX_SQL,
+        "chart_year": reports.TOP_CHART_DATA_SQL,
+        "chart_prior_year": _prior_year(reports.TOP_CHART_DATA_SQL),
+        "compare_years": reports.COMPARE_YEARS_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({_over(sql, LOAD_INCREMENTAL_SQL)})"
+        for name, sql in parts.items()
+    )
+
+
+STAGE2_RELOAD_AND_RANK_SQL = _stage2_sql()
+STAGE3_RELOAD_AND_REPORTS_SQL = _stage3_sql()
+TIED_PEAK_REPORTS_SQL = _tied_sql()
+LEGACY_REFRESH_TOP_TEN_SQL = _legacy_top_sql()
+REFRESH_AND_REPORT_SQL = _refresh_sql()
