@@ -15,12 +15,15 @@ from searchtide.operators import aggregate as agg
 from searchtide.operators import catalog as catalog_ops
 from searchtide.operators import dedup, series
 from searchtide.plans import approx, loads, programs, reports, sheets
-from searchtide.schema import LEGACY_COLUMNS
+from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
 from searchtide.session import new_output_path
 from searchtide.sources import logs
 from searchtide.sources.catalog import read_catalog as read_catalog_table
 from searchtide.sources.facts import read_legacy_trends, read_trends, write_table_version
 from searchtide.sources.reports import write_report, write_report_by_category
+from searchtide.streaming import facts as stream_facts
+from searchtide.streaming import series as stream_series
+from searchtide.streaming.common import read_stream, single_file_glob
 
 REPORT_YEAR = 2020
 PRIOR_YEAR = 2019
@@ -392,3 +395,47 @@ def legacy_refresh_top_ten(spark, tables_dir, start=LOAD_START, end=LOAD_END, ou
 def approx_top_keywords(spark, tables_dir, n=10):
     """All-time top keywords with bounded error."""
     return approx.approx_top_keywords(facts(spark, tables_dir), n)
+
+
+# Streams --------------------------------------------------------------------
+
+
+def _stream_of(spark, tables_dir, name, schema):
+    return read_stream(spark, single_file_glob(table_path(tables_dir, name)), schema)
+
+
+def stream_dedup_facts(spark, tables_dir, out=None):
+    """Stream the fact table and keep its deduplicated version current."""
+
+    path = new_output_path(spark, "stream_dedup_facts", out)
+    stream = _stream_of(spark, tables_dir, "trend_facts", FACT_SCHEMA)
+    return stream_facts.stream_dedup_facts(spark, stream, f"{path}/result", f"{path}/checkpoint")
+
+
+def stream_keyword_month_totals(spark, tables_dir, out=None):
+    """Stream the fact table and keep keyword-month totals current."""
+
+    path = new_output_path(spark, "stream_keyword_month_totals", out)
+    stream = _stream_of(spark, tables_dir, "trend_facts", FACT_SCHEMA)
+    return stream_facts.stream_keyword_month_totals(spark, stream, f"{path}/result", f"{path}/checkpoint")
+
+
+def stream_melt_responses(spark, tables_dir, out=None):
+    """Stream service answers and append their long rows."""
+
+    path = new_output_path(spark, "stream_melt_responses", out)
+    answers = _stream_of(spark, tables_dir, "fetch_responses", RESPONSE_SCHEMA)
+    return stream_series.stream_melt_responses(
+        spark, requests(spark, tables_dir), answers, f"{path}/result", f"{path}/checkpoint"
+    )
+
+
+def stream_load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
+    """Stream collected points and append rows for keys not yet stored."""
+
+    path = new_output_path(spark, "stream_load_incremental", out)
+    obs = _stream_of(spark, tables_dir, "observations", OBSERVATION_SCHEMA)
+    cells = catalog_ops.unpivot_catalog(catalog(spark, tables_dir))
+    return stream_series.stream_load_incremental(
+        spark, cells, facts(spark, tables_dir), obs, start, end, f"{path}/result", f"{path}/checkpoint"
+    )
