@@ -1,7 +1,7 @@
 """Duplicate handling for fact rows and archived observations.
 
-"Keep the first" is an aggregate, not a window: per key, the minimum of
-struct(id, ...) is the row with the lowest id. The aggregate has a map-side
+"Keep the first" is an aggregate, not a window: per key, the lowest id and
+the values at that id (``min_by``) describe the kept row. The aggregate has a map-side
 phase, needs no sort, and never compares values, so the oldest row wins
 even when a newer one differs. Rows with a null key part never compare
 equal and are all kept, as a self-join on equality would keep them.
@@ -26,14 +26,20 @@ def _has_null(keys: list[str]):
 
 
 def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id") -> DataFrame:
-    """Keep the lowest-``order`` row per non-null key; keep every null-key row."""
+    """Keep the lowest-``order`` row per non-null key; keep every null-key row.
+
+    ``min(order)`` and ``min_by(column, order)`` have fixed-width buffers for
+    numeric columns, so Spark runs them as a hash aggregate with a map-side
+    phase (no sort), and ``min_by`` carries a null value of the kept row.
+    """
     cols = df.columns
     rest = [c for c in cols if c not in key and c != order]
     keyed = df.filter(~_has_null(key))
     nulls = df.filter(_has_null(key))
-    first = keyed.groupBy(*key).agg(F.min(F.struct(order, *rest)).alias("_w"))
-    kept = first.select(*[F.col(k) for k in key], *[F.col(f"_w.{c}").alias(c) for c in [order, *rest]])
-    return kept.select(*cols).unionByName(nulls.select(*cols))
+    first = keyed.groupBy(*key).agg(
+        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest]
+    )
+    return first.select(*cols).unionByName(nulls.select(*cols))
 
 
 def _repeat_profile(df: DataFrame, key: list[str], extra_first: bool) -> DataFrame:
@@ -49,7 +55,11 @@ def _repeat_profile(df: DataFrame, key: list[str], extra_first: bool) -> DataFra
     )
     aggs = [F.sum("_n").alias("rows"), F.count("value").alias("distinct_values")]
     if extra_first:
-        aggs += [F.min(F.struct("_min_id", "value")).alias("_first"), F.max("_max_id").alias("last_id")]
+        aggs += [
+            F.min("_min_id").alias("first_id"),
+            F.min_by("value", "_min_id").alias("first_value"),
+            F.max("_max_id").alias("last_id"),
+        ]
     else:
         aggs += [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
     return by_value.groupBy(*key).agg(*aggs).filter(F.col("rows") > 1)
@@ -63,8 +73,8 @@ def duplicate_key_report(df: DataFrame) -> DataFrame:
         *FACT_KEY,
         F.col("rows").cast("bigint").alias("rows"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("_first._min_id").alias("first_id"),
-        F.col("_first.value").alias("first_value"),
+        "first_id",
+        "first_value",
         "last_id",
     )
 

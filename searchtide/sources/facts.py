@@ -39,19 +39,19 @@ def read_legacy_trends(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEGACY_SCHEMA).parquet(path).select(*LEGACY_COLUMNS)
 
 
-def _with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn(YEAR_COL, F.year("date"))
+def _balanced_by_year(df: DataFrame, columns) -> DataFrame:
+    """Rows grouped by year for the partitioned write, without one task per year.
+
+    The rebalance hint lets adaptive execution cluster rows of a year into
+    few tasks (few files per year directory) while splitting a large year
+    over many tasks, so file sizes follow the advisory partition size.
+    """
+    return df.select(*columns).withColumn(YEAR_COL, F.year("date")).hint("rebalance", YEAR_COL)
 
 
 def overwrite_trends(df: DataFrame, path: str, columns=FACT_COLUMNS) -> str:
     """Replace the table at ``path`` with ``df`` (drop and recreate)."""
-    (
-        _with_year(df.select(*columns))
-        .repartition(YEAR_COL)
-        .write.mode("overwrite")
-        .partitionBy(YEAR_COL)
-        .parquet(path)
-    )
+    _balanced_by_year(df, columns).write.mode("overwrite").partitionBy(YEAR_COL).parquet(path)
     return path
 
 
@@ -60,13 +60,7 @@ def append_trends(df: DataFrame, path: str, columns=FACT_COLUMNS) -> str:
 
     Duplicates are kept; removing them is a separate, explicit step.
     """
-    (
-        _with_year(df.select(*columns))
-        .repartition(YEAR_COL)
-        .write.mode("append")
-        .partitionBy(YEAR_COL)
-        .parquet(path)
-    )
+    _balanced_by_year(df, columns).write.mode("append").partitionBy(YEAR_COL).parquet(path)
     return path
 
 

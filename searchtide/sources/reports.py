@@ -32,7 +32,7 @@ def write_report_by_category(
     single write. Non-ASCII names become escaped directory names.
     """
     spark = df.sparkSession
-    writer = df.repartition(by).write.mode("overwrite").partitionBy(by)
+    writer = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
     if fmt == "csv":
         writer.option("header", True).csv(path)
         back = spark.read.option("header", True).schema(df.schema).csv(path)

@@ -29,15 +29,15 @@ MONTH_TOTALS_SCHEMA = T.StructType(
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Start the queries that keep ``out`` equal to dedup_keep_first of the stream.
 
-    Keyed rows feed a streaming aggregate of min(struct(id, value)) per
-    (keyword, date, trend_type) in update mode: a row that arrives after a
+    Keyed rows feed a streaming aggregate of min(id) and min_by(value, id)
+    per (keyword, date, trend_type) in update mode: a row that arrives after a
     higher-id row of its key replaces it. Rows with a null key part are
     never compared and go straight to an append-only file sink.
     """
     trigger = trigger or {"availableNow": True}
     keyed = stream.filter(~_has_null(FACT_KEY))
-    first = keyed.groupBy(*FACT_KEY).agg(F.min(F.struct("id", "value")).alias("_w")).select(
-        F.col("_w.id").alias("id"), "keyword", "date", F.col("_w.value").alias("value"), "trend_type"
+    first = keyed.groupBy(*FACT_KEY).agg(F.min("id").alias("id"), F.min_by("value", "id").alias("value")).select(
+        "id", "keyword", "date", "value", "trend_type"
     )
     q1 = (
         first.writeStream.outputMode("update")
