@@ -199,6 +199,11 @@ def peak_months_with_ties(spark, tables_dir, year=REPORT_YEAR):
     return reports.peak_months_tied(facts(spark, tables_dir), year)
 
 
+def keyword_growth(spark, tables_dir):
+    """Year-over-year change of every keyword's total."""
+    return reports.keyword_growth(facts(spark, tables_dir))
+
+
 def monthly_mean_matrix(spark, tables_dir, year=REPORT_YEAR):
     """Keyword by month of the mean per-category monthly sum."""
     return reports.monthly_mean_matrix(facts(spark, tables_dir), year)

@@ -366,3 +366,32 @@ FROM (SELECT trend_type, keyword, strftime(date, '%m/%Y') AS monthly, CAST(SUM(v
       FROM trend_facts WHERE date >= DATE '2020-01-01' AND date < DATE '2021-01-01' GROUP BY 1, 2, 3)
 GROUP BY keyword
 """
+
+
+def keyword_growth(df: DataFrame) -> DataFrame:
+    """Year-over-year change of each keyword's total.
+
+    One row per keyword and year with dated rows: total, the total of the
+    previous calendar year (null when that year has no rows for the
+    keyword), and change = total - prior_total. The prior year comes from
+    joining the keyword-year totals (a few rows per keyword) to themselves
+    shifted by one year.
+    """
+    years = keyword_year_totals(df)
+    prior = years.select("keyword", (F.col("year") + 1).alias("year"), F.col("total").alias("prior_total"))
+    joined = years.join(prior, ["keyword", "year"], "left")
+    return joined.select(
+        "keyword",
+        F.col("year").cast("int").alias("year"),
+        "total",
+        "prior_total",
+        (F.col("total") - F.col("prior_total")).alias("change"),
+    )
+
+
+KEYWORD_GROWTH_SQL = """
+WITH y AS (SELECT keyword, CAST(year(date) AS INT) AS year, CAST(SUM(value) AS BIGINT) AS total
+           FROM trend_facts WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT a.keyword, a.year, a.total, b.total AS prior_total, a.total - b.total AS change
+FROM y a LEFT JOIN y b ON b.keyword = a.keyword AND b.year = a.year - 1
+"""

@@ -41,6 +41,7 @@ CASES = {
     "peak_month_all_keywords": (jobs.peak_month_all_keywords, reports.PEAK_MONTH_ALL_KEYWORDS_SQL),
     "peak_months_with_ties": (jobs.peak_months_with_ties, reports.PEAK_MONTHS_WITH_TIES_SQL),
     "monthly_mean_matrix": (jobs.monthly_mean_matrix, reports.MONTHLY_MEAN_MATRIX_SQL),
+    "keyword_growth": (jobs.keyword_growth, reports.KEYWORD_GROWTH_SQL),
     "approx_top_keywords": (jobs.approx_top_keywords, reports.TOP_KEYWORDS_SQL),
     "read_catalog": (jobs.read_catalog, catalog.READ_CATALOG_SQL),
     "unpivot_catalog": (jobs.unpivot_catalog, catalog.UNPIVOT_CATALOG_SQL),
