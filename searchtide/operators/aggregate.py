@@ -22,16 +22,29 @@ def slice_trends(df: DataFrame, year=None, month=None, keyword=None, category=No
     The year becomes a date range so that it reaches the Parquet scan; a
     null date never meets a year or month filter.
     """
-    cond = F.lit(True)
     if year is not None:
-        cond = cond & year_range("date", year)
+        df = in_year(df, year)
+    cond = F.lit(True)
     if month is not None:
         cond = cond & (F.month("date") == F.lit(int(month)))
     if keyword is not None:
         cond = cond & (F.col("keyword") == F.lit(keyword))
     if category is not None:
         cond = cond & (F.col("trend_type") == F.lit(category))
-    return df if (year, month, keyword, category) == (None,) * 4 else df.filter(cond)
+    return df if (month, keyword, category) == (None,) * 3 else df.filter(cond)
+
+
+def in_year(df: DataFrame, year) -> DataFrame:
+    """Rows dated in calendar ``year``.
+
+    The date range reaches the scan as pushed filters (row-group pruning);
+    when the table carries the ``year`` partition column of tables written
+    by this library, the equality on it prunes whole directories too.
+    """
+    cond = year_range("date", year)
+    if "year" in df.columns:
+        cond = cond & (F.col("year") == F.lit(int(year)))
+    return df.filter(cond)
 
 
 def _sum_value():
@@ -40,7 +53,7 @@ def _sum_value():
 
 def keyword_totals(df: DataFrame, year=None) -> DataFrame:
     """Total interest per keyword across categories: all time, or one year."""
-    src = df if year is None else df.filter(year_range("date", year))
+    src = df if year is None else in_year(df, year)
     return src.groupBy("keyword").agg(_sum_value())
 
 
@@ -51,7 +64,7 @@ def keyword_category_totals(df: DataFrame) -> DataFrame:
 
 def keyword_month_totals(df: DataFrame, year=None) -> DataFrame:
     """Total per keyword and calendar month (first day of month), across categories."""
-    src = df.filter(F.col("date").isNotNull()) if year is None else df.filter(year_range("date", year))
+    src = df.filter(F.col("date").isNotNull()) if year is None else in_year(df, year)
     return src.groupBy("keyword", month_start("date").alias("month")).agg(_sum_value())
 
 
@@ -67,7 +80,7 @@ def keyword_year_totals(df: DataFrame) -> DataFrame:
 def category_month_totals(df: DataFrame, year) -> DataFrame:
     """Total per (trend_type, keyword, month) of one year; month as 'MM/yyyy'."""
     return (
-        df.filter(year_range("date", year))
+        in_year(df, year)
         .groupBy("trend_type", "keyword", month_label(month_start("date")).alias("monthly"))
         .agg(_sum_value())
     )
@@ -116,12 +129,12 @@ def _month_pivot(src: DataFrame, keys: list[str]) -> DataFrame:
 
 def pivot_month_sums(df: DataFrame, year) -> DataFrame:
     """Keyword by m01..m12 sums of one year, across categories."""
-    return _month_pivot(df.filter(year_range("date", year)), ["keyword"])
+    return _month_pivot(in_year(df, year), ["keyword"])
 
 
 def category_month_matrix(df: DataFrame, year) -> DataFrame:
     """(trend_type, keyword) by m01..m12 with the category's own monthly sums."""
-    src = df.filter(year_range("date", year) & F.col("trend_type").isNotNull())
+    src = in_year(df, year).filter(F.col("trend_type").isNotNull())
     return _month_pivot(src, ["trend_type", "keyword"])
 
 

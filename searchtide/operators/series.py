@@ -94,21 +94,19 @@ def select_series(requests: DataFrame, observations: DataFrame) -> DataFrame:
 def melt_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Long answered points with the request's category attached.
 
-    A response row stored twice counts once (rows equal in request_id and
-    ts are copies); responses of unlogged requests and null elements give
-    nothing. Columns: request_id, trend_type, category_no, position,
-    keyword, ts, value.
+    A response row stored twice counts once: rows equal in request_id and ts
+    are copies, so their exploded points are reduced per (request_id, ts,
+    position) with an integer aggregate that runs map-side without a sort.
+    Responses of unlogged requests and null elements give nothing.
+    Columns: request_id, trend_type, category_no, position, keyword, ts, value.
     """
-    answers = responses.select("request_id", "ts", "points").dropDuplicates(["request_id", "ts"])
-    reqs = requests.select("request_id", "trend_type", "category_no", "keywords")
-    joined = join_small(answers, reqs, "request_id")
-    exploded = joined.select(
-        "request_id", "trend_type", "category_no", "keywords", "ts",
-        F.posexplode("points").alias("_pos", "value"),
+    points = responses.select("request_id", "ts", F.posexplode("points").alias("_pos", "value")).filter(
+        F.col("value").isNotNull()
     )
-    return exploded.filter(
-        F.col("value").isNotNull() & (F.col("_pos") < F.size("keywords"))
-    ).select(
+    unique = points.groupBy("request_id", "ts", "_pos").agg(F.max("value").alias("value"))
+    reqs = requests.select("request_id", "trend_type", "category_no", "keywords")
+    joined = join_small(unique, reqs, "request_id")
+    return joined.filter(F.col("_pos") < F.size("keywords")).select(
         "request_id", "trend_type", "category_no",
         (F.col("_pos") + 1).cast("int").alias("position"),
         F.get(F.col("keywords"), F.col("_pos")).alias("keyword"),

@@ -20,7 +20,7 @@ from searchtide.session import new_output_path
 from searchtide.sources import logs
 from searchtide.sources.catalog import read_catalog as read_catalog_table
 from searchtide.sources.facts import read_legacy_trends, read_trends, write_table_version
-from searchtide.sources.reports import write_report, write_report_by_category
+from searchtide.sources.reports import write_report, write_report_by_category, write_rows
 from searchtide.streaming import facts as stream_facts
 from searchtide.streaming import series as stream_series
 from searchtide.streaming.common import read_stream, single_file_glob
@@ -279,7 +279,7 @@ def conform_trends(spark, tables_dir, sanitize=True, out=None):
     """Answered points shaped as fact rows; misfit keywords quarantined."""
     path = new_output_path(spark, "conform_trends", out)
     accepted, rejected = loads.conform_answers(requests(spark, tables_dir), responses(spark, tables_dir), sanitize)
-    write_report(rejected, f"{path}/quarantine")
+    write_rows(rejected, f"{path}/quarantine")
     return accepted
 
 
@@ -313,7 +313,7 @@ def load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None
     table, rejected = loads.load_incremental(
         catalog(spark, tables_dir), observations(spark, tables_dir), facts(spark, tables_dir), start, end
     )
-    write_report(rejected, f"{path}/quarantine")
+    write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts")
 
 
@@ -321,7 +321,7 @@ def load_full(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """Replace the fact table with a range of every catalog keyword's series."""
     path = new_output_path(spark, "load_full", out)
     rows, rejected = loads.load_full(catalog(spark, tables_dir), observations(spark, tables_dir), start, end)
-    write_report(rejected, f"{path}/quarantine")
+    write_rows(rejected, f"{path}/quarantine")
     return write_table_version(rows, f"{path}/trend_facts")
 
 
@@ -330,7 +330,7 @@ def load_positive(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     path = new_output_path(spark, "load_positive", out)
     old = legacy(spark, tables_dir)
     new = loads.load_positive(catalog(spark, tables_dir), observations(spark, tables_dir), old, start, end)
-    written = write_report(new, f"{path}/appended")
+    written = write_rows(new, f"{path}/appended")
     write_table_version(old.unionByName(written), f"{path}/legacy_facts", LEGACY_COLUMNS)
     return written
 
@@ -341,7 +341,7 @@ def load_from_responses(spark, tables_dir, out=None):
     table, rejected = loads.load_from_responses(
         requests(spark, tables_dir), responses(spark, tables_dir), facts(spark, tables_dir)
     )
-    write_report(rejected, f"{path}/quarantine")
+    write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts")
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from searchtide.operators.ranking import ranked, total_order
 from searchtide.plans import loads, reports
 from searchtide.sources.facts import write_table_version
-from searchtide.sources.reports import write_report, write_report_by_category
+from searchtide.sources.reports import write_report, write_report_by_category, write_rows
 from searchtide.schema import LEGACY_COLUMNS
 
 
 def _quarantine(rejected: DataFrame, path: str) -> None:
-    write_report(rejected, f"{path}/quarantine")
+    write_rows(rejected, f"{path}/quarantine")
 
 
 def refresh_and_report(spark: SparkSession, catalog: DataFrame, observations: DataFrame, existing: DataFrame,
@@ -72,7 +72,7 @@ def stage3_reload_and_reports(catalog: DataFrame, observations: DataFrame, start
 def tied_peak_reports(facts: DataFrame, year, path: str, n: int = 5) -> DataFrame:
     """The later stage-three program: mean matrix of a year, and both years'
     top-n with every tied peak month (stt restarting per year)."""
-    write_report(reports.monthly_mean_matrix(facts, year), f"{path}/monthly_mean_matrix")
+    write_rows(reports.monthly_mean_matrix(facts, year), f"{path}/monthly_mean_matrix")
     parts = [
         reports.top_keywords_all_peaks(facts, y, n).select(F.lit(int(y)).alias("year"), "*")
         for y in (int(year), int(year) - 1)

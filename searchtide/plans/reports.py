@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.functions.dates import month_label, year_range
+from searchtide.functions.dates import month_label
 from searchtide.operators.aggregate import (
     MONTH_COLUMNS,
     _month_pivot,
     category_keywords,
     category_month_totals,
+    in_year,
     keyword_category_totals,
     keyword_month_totals,
     keyword_totals,
@@ -82,7 +83,7 @@ def top_keywords_with_peak(df: DataFrame, year, n: int = 10, peak_scope: str = "
     top = ranked(keyword_totals(df, year), n, total_order("total", "keyword"), ["keyword", "total"])
     # Peaks are computed for the n ranked keywords only: the broadcast semi
     # join filters the scan before the keyword-month aggregate.
-    src = df if peak_scope == "all" else df.filter(year_range("date", year))
+    src = df if peak_scope == "all" else in_year(df, year)
     ranked_rows = src.join(F.broadcast(top.select("keyword")), "keyword", "left_semi")
     peaks = peak_month(keyword_month_totals(ranked_rows))
     # Every ranked keyword has dated rows, so an inner join keeps all of them.
@@ -115,7 +116,7 @@ def monthly_matrix(df: DataFrame, year) -> DataFrame:
     Output: trend_type, stt, keyword, m01..m12.
     """
     members = category_keywords(df)
-    cells = _month_pivot(df.filter(year_range("date", year)), ["keyword"])
+    cells = _month_pivot(in_year(df, year), ["keyword"])
     zero = F.lit(0).cast("bigint")
     joined = members.join(cells, "keyword", "left")
     numbered = add_ordinal(joined, [F.col("keyword").asc()], by=["trend_type"])
@@ -145,7 +146,7 @@ FROM members m LEFT JOIN cells c ON c.keyword = m.keyword
 
 def category_month_matrix(df: DataFrame, year) -> DataFrame:
     """Per category, keywords by m01..m12 with that category's own sums."""
-    src = df.filter(year_range("date", year) & F.col("trend_type").isNotNull())
+    src = in_year(df, year).filter(F.col("trend_type").isNotNull())
     return _month_pivot(src, ["trend_type", "keyword"])
 
 
@@ -157,7 +158,7 @@ CATEGORY_MONTH_MATRIX_SQL = _month_cells_sql(
 
 def pivot_month_sums(df: DataFrame, year) -> DataFrame:
     """Keyword by m01..m12 sums of one year across categories, 0 where none."""
-    return _month_pivot(df.filter(year_range("date", year)), ["keyword"])
+    return _month_pivot(in_year(df, year), ["keyword"])
 
 
 PIVOT_MONTH_SUMS_SQL = _month_cells_sql(
@@ -302,7 +303,7 @@ WHERE stt <= 10
 def top_keywords_per_category(df: DataFrame, year, n: int = 10) -> DataFrame:
     """Each category's top-n keywords of a year, counting its own rows only."""
     totals = (
-        df.filter(year_range("date", year) & F.col("trend_type").isNotNull())
+        in_year(df, year).filter(F.col("trend_type").isNotNull())
         .groupBy("trend_type", "keyword")
         .agg(F.sum(F.col("value").cast("bigint")).alias("total"))
     )

@@ -10,7 +10,7 @@ from searchtide.sources.facts import (
 )
 from searchtide.sources.jdbc import read_trends_jdbc, write_trends_jdbc
 from searchtide.sources.logs import read_observations, read_requests, read_responses
-from searchtide.sources.reports import write_report, write_report_by_category
+from searchtide.sources.reports import write_report, write_report_by_category, write_rows
 
 __all__ = [
     "append_trends",
@@ -24,6 +24,7 @@ __all__ = [
     "read_trends_jdbc",
     "write_report",
     "write_report_by_category",
+    "write_rows",
     "write_table_version",
     "write_trends_jdbc",
 ]

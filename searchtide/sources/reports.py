@@ -42,3 +42,13 @@ def write_report_by_category(
     else:
         raise ValueError(f"unsupported report format {fmt!r}")
     return back.select(*df.columns)
+
+
+def write_rows(df: DataFrame, path: str) -> DataFrame:
+    """Write a row-level output (appended rows, quarantined rows) and read it back.
+
+    Unlike write_report it keeps the parallelism of ``df``: the rebalance
+    hint only evens out file sizes, it never funnels the rows into one task.
+    """
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
