@@ -154,6 +154,16 @@ def year_month_labels(year) -> list[str]:
     return [f"{m:02d}/{int(year):04d}" for m in range(1, 13)]
 
 
+def attach_category_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give every (trend_type, keyword) member its keyword's totals.
+
+    The lookup is by keyword alone, so a keyword listed under several
+    categories gets the same figures under each. Members without totals
+    keep nulls for the caller to fill.
+    """
+    return members.join(totals, "keyword", "left")
+
+
 def align_series(series: DataFrame, keywords: list[str]) -> DataFrame:
     """Full outer alignment of series on date: a column per keyword, in order.
 

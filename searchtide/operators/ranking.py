@@ -88,6 +88,17 @@ def attach_peak_month(top: DataFrame, peaks: DataFrame, how: str = "left") -> Da
     return peaks.join(F.broadcast(top), "keyword", "right" if how == "left" else how)
 
 
+def number_peak_rows(joined: DataFrame) -> DataFrame:
+    """Number ranking rows joined to their tied peak months.
+
+    Ordered by total descending, keyword, month, so a keyword with tied
+    months takes several consecutive numbers. A global window: use it on a
+    limited ranking only.
+    """
+    order = [F.col("total").desc_nulls_last(), F.col("keyword").asc(), F.col("month").asc()]
+    return add_ordinal(joined, order)
+
+
 def zip_rankings(left: DataFrame, right: DataFrame, suffixes=("_a", "_b")) -> DataFrame:
     """Pair two rankings by position (``stt``), not by keyword.
 

@@ -114,6 +114,21 @@ def melt_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def melt_wide_response(wide: DataFrame, ts: str = "ts", partial: str = "isPartial") -> DataFrame:
+    """Turn one wide service answer (a time column, a column per keyword and
+    a partial flag) into (keyword, ts, value) rows.
+
+    The partial flag column is dropped but partial rows stay; null cells
+    give no row, and an all-zero keyword still gives its zero rows.
+    """
+    keywords = [c for c in wide.columns if c not in (ts, partial)]
+    if not keywords:
+        return wide.select(F.lit(None).cast("string").alias("keyword"), F.col(ts).alias("ts"),
+                           F.lit(None).cast("int").alias("value")).limit(0)
+    long = wide.drop(partial).unpivot(ts, keywords, "keyword", "value")
+    return long.filter(F.col("value").isNotNull()).select("keyword", F.col(ts).alias("ts"), F.col("value").cast("int"))
+
+
 def melt_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per request, keyword position and point in time: request_id,
     position, keyword, ts, value. Partial points stay."""

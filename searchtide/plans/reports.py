@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.functions.dates import month_label
 from searchtide.operators.aggregate import (
     MONTH_COLUMNS,
+    attach_category_totals,
     _month_pivot,
     category_keywords,
     category_month_totals,
@@ -31,6 +31,7 @@ from searchtide.operators.aggregate import (
 )
 from searchtide.operators.ranking import (
     add_ordinal,
+    number_peak_rows,
     peak_month,
     peak_months_with_ties,
     ranked,
@@ -118,7 +119,7 @@ def monthly_matrix(df: DataFrame, year) -> DataFrame:
     members = category_keywords(df)
     cells = _month_pivot(in_year(df, year), ["keyword"])
     zero = F.lit(0).cast("bigint")
-    joined = members.join(cells, "keyword", "left")
+    joined = attach_category_totals(members, cells)
     numbered = add_ordinal(joined, [F.col("keyword").asc()], by=["trend_type"])
     return numbered.select(
         "trend_type",
@@ -254,8 +255,7 @@ def top_keywords_all_peaks(df: DataFrame, year, n: int = 10) -> DataFrame:
     top = top_k_ranking(km, n)
     ties = peak_months_with_ties(km.join(F.broadcast(top.select("keyword")), "keyword", "left_semi"))
     joined = ties.join(F.broadcast(top), "keyword")
-    order = [F.col("total").desc_nulls_last(), F.col("keyword").asc(), F.col("month").asc()]
-    return add_ordinal(joined, order).select(
+    return number_peak_rows(joined).select(
         F.col("stt").cast("int").alias("stt"), "keyword", "total", "peak_month", "peak_total"
     )
 

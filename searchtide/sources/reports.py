@@ -5,6 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _csv_writer(writer):
+    # Keywords keep their outer blanks; Spark's CSV writer trims them by default.
+    return (
+        writer.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("encoding", "UTF-8")
+    )
+
+
+def _csv_reader(spark):
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("encoding", "UTF-8")
+    )
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write one report table and return it read back from ``path``.
 
@@ -14,8 +33,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     writer = df.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-        return spark.read.option("header", True).schema(df.schema).csv(path)
+        _csv_writer(writer).csv(path)
+        return _csv_reader(spark).schema(df.schema).csv(path)
     if fmt != "parquet":
         raise ValueError(f"unsupported report format {fmt!r}")
     writer.parquet(path)
@@ -34,8 +53,8 @@ def write_report_by_category(
     spark = df.sparkSession
     writer = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-        back = spark.read.option("header", True).schema(df.schema).csv(path)
+        _csv_writer(writer).csv(path)
+        back = _csv_reader(spark).schema(df.schema).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
         back = spark.read.schema(df.schema).parquet(path)

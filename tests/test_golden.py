@@ -263,3 +263,34 @@ def test_overlong_keywords_are_quarantined(spark):
     rows_, rejected = loads.load_full(wide, obs, "2020-01-01", "2020-12-31")
     assert [(r.id, r.keyword) for r in rows_.collect()] == [(1, "ok")]
     assert [r.reason for r in rejected.collect()] == ["keyword longer than 255 characters"]
+
+
+def test_melt_wide_response(spark):
+    from searchtide.operators.series import melt_wide_response
+
+    wide = spark.createDataFrame(
+        [
+            (ts("2020-01-05 00:00"), 0, 0, False),
+            (ts("2020-01-12 00:00"), 35, 0, False),
+            (ts("2020-01-19 00:00"), 100, 0, True),
+        ],
+        "ts timestamp_ntz, covid int, phim int, isPartial boolean",
+    )
+    long = melt_wide_response(wide)
+    assert long.count() == 6
+    assert long.filter("value > 0").count() == 2
+
+
+def test_catalog_and_reports_round_trip_through_csv(spark, out_dir):
+    from searchtide.sources.catalog import read_catalog
+    from searchtide.sources.reports import write_report
+
+    path = f"{out_dir}/catalog.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("news,film_music\ncovid,phim\n2020,\nNaN, rap \n")
+    wide = read_catalog(spark, path, fmt="csv", headers=HEADERS)
+    got = [tuple(r) for r in wide.orderBy("row_no").collect()]
+    assert got == [(1, "covid", "phim"), (2, "2020", None), (3, "NaN", " rap ")]
+    cells = cat_ops.unpivot_catalog(wide)
+    back = write_report(cells, f"{out_dir}/cells", fmt="csv")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
