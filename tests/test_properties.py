@@ -15,7 +15,7 @@ from searchtide.operators.dedup import dedup_keep_first
 from searchtide.plans import reports
 from searchtide.schema import FACT_SCHEMA
 
-KEYWORDS = ["a", "A", "b", "b ", "cà", "cà"]
+KEYWORDS = ["a", "A", "b", "b ", "c\u00e0", "ca\u0300"]  # NFC and NFD spellings of one word
 CATEGORIES = ["x", "y", None]
 
 row = st.tuples(
