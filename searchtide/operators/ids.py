@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.operators.joins import join_small
 
 
 def ordered_ids(
@@ -44,7 +43,10 @@ def ordered_ids(
         *keys, (F.col("_outer_off") + F.col("_inner_off")).alias("_off")
     )
     w = Window.partitionBy(*keys).orderBy(*within)
-    numbered = join_small(df, offsets, keys).withColumn("_idx", F.row_number().over(w))
+    # The offsets come out of a shuffle, so adaptive execution knows their
+    # real size when it plans this join and broadcasts them when they are
+    # small; counting them first would compute the whole input twice.
+    numbered = df.join(offsets, keys).withColumn("_idx", F.row_number().over(w))
     out = numbered.withColumn(name, (F.lit(int(base)) + F.col("_off") + F.col("_idx")).cast("bigint"))
     return out.drop("_off", "_idx")
 

@@ -33,6 +33,11 @@ def join_small(
     also avoids funnelling a hot key of ``big`` into one shuffle task. Beyond
     the limit the join is left to the planner, where adaptive execution
     splits skewed partitions of ``big``.
+
+    Use it for sides read from small tables (catalog cells, request
+    positions), whose count is a cheap scan. A side produced by a shuffle
+    needs no check: adaptive execution sees its real size before planning
+    the join and broadcasts it when it is small.
     """
     if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), on, how)
