@@ -28,18 +28,20 @@ def _has_null(keys: list[str]):
 def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id") -> DataFrame:
     """Keep the lowest-``order`` row per non-null key; keep every null-key row.
 
-    ``min(order)`` and ``min_by(column, order)`` have fixed-width buffers for
-    numeric columns, so Spark runs them as a hash aggregate with a map-side
-    phase (no sort), and ``min_by`` carries a null value of the kept row.
+    One aggregate does both: rows are grouped by the key plus a surrogate
+    that is null for complete keys and the row's own ``order`` value when a
+    key part is null, so such rows form groups of one. ``min(order)`` and
+    ``min_by(column, order)`` have fixed-width buffers for numeric columns,
+    so Spark runs this as a hash aggregate with a map-side phase (no sort),
+    and ``min_by`` carries a null value of the kept row.
     """
     cols = df.columns
     rest = [c for c in cols if c not in key and c != order]
-    keyed = df.filter(~_has_null(key))
-    nulls = df.filter(_has_null(key))
-    first = keyed.groupBy(*key).agg(
+    alone = F.when(_has_null(key), F.col(order)).alias("_alone")
+    first = df.groupBy(*key, alone).agg(
         F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest]
     )
-    return first.select(*cols).unionByName(nulls.select(*cols))
+    return first.select(*cols)
 
 
 def _repeat_profile(df: DataFrame, key: list[str], extra_first: bool) -> DataFrame:

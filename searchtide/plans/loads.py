@@ -29,6 +29,7 @@ from searchtide.operators.series import (
     split_by_keyword_fit,
 )
 from searchtide.schema import FACT_COLUMNS, LEGACY_COLUMNS
+from searchtide.session import materialize
 
 # Request ids per ordering bucket when numbering rows loaded from answers.
 REQUEST_BUCKET = 4096
@@ -75,8 +76,11 @@ def load_rows(cells: DataFrame, observations: DataFrame, start, end, base: int =
     numbering, so the ids of the stored rows stay consecutive.
     """
     fit, rejected = split_by_keyword_fit(cells)
-    numbered = number_rows(catalog_rows(fit, observations, start, end, positive=positive), base)
-    return _fact_rows(numbered, sanitize), rejected
+    # Numbering reads the rows three times (group counts, totals, rows); a
+    # staging table in the shared folder computes them once and cuts the
+    # lineage back to the archive scan.
+    rows = materialize(catalog_rows(fit, observations, start, end, positive=positive), "catalog_rows")
+    return _fact_rows(number_rows(rows, base), sanitize), rejected
 
 
 def load_full(catalog: DataFrame, observations: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +137,8 @@ def load_positive(catalog: DataFrame, observations: DataFrame, legacy: DataFrame
     deduplicated. Columns: id, date, keyword, value, trend_type.
     """
     cells = unpivot_catalog(complete_catalog_rows(catalog)).filter(F.col("keyword") != F.lit("NaN"))
-    numbered = number_rows(catalog_rows(cells, observations, start, end, positive=True), max_id(legacy))
+    rows = materialize(catalog_rows(cells, observations, start, end, positive=True), "catalog_rows")
+    numbered = number_rows(rows, max_id(legacy))
     return _fact_rows(numbered, sanitize=False).select(*LEGACY_COLUMNS)
 
 
@@ -178,7 +183,7 @@ def load_from_responses(requests: DataFrame, responses: DataFrame, existing: Dat
     date, so stored rows win, then earlier requests. Returns (table, rejected).
     """
     accepted, rejected = conform_answers(requests, responses, sanitize=True)
-    bucketed = accepted.withColumn("_rb", F.floor(F.col("request_id") / REQUEST_BUCKET))
+    bucketed = materialize(accepted.withColumn("_rb", F.floor(F.col("request_id") / REQUEST_BUCKET)), "answers")
     numbered = ordered_ids(bucketed, max_id(existing), outer=["_rb"], inner=["request_id", "position"], within=["date"])
     new = numbered.select(*FACT_COLUMNS)
     return dedup_keep_first(existing.select(*FACT_COLUMNS).unionByName(new)), rejected

@@ -57,3 +57,17 @@ def apply_scale_settings(spark: SparkSession) -> None:
     """Set the runtime SQL options the library is designed around."""
     for key, value in SCALE_SETTINGS.items():
         spark.conf.set(key, value)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a staging table in the shared folder; read it back.
+
+    Used where a plan reads the same intermediate result several times: the
+    result is computed once, stored as Parquet (columnar, compressed), and
+    the lineage back to the sources is cut, so a lost executor re-reads
+    committed files instead of recomputing the sources.
+    """
+    spark = df.sparkSession
+    path = new_output_path(spark, f"staging/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
