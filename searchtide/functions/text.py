@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _c(c) -> Column:
@@ -50,20 +46,25 @@ def clean_legacy_keyword(c) -> Column:
     return F.when(listed & (F.length(t) >= 4), t.substr(F.lit(3), F.length(t) - F.lit(4))).otherwise(t)
 
 
-@F.pandas_udf(T.StringType())
-def _nfc_lower_strip(s: pd.Series) -> pd.Series:
-    return s.map(
-        lambda v: None if v is None else unicodedata.normalize("NFC", v).lower().strip()
+def nfc(c) -> Column:
+    """Unicode NFC normalisation of a string column, evaluated in the JVM.
+
+    Spark SQL has no normalisation function; Spark ships ICU4J (for its
+    collations), whose static composer is called through ``reflect``.
+    """
+    col = _c(c)
+    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
+        F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col, F.lit(False))
     )
 
 
-def keyword_form(c) -> Column:
-    """The comparison form of a keyword: NFC, lower case, outer blanks removed.
+# Outer white space: Unicode white space plus the ASCII separators \x1c-\x1f.
+_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-    Spark has no Unicode normalisation function, so this is an Arrow-batched
-    pandas UDF; callers apply it to distinct keywords only.
-    """
-    return _nfc_lower_strip(_c(c))
+
+def keyword_form(c) -> Column:
+    """The comparison form of a keyword: NFC, outer white space removed, lower case."""
+    return F.lower(F.regexp_replace(nfc(c), _OUTER_SPACE, ""))
 
 
 def axis_bounds(total, pad: int = 200) -> tuple[Column, Column]:

@@ -97,8 +97,8 @@ def keyword_variants(df: DataFrame) -> DataFrame:
     """Keywords stored under several spellings differing only in case, outer
     blanks or Unicode form.
 
-    Rows are counted per exact keyword first (map-side), so the Python form
-    function runs once per distinct keyword, never per row.
+    Rows are counted per exact keyword first (map-side), so the form is
+    computed once per distinct keyword, never per row.
     """
     per_keyword = df.groupBy("keyword").agg(F.count(F.lit(1)).alias("_n"))
     formed = per_keyword.withColumn("form", keyword_form("keyword"))

@@ -294,3 +294,15 @@ def test_catalog_and_reports_round_trip_through_csv(spark, out_dir):
     cells = cat_ops.unpivot_catalog(wide)
     back = write_report(cells, f"{out_dir}/cells", fmt="csv")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
+
+
+def test_keyword_form_matches_unicode_nfc(spark):
+    import unicodedata
+
+    from searchtide.functions.text import keyword_form
+
+    words = ["cà phê", "cà phê", "  CÀ PHÊ\t", "Ạ́", "a  b", None]
+    got = [r[0] for r in spark.createDataFrame([(w,) for w in words], "k string").select(keyword_form("k")).collect()]
+    expected = [None if w is None else unicodedata.normalize("NFC", w).lower().strip() for w in words]
+    assert got == expected
+    assert got[0] == got[1] == got[2]

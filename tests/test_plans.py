@@ -60,6 +60,7 @@ def test_catalog_cells_are_broadcast_to_the_series(spark, sf001):
         lambda f: reports.top_keywords_all_peaks(f, 2020),
         lambda f: reports.monthly_mean_matrix(f, 2020),
         lambda f: dedup.dedup_keep_first(f),
+        lambda f: dedup.keyword_variants(f),
     ],
 )
 def test_no_python_in_report_paths(facts, build):
