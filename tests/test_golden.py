@@ -301,7 +301,7 @@ def test_keyword_form_matches_unicode_nfc(spark):
 
     from searchtide.functions.text import keyword_form
 
-    words = ["cà phê", "cà phê", "  CÀ PHÊ\t", "Ạ́", "a  b", None]
+    words = ["c\u00e0 ph\u00ea", "ca\u0300 phe\u0302", "  C\u00c0 PH\u00ca\t", "A\u0323\u0301", "a  b", None]
     got = [r[0] for r in spark.createDataFrame([(w,) for w in words], "k string").select(keyword_form("k")).collect()]
     expected = [None if w is None else unicodedata.normalize("NFC", w).lower().strip() for w in words]
     assert got == expected
