@@ -80,12 +80,15 @@ def peak_months_with_ties(month_totals: DataFrame) -> DataFrame:
     )
 
 
-def attach_peak_month(top: DataFrame, peaks: DataFrame, how: str = "left") -> DataFrame:
+def attach_peak_month(top: DataFrame, peaks: DataFrame) -> DataFrame:
     """Join a ranking of at most n rows to per-keyword peak months.
 
-    The ranking is broadcast: its size is bounded by n.
+    The ranking is the broadcast side (its size is bounded by n) of an inner
+    join, which keeps every ranked keyword when the peaks are computed from
+    the same dated rows as the ranking, as every ranked keyword then has a
+    month with rows.
     """
-    return peaks.join(F.broadcast(top), "keyword", "right" if how == "left" else how)
+    return peaks.join(F.broadcast(top), "keyword")
 
 
 def number_peak_rows(joined: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from searchtide.operators.aggregate import (
 )
 from searchtide.operators.ranking import (
     add_ordinal,
+    attach_peak_month,
     number_peak_rows,
     peak_month,
     peak_months_with_ties,
@@ -87,8 +88,7 @@ def top_keywords_with_peak(df: DataFrame, year, n: int = 10, peak_scope: str = "
     src = df if peak_scope == "all" else in_year(df, year)
     ranked_rows = src.join(F.broadcast(top.select("keyword")), "keyword", "left_semi")
     peaks = peak_month(keyword_month_totals(ranked_rows))
-    # Every ranked keyword has dated rows, so an inner join keeps all of them.
-    return peaks.join(F.broadcast(top), "keyword").select("stt", "keyword", "total", "peak_month")
+    return attach_peak_month(top, peaks).select("stt", "keyword", "total", "peak_month")
 
 
 TOP_KEYWORDS_WITH_PEAK_SQL = """
@@ -212,7 +212,7 @@ def compare_years(df: DataFrame, year_a, year_b, n: int = 5) -> DataFrame:
             ["keyword", "total"],
         )
         peaks = peak_month(months.join(F.broadcast(top.select("keyword")), "keyword", "left_semi"))
-        return peaks.join(F.broadcast(top), "keyword").select("stt", "keyword", "total", "peak_month")
+        return attach_peak_month(top, peaks).select("stt", "keyword", "total", "peak_month")
 
     z = zip_rankings(one(year_a), one(year_b))
     return z.select(

@@ -306,3 +306,27 @@ def test_keyword_form_matches_unicode_nfc(spark):
     expected = [None if w is None else unicodedata.normalize("NFC", w).lower().strip() for w in words]
     assert got == expected
     assert got[0] == got[1] == got[2]
+
+
+def test_category_sheets_round_trip(spark, sf001, out_dir):
+    from searchtide.operators.series import category_series
+    from searchtide.plans import jobs
+    from searchtide.plans.sheets import write_category_sheets
+
+    reqs, resp = jobs.requests(spark, sf001), jobs.responses(spark, sf001)
+    summary = write_category_sheets(reqs, resp, "2020-01-01", "2020-12-31", out_dir).collect()
+    expected = {
+        (r.category_no, r.keyword, r.date, r.value)
+        for r in category_series(reqs, resp, "2020-01-01", "2020-12-31").collect()
+    }
+    got = set()
+    for row in summary:
+        sheet = spark.read.parquet(row.sheet)
+        names = [c for c in sheet.columns if c != "date"]
+        assert names == [f"{i:03d} {k}" for i, k in enumerate(row.keywords, start=1)]
+        for r in sheet.collect():
+            for name, kw in zip(names, row.keywords):
+                if r[name] is not None:
+                    got.add((row.category_no, kw, r["date"], r[name]))
+        assert row.rows == sheet.count()
+    assert got == expected
