@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators.catalog import _to_date
 from searchtide.operators.series import category_series, request_positions
+from searchtide.session import materialize
 
 
 def sheet_columns(requests: DataFrame, start, end) -> DataFrame:
@@ -38,8 +39,8 @@ def sheet_columns(requests: DataFrame, start, end) -> DataFrame:
 def write_category_sheets(requests: DataFrame, responses: DataFrame, start, end, path: str) -> DataFrame:
     """Write one wide sheet per category under ``path``; return a summary of
     them: trend_type, category_no, sheet (folder), keywords, rows (dates)."""
-    spark = requests.sparkSession
-    long = category_series(requests, responses, start, end)
+    # Every sheet reads the long series; stage it once in the shared folder.
+    long = materialize(category_series(requests, responses, start, end), "category_series")
     columns = sheet_columns(requests, start, end)
     plan = columns.orderBy("category_no").collect()
     for row in plan:
@@ -51,7 +52,7 @@ def write_category_sheets(requests: DataFrame, responses: DataFrame, start, end,
             .withColumn("_col", F.element_at(mapping, F.col("keyword")))
             .groupBy("date")
             .pivot("_col", names)
-            .agg(F.first("value"))
+            .agg(F.max("value"))
         )
         sheet.coalesce(1).write.mode("overwrite").parquet(f"{path}/category_no={row['category_no']:03d}")
     dates = long.groupBy("trend_type", "category_no").agg(F.countDistinct("date").cast("bigint").alias("rows"))
@@ -62,4 +63,4 @@ def write_category_sheets(requests: DataFrame, responses: DataFrame, start, end,
         F.format_string(f"{path}/category_no=%03d", F.col("category_no")).alias("sheet"),
         "keywords",
         F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"),
-    ) if spark is not None else summary
+    )
