@@ -131,20 +131,22 @@ def compact_trend_facts(spark, tables_dir, out=None):
 def top_keywords(spark, tables_dir, n=10, out=None):
     """All-time keyword ranking, written as a report table."""
     path = new_output_path(spark, "top_keywords", out)
-    return write_report(reports.top_keywords(facts(spark, tables_dir), n), f"{path}/top_keywords")
+    return write_report(reports.top_keywords(facts(spark, tables_dir), n), f"{path}/top_keywords", order=["stt"])
 
 
 def top_keyword_categories(spark, tables_dir, n=10, out=None):
     """All-time (keyword, category) ranking, written as a report table."""
     path = new_output_path(spark, "top_keyword_categories", out)
-    return write_report(reports.top_keyword_categories(facts(spark, tables_dir), n), f"{path}/top_keyword_categories")
+    return write_report(
+        reports.top_keyword_categories(facts(spark, tables_dir), n), f"{path}/top_keyword_categories", order=["stt"]
+    )
 
 
 def top_keywords_with_peak(spark, tables_dir, year=REPORT_YEAR, n=10, peak_scope="all", out=None):
     """The flagship report: a year's top keywords and their peak months."""
     path = new_output_path(spark, "top_keywords_with_peak", out)
     rep = reports.top_keywords_with_peak(facts(spark, tables_dir), year, n, peak_scope)
-    return write_report(rep, f"{path}/top_ten")
+    return write_report(rep, f"{path}/top_ten", order=["stt"])
 
 
 def monthly_matrix(spark, tables_dir, year=REPORT_YEAR, out=None):
@@ -171,7 +173,9 @@ def top_chart_data(spark, tables_dir, year=REPORT_YEAR, n=5, pad=200):
 def compare_years(spark, tables_dir, year_a=REPORT_YEAR, year_b=PRIOR_YEAR, n=5, out=None):
     """Two years' top keywords side by side, written as a report table."""
     path = new_output_path(spark, "compare_years", out)
-    return write_report(reports.compare_years(facts(spark, tables_dir), year_a, year_b, n), f"{path}/compare_years")
+    return write_report(
+        reports.compare_years(facts(spark, tables_dir), year_a, year_b, n), f"{path}/compare_years", order=["stt"]
+    )
 
 
 def top_keywords_all_peaks(spark, tables_dir, year=REPORT_YEAR, n=10):

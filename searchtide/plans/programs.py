@@ -34,11 +34,15 @@ def refresh_and_report(spark: SparkSession, catalog: DataFrame, observations: Da
     _quarantine(rejected, path)
     facts = write_table_version(table, f"{path}/trend_facts")
     written = {
-        "top_ten": write_report(reports.top_keywords_with_peak(facts, year, 10), f"{path}/top_ten"),
+        "top_ten": write_report(reports.top_keywords_with_peak(facts, year, 10), f"{path}/top_ten", order=["stt"]),
         "monthly_matrix": write_report_by_category(reports.monthly_matrix(facts, year), f"{path}/monthly_matrix"),
-        "chart_year": write_report(reports.top_chart_data(facts, year, 5), f"{path}/chart_year"),
-        "chart_prior_year": write_report(reports.top_chart_data(facts, int(year) - 1, 5), f"{path}/chart_prior_year"),
-        "compare_years": write_report(reports.compare_years(facts, year, int(year) - 1, 5), f"{path}/compare_years"),
+        "chart_year": write_report(reports.top_chart_data(facts, year, 5), f"{path}/chart_year", order=["stt"]),
+        "chart_prior_year": write_report(
+            reports.top_chart_data(facts, int(year) - 1, 5), f"{path}/chart_prior_year", order=["stt"]
+        ),
+        "compare_years": write_report(
+            reports.compare_years(facts, year, int(year) - 1, 5), f"{path}/compare_years", order=["stt"]
+        ),
     }
     counts = None
     for name, df in written.items():
@@ -52,7 +56,7 @@ def stage2_reload_and_rank(catalog: DataFrame, observations: DataFrame, start, e
     rows, rejected = loads.load_full(catalog, observations, start, end)
     _quarantine(rejected, path)
     facts = write_table_version(rows, f"{path}/trend_facts")
-    return write_report(reports.top_keyword_categories(facts, n), f"{path}/top_keyword_categories")
+    return write_report(reports.top_keyword_categories(facts, n), f"{path}/top_keyword_categories", order=["stt"])
 
 
 def stage3_reload_and_reports(catalog: DataFrame, observations: DataFrame, start, end, year, path: str,
@@ -66,7 +70,7 @@ def stage3_reload_and_reports(catalog: DataFrame, observations: DataFrame, start
         reports.top_chart_data(facts, y, n, pad).select(F.lit(int(y)).alias("year"), "*")
         for y in (int(year), int(year) - 1)
     ]
-    return write_report(charts[0].unionByName(charts[1]), f"{path}/chart_data")
+    return write_report(charts[0].unionByName(charts[1]), f"{path}/chart_data", order=["year", "stt"])
 
 
 def tied_peak_reports(facts: DataFrame, year, path: str, n: int = 5) -> DataFrame:
@@ -77,7 +81,7 @@ def tied_peak_reports(facts: DataFrame, year, path: str, n: int = 5) -> DataFram
         reports.top_keywords_all_peaks(facts, y, n).select(F.lit(int(y)).alias("year"), "*")
         for y in (int(year), int(year) - 1)
     ]
-    return write_report(parts[0].unionByName(parts[1]), f"{path}/top_all_peaks")
+    return write_report(parts[0].unionByName(parts[1]), f"{path}/top_all_peaks", order=["year", "stt"])
 
 
 def legacy_refresh_top_ten(catalog: DataFrame, observations: DataFrame, legacy: DataFrame, start, end,
@@ -88,7 +92,7 @@ def legacy_refresh_top_ten(catalog: DataFrame, observations: DataFrame, legacy:
     table = write_table_version(legacy.select(*LEGACY_COLUMNS).unionByName(new), f"{path}/legacy_facts", LEGACY_COLUMNS)
     cleaned = loads.clean_legacy_keywords(table)
     totals = cleaned.groupBy("keyword").agg(F.sum(F.col("value").cast("bigint")).alias("total"))
-    return write_report(ranked(totals, n, total_order("total", "keyword"), ["keyword", "total"]), f"{path}/top_ten")
+    return write_report(ranked(totals, n, total_order("total", "keyword"), ["keyword", "total"]), f"{path}/top_ten", order=["stt"])
 
 
 # Reference SQL (DuckDB, tables registered under their names) ----------------

@@ -24,13 +24,15 @@ def _csv_reader(spark):
     )
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write one report table and return it read back from ``path``.
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", order=None) -> DataFrame:
+    """Write one short report table as a single file and read it back.
 
-    Reports are short (rankings) or keyword-sized (matrices), so they are
-    written as few files; CSV output carries a header row.
+    ``order`` (column names) sorts the rows in the file, so a ranking reads
+    in rank order; CSV output carries a header row.
     """
     spark = df.sparkSession
+    if order:
+        df = df.orderBy(*order)
     writer = df.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
         _csv_writer(writer).csv(path)
