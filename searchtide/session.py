@@ -43,8 +43,14 @@ def new_output_path(spark: SparkSession, name: str, out: str | None = None) -> s
 # Settings for large fact tables. Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions;
 # the broadcast threshold stays at Spark's default because broadcasts in
-# this library are decided by explicit row-count checks.
+# this library are decided by explicit row-count checks. Streaming state
+# (one entry per fact key) lives in RocksDB on local disk instead of the
+# JVM heap; set it before a streaming query first starts, as a checkpoint
+# keeps the provider it was created with.
 SCALE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
