@@ -70,15 +70,18 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _ledger_base(spark: SparkSession, ledger: str, batch_id: int, floor: int) -> int:
     """Largest id handed out by batches before ``batch_id`` (``floor`` if none)."""
-    try:
-        led = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).filter(F.col(BATCH_COL) < batch_id)
-        top = led.agg(F.max(F.col("first_id") + F.col("rows") - 1).alias("m")).first()["m"]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        top = None
+    if not _path_exists(spark, ledger):
+        return floor
+    led = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).filter(F.col(BATCH_COL) < batch_id)
+    top = led.agg(F.max(F.col("first_id") + F.col("rows") - 1).alias("m")).first()["m"]
     return max(int(top), floor) if top is not None else floor
 
 
