@@ -20,12 +20,16 @@ from pyspark.sql import SparkSession
 from searchtide.plans import jobs
 from searchtide.session import apply_scale_settings
 
+# Functions of the jobs module that read one table of the folder.
+TABLE_READERS = {"facts", "legacy", "catalog", "requests", "responses", "observations"}
+
 JOB_NAMES = sorted(
     name
     for name, fn in vars(jobs).items()
     if inspect.isfunction(fn)
     and fn.__module__ == jobs.__name__
     and not name.startswith("_")
+    and name not in TABLE_READERS
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
 )
 

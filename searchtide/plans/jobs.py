@@ -35,10 +35,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's fact table, read with the fact schema."""
     return read_trends(spark, table_path(tables_dir, "trend_facts"))
 
 
 def legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's legacy fact table."""
     return read_legacy_trends(spark, table_path(tables_dir, "legacy_facts"))
 
 
@@ -220,21 +222,25 @@ LOAD_END = "2020-12-31"
 
 
 def catalog(spark, tables_dir):
+    """The folder's wide keyword catalog."""
 
     return read_catalog_table(spark, table_path(tables_dir, "keyword_catalog"))
 
 
 def requests(spark, tables_dir):
+    """The folder's request log."""
 
     return logs.read_requests(spark, table_path(tables_dir, "fetch_requests"))
 
 
 def responses(spark, tables_dir):
+    """The folder's logged answers."""
 
     return logs.read_responses(spark, table_path(tables_dir, "fetch_responses"))
 
 
 def observations(spark, tables_dir):
+    """The folder's archive of collected series."""
 
     return logs.read_observations(spark, table_path(tables_dir, "observations"))
 
