@@ -37,19 +37,65 @@ def batch_folder_writer(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> DataFrame:
+def _snapshot_root(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest snapshot of ``path``, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(path))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def latest_per_key(
+    spark: SparkSession, path: str, schema: StructType, key: list[str], upto_batch: int | None = None
+) -> DataFrame:
     """The newest emitted row of every key across batch folders.
 
     Update-mode aggregates emit a key again whenever its value changes, so
-    the row from the highest batch id is the current one.
+    the row from the highest batch id is the current one. When snapshots
+    exist, the newest one stands for every batch up to its id and only the
+    later batch folders are read (pruned on the batch column). With
+    ``upto_batch`` only batches up to that id count.
     """
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), True)])
     emitted = spark.read.schema(full).parquet(path)
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snap = spark.read.schema(schema).parquet(f"{_snapshot_root(path)}/upto={upto}")
+        emitted = emitted.filter(F.col(BATCH_COL) > upto).unionByName(snap.withColumn(BATCH_COL, F.lit(upto).cast("long")))
+    if upto_batch is not None:
+        emitted = emitted.filter(F.col(BATCH_COL) <= upto_batch)
     rest = [c for c in schema.fieldNames() if c not in key]
     best = emitted.groupBy(*key).agg(F.max(F.struct(BATCH_COL, *rest)).alias("_b"))
     return best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in rest]).select(*schema.fieldNames())
 
 
+def snapshot(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> int | None:
+    """Write the current rows of ``path`` as a snapshot covering its last batch.
+
+    Run it between micro-batches or after a run; later reads then combine
+    this snapshot with newer batch folders only. Returns the covered batch id.
+    """
+    batches = spark.read.schema(StructType([StructField(BATCH_COL, LongType(), True)])).parquet(path)
+    top = batches.agg(F.max(BATCH_COL).alias("m")).first()["m"]
+    if top is None or top == _latest_snapshot(spark, path):
+        return top
+    # Only batches up to ``top`` are folded in; newer ones stay for readers.
+    current = latest_per_key(spark, path, schema, key, upto_batch=int(top))
+    current.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={int(top)}")
+    return int(top)
+
+
 def run_available(query) -> None:
     """Wait for an availableNow query to finish and surface its failure."""
     query.awaitTermination()

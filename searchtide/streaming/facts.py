@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from searchtide.functions.dates import month_start
 from searchtide.operators.dedup import FACT_KEY, _has_null
 from searchtide.schema import FACT_COLUMNS, FACT_SCHEMA
-from searchtide.streaming.common import batch_folder_writer, latest_per_key, run_available
+from searchtide.streaming.common import batch_folder_writer, latest_per_key, run_available, snapshot
 
 MONTH_TOTALS_SCHEMA = T.StructType(
     [
@@ -64,6 +64,11 @@ def dedup_result(spark: SparkSession, out: str) -> DataFrame:
     return keyed.select(*FACT_COLUMNS).unionByName(nulls.select(*FACT_COLUMNS))
 
 
+def snapshot_dedup(spark: SparkSession, out: str) -> int | None:
+    """Fold the emitted batches of the dedup output into a snapshot."""
+    return snapshot(spark, f"{out}/keyed", FACT_SCHEMA, FACT_KEY)
+
+
 def stream_dedup_facts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Process everything available, then return the deduplicated table."""
     for q in start_dedup(stream, out, checkpoint):
@@ -93,6 +98,11 @@ def month_totals_result(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(spark, out, MONTH_TOTALS_SCHEMA, ["keyword", "month"])
 
 
+def snapshot_month_totals(spark: SparkSession, out: str) -> int | None:
+    """Fold the emitted batches of the month totals into a snapshot."""
+    return snapshot(spark, out, MONTH_TOTALS_SCHEMA, ["keyword", "month"])
+
+
 def stream_keyword_month_totals(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Process everything available, then return the running totals."""
     run_available(start_month_totals(stream, out, checkpoint))

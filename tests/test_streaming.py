@@ -41,6 +41,7 @@ def test_dedup_survives_a_restart(spark, sf001, run_dir):
     b.repartition(2).write.parquet(src)  # higher and lower ids arrive in any order
     stream = read_stream(spark, src, FACT_SCHEMA, max_files_per_trigger=1)
     stream_facts.stream_dedup_facts(spark, stream, f"{run_dir}/out", f"{run_dir}/ck")
+    assert stream_facts.snapshot_dedup(spark, f"{run_dir}/out") is not None
     a.repartition(3).write.mode("append").parquet(src)
     stream = read_stream(spark, src, FACT_SCHEMA, max_files_per_trigger=1)
     got = stream_facts.stream_dedup_facts(spark, stream, f"{run_dir}/out", f"{run_dir}/ck")
@@ -53,6 +54,7 @@ def test_month_totals_survive_a_restart(spark, sf001, run_dir):
     a, b = two_parts(facts)
     a.write.parquet(src)
     stream_facts.stream_keyword_month_totals(spark, read_stream(spark, src, FACT_SCHEMA), f"{run_dir}/out", f"{run_dir}/ck")
+    stream_facts.snapshot_month_totals(spark, f"{run_dir}/out")
     b.write.mode("append").parquet(src)
     got = stream_facts.stream_keyword_month_totals(
         spark, read_stream(spark, src, FACT_SCHEMA), f"{run_dir}/out", f"{run_dir}/ck"
