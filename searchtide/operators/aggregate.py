@@ -183,7 +183,7 @@ def align_series(series: DataFrame, keywords: list[str]) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered under their names) ----------------
+# SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 READ_TREND_FACTS_SQL = "SELECT id, keyword, date, value, trend_type FROM trend_facts"
 

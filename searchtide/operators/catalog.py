@@ -127,7 +127,7 @@ def catalog_coverage(cells: DataFrame, observations: DataFrame, start, end,
     )
 
 
-# Reference SQL (DuckDB, tables registered under their names) ----------------
+# SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 
 def _catalog_cells_sql() -> str:

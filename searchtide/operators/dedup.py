@@ -119,7 +119,7 @@ def keep_positive(df: DataFrame) -> DataFrame:
     return df.filter((F.col("value") > 0) & (F.col("keyword") != F.lit("NaN")))
 
 
-# Reference SQL (DuckDB, tables registered under their names) ----------------
+# SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 DEDUP_KEEP_FIRST_SQL = """
 SELECT t.id, t.keyword, t.date, t.value, t.trend_type FROM trend_facts t

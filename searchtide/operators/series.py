@@ -222,7 +222,7 @@ def empty_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered under their names) ----------------
+# SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 REQUEST_POSITIONS_SQL = """
 SELECT request_id, trend_type, category_no, CAST(generate_subscripts(keywords, 1) AS INT) AS position,

@@ -189,7 +189,7 @@ def load_from_responses(requests: DataFrame, responses: DataFrame, existing: Dat
     return dedup_keep_first(existing.select(*FACT_COLUMNS).unionByName(new)), rejected
 
 
-# Reference SQL (DuckDB, tables registered under their names) ----------------
+# SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 
 def _points_sql(start: str, end: str, positive: bool = False) -> str:

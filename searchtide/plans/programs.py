@@ -1,4 +1,4 @@
-"""The reference programs as batch jobs: load, then write their reports.
+"""Multi-report programs as batch jobs: load, then write their reports.
 
 Each program writes its table version and reports under one output folder
 and reads the loaded table back from its committed files before reporting,
@@ -95,7 +95,7 @@ def legacy_refresh_top_ten(catalog: DataFrame, observations: DataFrame, legacy:
     return write_report(ranked(totals, n, total_order("total", "keyword"), ["keyword", "total"]), f"{path}/top_ten", order=["stt"])
 
 
-# Reference SQL (DuckDB, tables registered under their names) ----------------
+# SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 
 def _over(report_sql: str, table_sql: str, name: str = "trend_facts") -> str:

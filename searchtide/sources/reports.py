@@ -48,9 +48,8 @@ def write_report_by_category(
 ) -> DataFrame:
     """Write one output per category (a folder per ``by`` value); read it back.
 
-    The reference kept a worksheet per category; here every category is a
-    partition directory of one dataset, so any number of categories is a
-    single write. Non-ASCII names become escaped directory names.
+    Every category is a partition directory of one dataset, so any number
+    of categories is a single write. Non-ASCII names become escaped directory names.
     """
     spark = df.sparkSession
     writer = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)

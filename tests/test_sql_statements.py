@@ -1,4 +1,4 @@
-"""Every query with a SQL statement of its result matches DuckDB at sf0.01."""
+"""Every query with a SQL statement of its result matches DuckDB at sf0.01 and on odd rows."""
 
 from __future__ import annotations
 
@@ -87,12 +87,12 @@ def odd_con(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf01, con, name):
+def test_matches_sql_statement(spark, sf01, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf01), con, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, odd_con, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), odd_con, sql)
