@@ -31,9 +31,11 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", order=None) ->
     in rank order; CSV output carries a header row.
     """
     spark = df.sparkSession
+    single = df.coalesce(1)
     if order:
-        df = df.orderBy(*order)
-    writer = df.coalesce(1).write.mode("overwrite")
+        # One partition: a local sort, with no range-partitioning job.
+        single = single.sortWithinPartitions(*order)
+    writer = single.write.mode("overwrite")
     if fmt == "csv":
         _csv_writer(writer).csv(path)
         return _csv_reader(spark).schema(df.schema).csv(path)
