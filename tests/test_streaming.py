@@ -100,3 +100,17 @@ def test_stream_load_appends_each_new_key_once(spark, sf001, run_dir):
     table, _ = load_incremental(jobs.catalog(spark, sf001), obs, facts, "2020-01-01", "2020-12-31")
     expected = table.filter(F.col("id") > top).select(*FACT_KEY)
     same_rows(got.select(*FACT_KEY), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_facts", "stream_keyword_month_totals", "stream_melt_responses"])
+def test_stream_jobs_on_odd_rows_equal_batch(spark, data_root, run_dir, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    got = getattr(jobs, name)(spark, odd, out=run_dir)
+    batch = {
+        "stream_dedup_facts": lambda: dedup_keep_first(jobs.facts(spark, odd)),
+        "stream_keyword_month_totals": lambda: aggregate.keyword_month_totals(jobs.facts(spark, odd)),
+        "stream_melt_responses": lambda: melt_responses(jobs.requests(spark, odd), jobs.responses(spark, odd)),
+    }[name]()
+    same_rows(got, batch)
