@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.operators.ids import ordered_ids
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP
 from searchtide.sources.catalog import category_columns
 
@@ -63,9 +64,12 @@ def plan_requests(
     ``cells`` is the output of unpivot_catalog. The last batch of a category
     may be shorter; a category with k cells gives ceil(k / batch_size) rows.
     """
-    w = Window.partitionBy("category_no").orderBy("row_no")
-    numbered = cells.withColumn(
-        "batch_no", (F.floor((F.row_number().over(w) - 1) / int(batch_size)) + 1).cast("int")
+    # Numbers run over blocks of rows, so that one category takes many tasks.
+    blocks = cells.withColumn("_block", F.floor(F.col("row_no") / 256))
+    numbered = ordered_ids(blocks, 0, outer=["category_no", "_block"], inner=[], within=["row_no"], name="_n")
+    first = numbered.groupBy("category_no").agg(F.min("_n").alias("_first"))
+    numbered = numbered.join(first, "category_no").withColumn(
+        "batch_no", (F.floor((F.col("_n") - F.col("_first")) / int(batch_size)) + 1).cast("int")
     )
     grouped = numbered.groupBy("trend_type", "category_no", "batch_no").agg(
         F.array_sort(F.collect_list(F.struct("row_no", "keyword"))).alias("_cells")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.dates import observation_date, ts_in_range
 from searchtide.functions.text import category_name
-from searchtide.operators.joins import join_small
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP, MAX_KEYWORD_LENGTH
 
 
@@ -84,7 +83,7 @@ def select_series(requests: DataFrame, observations: DataFrame) -> DataFrame:
         F.col("gprop").alias("_gprop"), "start_date", "end_date",
     )
     cond = [obs.keyword == small._kw, obs.geo == small._geo, obs.cat == small._cat, obs.gprop == small._gprop]
-    joined = join_small(obs, small, cond)
+    joined = obs.join(small, cond)
     d = observation_date(obs.ts)
     return joined.filter((d >= F.col("start_date")) & (d <= F.col("end_date"))).select(
         "request_id", "position", obs.keyword.alias("keyword"), obs.ts.alias("ts"), obs.value.alias("value")
@@ -105,7 +104,7 @@ def melt_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     unique = points.groupBy("request_id", "ts", "_pos").agg(F.max("value").alias("value"))
     reqs = requests.select("request_id", "trend_type", "category_no", "keywords")
-    joined = join_small(unique, reqs, "request_id")
+    joined = unique.join(reqs, "request_id")
     return joined.filter(F.col("_pos") < F.size("keywords")).select(
         "request_id", "trend_type", "category_no",
         (F.col("_pos") + 1).cast("int").alias("position"),

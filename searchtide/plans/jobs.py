@@ -16,7 +16,7 @@ from searchtide.operators import catalog as catalog_ops
 from searchtide.operators import dedup, series
 from searchtide.plans import approx, loads, programs, reports, sheets
 from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
-from searchtide.session import new_output_path
+from searchtide.session import latest_output, new_output_path, resumable_path
 from searchtide.sources import logs
 from searchtide.sources.catalog import read_catalog as read_catalog_table
 from searchtide.sources.facts import read_legacy_trends, read_trends, write_table_version
@@ -39,6 +39,12 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_trends(spark, table_path(tables_dir, "trend_facts"))
 
 
+def stored_facts(spark: SparkSession, tables_dir: str, out: str | None) -> DataFrame:
+    """The fact table as earlier loads into ``out`` left it, else the folder's."""
+    newest = latest_output(spark, out, "trend_facts") if out else None
+    return read_trends(spark, newest) if newest else facts(spark, tables_dir)
+
+
 def legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's legacy fact table."""
     return read_legacy_trends(spark, table_path(tables_dir, "legacy_facts"))
@@ -318,10 +324,14 @@ def observation_conflicts(spark, tables_dir):
 
 
 def load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
-    """Append a range of catalog series and keep the first row per key."""
+    """Append a range of catalog series and keep the first row per key.
+
+    Loads with the same ``out`` build on each other; every load writes a new
+    version of the table, so none overwrites what it reads.
+    """
     path = new_output_path(spark, "load_incremental", out)
     table, rejected = loads.load_incremental(
-        catalog(spark, tables_dir), observations(spark, tables_dir), facts(spark, tables_dir), start, end
+        catalog(spark, tables_dir), observations(spark, tables_dir), stored_facts(spark, tables_dir, out), start, end
     )
     write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts")
@@ -349,7 +359,7 @@ def load_from_responses(spark, tables_dir, out=None):
     """Load logged answers into the fact table, first stored row winning."""
     path = new_output_path(spark, "load_from_responses", out)
     table, rejected = loads.load_from_responses(
-        requests(spark, tables_dir), responses(spark, tables_dir), facts(spark, tables_dir)
+        requests(spark, tables_dir), responses(spark, tables_dir), stored_facts(spark, tables_dir, out)
     )
     write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts")
@@ -422,7 +432,7 @@ def _stream_of(spark, tables_dir, name, schema):
 def stream_dedup_facts(spark, tables_dir, out=None):
     """Stream the fact table and keep its deduplicated version current."""
 
-    path = new_output_path(spark, "stream_dedup_facts", out)
+    path = resumable_path(spark, "stream_dedup_facts", out)
     stream = _stream_of(spark, tables_dir, "trend_facts", FACT_SCHEMA)
     return stream_facts.stream_dedup_facts(spark, stream, f"{path}/result", f"{path}/checkpoint")
 
@@ -430,7 +440,7 @@ def stream_dedup_facts(spark, tables_dir, out=None):
 def stream_keyword_month_totals(spark, tables_dir, out=None):
     """Stream the fact table and keep keyword-month totals current."""
 
-    path = new_output_path(spark, "stream_keyword_month_totals", out)
+    path = resumable_path(spark, "stream_keyword_month_totals", out)
     stream = _stream_of(spark, tables_dir, "trend_facts", FACT_SCHEMA)
     return stream_facts.stream_keyword_month_totals(spark, stream, f"{path}/result", f"{path}/checkpoint")
 
@@ -438,7 +448,7 @@ def stream_keyword_month_totals(spark, tables_dir, out=None):
 def stream_melt_responses(spark, tables_dir, out=None):
     """Stream service answers and append their long rows."""
 
-    path = new_output_path(spark, "stream_melt_responses", out)
+    path = resumable_path(spark, "stream_melt_responses", out)
     answers = _stream_of(spark, tables_dir, "fetch_responses", RESPONSE_SCHEMA)
     return stream_series.stream_melt_responses(
         spark, requests(spark, tables_dir), answers, f"{path}/result", f"{path}/checkpoint"
@@ -448,7 +458,7 @@ def stream_melt_responses(spark, tables_dir, out=None):
 def stream_load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """Stream collected points and append rows for keys not yet stored."""
 
-    path = new_output_path(spark, "stream_load_incremental", out)
+    path = resumable_path(spark, "stream_load_incremental", out)
     obs = _stream_of(spark, tables_dir, "observations", OBSERVATION_SCHEMA)
     cells = catalog_ops.unpivot_catalog(catalog(spark, tables_dir))
     return stream_series.stream_load_incremental(

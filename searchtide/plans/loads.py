@@ -1,6 +1,6 @@
 """Loading series into fact tables.
 
-A load joins the catalog cells (small, broadcast after a size check) to the
+A load joins the catalog cells to the
 archived points of a date range, numbers the new rows in arrival order
 (category column, catalog row, date) with ordered_ids, and either replaces
 the table, appends to it, or merges with it keeping the first stored row
@@ -21,7 +21,6 @@ from searchtide.functions.text import category_name, clean_legacy_keyword
 from searchtide.operators.catalog import complete_catalog_rows, unpivot_catalog
 from searchtide.operators.dedup import FACT_KEY, dedup_keep_first
 from searchtide.operators.ids import max_id, ordered_ids
-from searchtide.operators.joins import join_small
 from searchtide.operators.series import (
     conform_candidates,
     melt_answers,
@@ -33,6 +32,8 @@ from searchtide.session import materialize
 
 # Request ids per ordering bucket when numbering rows loaded from answers.
 REQUEST_BUCKET = 4096
+# Catalog rows per ordering bucket when numbering loaded series.
+ROW_BLOCK = 256
 # Legacy ids per ordering bucket when renumbering migrated rows.
 LEGACY_BUCKET = 1 << 16
 
@@ -40,22 +41,28 @@ LEGACY_BUCKET = 1 << 16
 def catalog_rows(cells: DataFrame, observations: DataFrame, start, end, positive: bool = False) -> DataFrame:
     """One row per catalog cell and archived point of the range.
 
-    The cell side is broadcast, so a keyword's points are matched where
-    they are read; a keyword in two cells yields its points twice.
+    Spark broadcasts the cells when they are small in bytes; otherwise
+    adaptive execution splits a very frequent keyword's points over several
+    tasks. A keyword in two cells yields its points twice.
     """
     pts = series_points(observations, start, end, positive=positive)
     cell_cols = cells.select("category_no", "row_no", "trend_type", "keyword")
-    return join_small(pts, cell_cols, "keyword")
+    return pts.join(cell_cols, "keyword")
 
 
 def number_rows(rows: DataFrame, base: int) -> DataFrame:
     """Ids base+1.. in order category column, catalog row, date.
 
-    A cell's points are grouped by month for the offsets, so even a keyword
-    holding a large share of all points is numbered by many tasks.
+    Offsets are summed over blocks of catalog rows and numbering runs per row
+    and month, so neither a large category nor a keyword holding a large
+    share of all points is numbered by one task.
     """
-    bucketed = rows.withColumn("_month", F.trunc(observation_date("ts"), "month"))
-    return ordered_ids(bucketed, base, outer=["category_no"], inner=["row_no", "_month"], within=["ts"]).drop("_month")
+    bucketed = rows.withColumn("_month", F.trunc(observation_date("ts"), "month")).withColumn(
+        "_block", F.floor(F.col("row_no") / ROW_BLOCK)
+    )
+    return ordered_ids(
+        bucketed, base, outer=["category_no", "_block"], inner=["row_no", "_month"], within=["ts"]
+    ).drop("_month", "_block")
 
 
 def _fact_rows(numbered: DataFrame, sanitize: bool) -> DataFrame:

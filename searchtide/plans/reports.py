@@ -29,8 +29,8 @@ from searchtide.operators.aggregate import (
     pivot_month_means,
     year_month_labels,
 )
+from searchtide.operators.ids import ordered_ids
 from searchtide.operators.ranking import (
-    add_ordinal,
     attach_peak_month,
     number_peak_rows,
     peak_month,
@@ -116,14 +116,18 @@ def monthly_matrix(df: DataFrame, year) -> DataFrame:
     figures under each of its categories. Months without rows are 0.
     Output: trend_type, stt, keyword, m01..m12.
     """
-    members = category_keywords(df)
+    # Members are read once for their number and again for each offset.
+    members = category_keywords(df).checkpoint()
     cells = _month_pivot(in_year(df, year), ["keyword"])
     zero = F.lit(0).cast("bigint")
-    joined = attach_category_totals(members, cells)
-    numbered = add_ordinal(joined, [F.col("keyword").asc()], by=["trend_type"])
-    return numbered.select(
+    # Keywords are numbered within ranges of their first characters, which
+    # sort like the keywords; a large category is numbered by many tasks.
+    ranged = members.withColumn("_range", F.coalesce(F.substring("keyword", 1, 3), F.lit("")))
+    numbered = ordered_ids(ranged, 0, outer=["trend_type"], inner=["_range"], within=["keyword"], name="_n")
+    first = numbered.groupBy("trend_type").agg(F.min("_n").alias("_first"))
+    return attach_category_totals(numbered.join(first, "trend_type"), cells).select(
         "trend_type",
-        F.col("stt").cast("int").alias("stt"),
+        (F.col("_n") - F.col("_first") + 1).cast("int").alias("stt"),
         "keyword",
         *[F.coalesce(F.col(m), zero).alias(m) for m in MONTH_COLUMNS],
     )

@@ -36,14 +36,31 @@ def new_output_path(spark: SparkSession, name: str, out: str | None = None) -> s
     or another run is reading, and a rerun after a failure starts clean.
     """
     base = out.rstrip("/") if out else f"{shared_dir(spark)}/searchtide/{name}"
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def resumable_path(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """Where a streaming job keeps its result and progress.
+
+    A job called again with the same ``out`` goes on where it stopped; without
+    one every call starts afresh.
+    """
+    return out.rstrip("/") if out else new_output_path(spark, name)
+
+
+def latest_output(spark: SparkSession, out: str, table: str) -> str | None:
+    """The newest complete ``table`` that runs with this ``out`` have written."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/*/{table}/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((str(f.getPath().getParent()) for f in found or []), default=None)
+
+
 # Settings for large fact tables. Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions;
 # the broadcast threshold stays at Spark's default because broadcasts in
-# this library are decided by explicit row-count checks. Streaming state
+# this library are left to Spark, which goes by bytes. Streaming state
 # (one entry per fact key) lives in RocksDB on local disk instead of the
 # JVM heap; set it before a streaming query first starts, as a checkpoint
 # keeps the provider it was created with.

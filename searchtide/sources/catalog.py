@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from searchtide.schema import CATEGORY_HEADERS, HEADER_KEY, POSITION_KEY, catalog_schema
+from searchtide.schema import CATEGORY_HEADERS, HEADER_KEY, POSITION_KEY
 
 
 def read_catalog(
@@ -24,29 +23,25 @@ def read_catalog(
 ) -> DataFrame:
     """Read the wide catalog with each header as a category, every cell as text.
 
-    ``headers`` lists (stored column, category header) pairs in sheet order.
+    ``headers`` lists (stored column, category header) pairs in sheet order;
+    with None every column but ``row_no`` is a category of its own name.
+    Columns are found by name; a CSV sheet may name them by category header.
     Parquet catalogs carry ``row_no``; a CSV sheet gets ``row_no`` numbered
     in file order (a single sheet file is read as one split for that).
     """
-    schema = catalog_schema(headers)
     if fmt == "parquet":
-        wide = spark.read.schema(schema).parquet(path)
+        wide = spark.read.parquet(path)
     elif fmt == "csv":
-        text_schema = T.StructType([f for f in schema.fields if f.name != "row_no"])
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("encoding", "UTF-8")
-            .schema(text_schema)
-            .csv(path)
-        )
+        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
         # A sheet is small; one split keeps file order for the row numbers.
-        wide = raw.coalesce(1).withColumn(
-            "row_no", F.monotonically_increasing_id() + F.lit(1)
-        )
+        wide = raw.coalesce(1).withColumn("row_no", F.monotonically_increasing_id() + F.lit(1))
     else:
         raise ValueError(f"unsupported catalog format {fmt!r}")
-    return tie_headers(wide.select("row_no", *[n for n, _ in headers]), headers)
+    if headers is None:
+        headers = [(c, c) for c in wide.columns if c != "row_no"]
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    found = [quoted(name if name in wide.columns else header).alias(name) for name, header in headers]
+    return tie_headers(wide.select("row_no", *found), headers)
 
 
 def tie_headers(wide: DataFrame, headers=CATEGORY_HEADERS) -> DataFrame:
@@ -54,7 +49,7 @@ def tie_headers(wide: DataFrame, headers=CATEGORY_HEADERS) -> DataFrame:
     cols = [F.col("row_no").cast("bigint").alias("row_no")]
     for pos, (name, header) in enumerate(headers, start=1):
         cols.append(
-            F.col(name)
+            F.col("`" + name.replace("`", "``") + "`")
             .cast("string")
             .alias(name, metadata={HEADER_KEY: header, POSITION_KEY: pos})
         )

@@ -51,7 +51,9 @@ def _balanced_by_year(df: DataFrame, columns) -> DataFrame:
 
 def overwrite_trends(df: DataFrame, path: str, columns=FACT_COLUMNS) -> str:
     """Replace the table at ``path`` with ``df`` (drop and recreate)."""
-    _balanced_by_year(df, columns).write.mode("overwrite").partitionBy(YEAR_COL).parquet(path)
+    writer = _balanced_by_year(df, columns).write.mode("overwrite").partitionBy(YEAR_COL)
+    # Static mode: years that the new table lacks go too.
+    writer.option("partitionOverwriteMode", "static").parquet(path)
     return path
 
 

@@ -37,7 +37,7 @@ def read_trends_jdbc(
             f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) bounds",
             properties=props,
         ).first()
-        lo, hi = bounds["lo"], bounds["hi"]
+        lo, hi = bounds[0], bounds[1]  # databases differ in the case of names
         if lo is None:
             df = spark.read.jdbc(url, table, properties=props)
         else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _csv_writer(writer):
@@ -12,15 +13,18 @@ def _csv_writer(writer):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
     )
 
 
 def _csv_reader(spark):
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
     )
 
 
@@ -51,10 +55,14 @@ def write_report_by_category(
     """Write one output per category (a folder per ``by`` value); read it back.
 
     Every category is a partition directory of one dataset, so any number
-    of categories is a single write. Non-ASCII names become escaped directory names.
+    of categories is a single write. Non-ASCII names become escaped directory
+    names. The folder's name is a copy: the rows keep ``by`` as a column of
+    their own, so empty and null categories read back as they were.
     """
     spark = df.sparkSession
-    writer = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
+    folder = f"{by}_folder"
+    copied = df.withColumn(folder, F.col(by)).hint("rebalance", folder)
+    writer = copied.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(folder)
     if fmt == "csv":
         _csv_writer(writer).csv(path)
         back = _csv_reader(spark).schema(df.schema).csv(path)

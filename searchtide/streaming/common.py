@@ -76,8 +76,10 @@ def latest_per_key(
     if upto_batch is not None:
         emitted = emitted.filter(F.col(BATCH_COL) <= upto_batch)
     rest = [c for c in schema.fieldNames() if c not in key]
-    best = emitted.groupBy(*key).agg(F.max(F.struct(BATCH_COL, *rest)).alias("_b"))
-    return best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in rest]).select(*schema.fieldNames())
+    # A batch emits a key once, so its latest values all come from one row;
+    # plain columns keep this a hash aggregate.
+    best = emitted.groupBy(*key).agg(*[F.max_by(c, BATCH_COL).alias(c) for c in rest])
+    return best.select(*schema.fieldNames())
 
 
 def snapshot(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> int | None:

@@ -27,11 +27,11 @@ def melt_stream(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Melt a stream of answers against the (static) request log.
 
     Copies of an answer row (equal request_id and ts) are dropped with
-    streaming deduplication; the request log is broadcast to every batch.
+    streaming deduplication; Spark picks each batch's join to the request log.
     """
     unique = answers.select("request_id", "ts", "points").dropDuplicates(["request_id", "ts"])
     reqs = requests.select("request_id", "keywords")
-    joined = unique.join(F.broadcast(reqs), "request_id")
+    joined = unique.join(reqs, "request_id")
     exploded = joined.select("request_id", "keywords", "ts", F.posexplode("points").alias("_pos", "value"))
     return exploded.filter(F.col("value").isNotNull() & (F.col("_pos") < F.size("keywords"))).select(
         "request_id",
@@ -95,16 +95,13 @@ def append_writer(spark: SparkSession, out: str, floor: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         base = _ledger_base(spark, f"{out}/ledger", batch_id, floor)
-        rows = batch.persist()
+        rows = batch.withColumn("_range", F.substring("keyword", 1, 3)).checkpoint()
         n = rows.count()
-        numbered = ordered_ids(
-            rows.withColumn("_o", F.lit(0)), base, outer=["_o"], inner=["trend_type", "keyword"], within=["date"]
-        )
+        numbered = ordered_ids(rows, base, outer=["trend_type", "_range"], inner=["keyword"], within=["date"])
         numbered.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{out}/appended/{BATCH_COL}={batch_id}")
         spark.createDataFrame([(base + 1, n)], "first_id long, rows long").write.mode("overwrite").parquet(
             f"{out}/ledger/{BATCH_COL}={batch_id}"
         )
-        rows.unpersist()
 
     return write
 
@@ -114,7 +111,7 @@ def stream_load_incremental(spark: SparkSession, cells: DataFrame, existing: Dat
     """Append newly collected points of catalog keywords, never a second row
     for a stored key.
 
-    Points of the range are matched to the (broadcast) catalog cells, keys
+    Points of the range are matched to the catalog cells, keys
     already stored are removed with a stream-static anti join against the
     range slice of the table, and streaming deduplication admits each new
     key once. Returns the appended rows.
@@ -127,8 +124,8 @@ def stream_load_incremental(spark: SparkSession, cells: DataFrame, existing: Dat
         & ts_in_range("ts", start, end)
         & F.col("value").isNotNull()
     )
-    cand = pts.join(F.broadcast(cells.select("keyword", "trend_type").filter(
-        F.col("keyword").isNotNull() & (F.length("keyword") <= MAX_KEYWORD_LENGTH))), "keyword").select(
+    cand = pts.join(cells.select("keyword", "trend_type").filter(
+        F.col("keyword").isNotNull() & (F.length("keyword") <= MAX_KEYWORD_LENGTH)), "keyword").select(
         "keyword",
         observation_date("ts").alias("date"),
         F.col("value").cast("int").alias("value"),

@@ -7,8 +7,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchtide.operators import aggregate, dedup
+from searchtide.operators.catalog import plan_requests, unpivot_catalog
+from searchtide.operators.ids import ordered_ids
 from searchtide.plans import jobs, loads, reports
 from searchtide.sources.facts import overwrite_trends, read_partitioned_trends
 
@@ -46,9 +49,27 @@ def test_dedup_is_a_hash_aggregate(facts):
     assert "HashAggregate" in text and "SortAggregate" not in text and "Window" not in text
 
 
-def test_catalog_cells_are_broadcast_to_the_series(spark, sf001):
-    rows, _ = loads.load_full(jobs.catalog(spark, sf001), jobs.observations(spark, sf001), "2020-01-01", "2020-12-31")
-    assert "BroadcastHashJoin" in plan(rows)
+def test_small_catalog_is_broadcast_to_the_series(spark, sf001):
+    cells = unpivot_catalog(jobs.catalog(spark, sf001))
+    rows = loads.catalog_rows(cells, jobs.observations(spark, sf001), "2020-01-01", "2020-12-31")
+    text = plan(rows)
+    assert "observations" in text and "BroadcastHashJoin" in text
+
+
+def test_one_category_is_numbered_by_many_tasks(spark):
+    cells = spark.range(0, 5000).selectExpr("'News' trend_type", "1 category_no", "id row_no", "cast(id as string) keyword")
+    rows = plan_requests(cells, "2020-01-01", "2020-12-31", batch_size=3).collect()
+    assert sorted((r["batch_no"], list(r["keywords"])) for r in rows) == [
+        (i + 1, [str(k) for k in range(3 * i, min(3 * i + 3, 5000))]) for i in range(1667)
+    ]
+    numbered = ordered_ids(cells.withColumn("b", F.expr("row_no div 256")), 0, ["category_no", "b"], [], ["row_no"])
+    assert numbered.where("id != row_no + 1").isEmpty()
+    with_tasks = numbered.groupBy(F.spark_partition_id()).count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert with_tasks.count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.mark.parametrize(
