@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from searchtide.llm.sampling import labelled_texts, sample_per_label, uniform
 from searchtide.llm.text_arrays import LETTER, LOWER, TextBlock, text_blocks
@@ -149,7 +150,8 @@ def passages(block: TextBlock, model: ToxicityModel) -> tuple[np.ndarray, list[l
 
 def score_texts(rows: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """``keep`` columns with score (0 to 1), evidence and toxic passages."""
-    types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    schema = rows.select(*keep).schema.add("score", "double").add("evidence", "double")
+    schema = schema.add("passages", ArrayType(StructType().add("start", "long").add("end", "long").add("evidence", "double")))
     passage = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("evidence", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,7 @@ def score_texts(rows: DataFrame, model: ToxicityModel, keep: list[str]) -> DataF
             found = pa.array([p for _, rows in done for p in rows], passage)
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(score), pa.array(evidence), found], [*keep, "score", "evidence", "passages"])
 
-    return rows.select(*keep, "text").mapInArrow(run, f"{types}, score double, evidence double, passages array<struct<start: long, end: long, evidence: double>>")
+    return rows.select(*keep, "text").mapInArrow(run, schema)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, start: tuple[float, float], penalty: float = 0.5) -> tuple[float, float]:
@@ -207,7 +209,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Rows of ``documents`` whose text scores below ``threshold``."""
-    columns = documents.columns
-    return score_texts(documents.withColumn("_text", F.col("text")), model, ["_text", *[c for c in columns if c != "text"]]).where(
-        F.col("score") < threshold
-    ).withColumnRenamed("_text", "text").select(*columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text"))
+    scored = score_texts(documents.select(others.alias("others"), "text"), model, ["others", "text"])
+    return scored.where(F.col("score") < threshold).select("others.*", "text").select(*(f"`{c}`" for c in documents.columns))
