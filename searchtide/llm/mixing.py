@@ -81,7 +81,11 @@ def source_plan(sized: DataFrame, weights: tuple[float, ...], most: int, block_w
 
 
 def drawn_blocks(spark, plan: pd.DataFrame, seed: int) -> DataFrame:
-    """(source_no, block, round, shard) of every slot of the output shards."""
+    """(source_no, block, round, shard) of every slot of the output shards.
+
+    Spark takes this table for as small as the range of groups it comes from,
+    so joins to it must ask for a merge join, or it would be broadcast.
+    """
     quota, blocks = plan["quota"].to_numpy(np.int64), plan["blocks"].to_numpy(np.int64)
     groups = -(-int(quota.sum()) // (SHARD_BLOCKS * GROUP_SHARDS))
 
@@ -151,7 +155,7 @@ def mix_counts(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     """
     positions, plan = packed(documents, weights, most, block_words)
     times = drawn_blocks(documents.sparkSession, plan, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    taken = pieces(positions, block_words).join(times, ["source_no", "block"], "left")
+    taken = pieces(positions, block_words).join(times.hint("merge"), ["source_no", "block"], "left")
     words = F.sum((F.col("high") - F.col("low")) * F.coalesce("times", F.lit(0)))
     columns = ["doc_id", "size", "source_size", "target"]
     counted = taken.groupBy(*columns, "source_no", "start").agg(words.alias("taken")).select(*columns, "taken")
@@ -167,11 +171,11 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, mo
     """
     positions, plan = packed(documents, weights, most, block_words)
     slots = drawn_blocks(documents.sparkSession, plan, seed)
-    taken = pieces(positions, block_words).join(slots, ["source_no", "block"])
+    taken = pieces(positions, block_words).join(slots.hint("merge"), ["source_no", "block"])
     runs = taken.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("round", "start", "low", "high"))).alias("runs"))
     columns = documents.columns
     keyed = documents.withColumn("row_key", F.xxhash64(*(F.col(f"`{c}`") for c in columns))).where(F.col("text").rlike(WORD))
-    chosen = keyed.join(runs, "row_key").dropDuplicates(["row_key"])
+    chosen = keyed.join(runs.hint("merge"), "row_key").dropDuplicates(["row_key"])
     schema = documents.schema
     word = re.compile(WORD)
 
