@@ -8,6 +8,9 @@ all null sums to null.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,27 @@ def in_year(df: DataFrame, year) -> DataFrame:
     return df.filter(cond)
 
 
+def in_years(df: DataFrame, years) -> DataFrame:
+    """Rows dated in any of the calendar ``years``, filtered as by in_year."""
+    cond = reduce(or_, (year_range("date", y) for y in years))
+    if "year" in df.columns:
+        cond = cond & F.col("year").isin([int(y) for y in years])
+    return df.filter(cond)
+
+
+def monthly_facts(df: DataFrame) -> DataFrame:
+    """The facts summed per category, keyword and month, as a fact table.
+
+    ``date`` is the month's first day (null stays null) and ``value`` the sum,
+    so every report that sums by month or year gives the same result on this
+    much smaller table. Programs that write several reports scan the facts
+    once for it.
+    """
+    return df.groupBy("keyword", month_start("date").alias("date"), "trend_type").agg(
+        F.sum(F.col("value").cast("bigint")).alias("value")
+    )
+
+
 def _sum_value():
     return F.sum(F.col("value").cast("bigint")).alias("total")
 
@@ -127,17 +151,6 @@ def _month_pivot(src: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def pivot_month_sums(df: DataFrame, year) -> DataFrame:
-    """Keyword by m01..m12 sums of one year, across categories."""
-    return _month_pivot(in_year(df, year), ["keyword"])
-
-
-def category_month_matrix(df: DataFrame, year) -> DataFrame:
-    """(trend_type, keyword) by m01..m12 with the category's own monthly sums."""
-    src = in_year(df, year).filter(F.col("trend_type").isNotNull())
-    return _month_pivot(src, ["trend_type", "keyword"])
-
-
 def pivot_month_means(category_months: DataFrame, months: list[str] | None = None) -> DataFrame:
     """Keyword by month label of the mean of per-category monthly sums.
 
@@ -164,25 +177,6 @@ def attach_category_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
     return members.join(totals, "keyword", "left")
 
 
-def align_series(series: DataFrame, keywords: list[str]) -> DataFrame:
-    """Full outer alignment of series on date: a column per keyword, in order.
-
-    ``keywords`` names the columns (repeats removed, order kept); a keyword
-    without points is an all-null column. One row per date with any point.
-    """
-    seen, ordered = set(), []
-    for k in keywords:
-        if k not in seen:
-            seen.add(k)
-            ordered.append(k)
-    return (
-        series.groupBy("date")
-        .pivot("keyword", ordered)
-        .agg(F.max("value"))
-        .orderBy("date")
-    )
-
-
 # SQL stating each result (DuckDB, tables registered under their names) ----------------
 
 READ_TREND_FACTS_SQL = "SELECT id, keyword, date, value, trend_type FROM trend_facts"

@@ -49,16 +49,19 @@ def top_k_per_group(totals: DataFrame, n: int, by: list[str], order: list[Column
     return add_ordinal(totals, order, by=by).filter(F.col("stt") <= int(n))
 
 
-def peak_month(month_totals: DataFrame) -> DataFrame:
-    """One peak month per keyword: largest total, earliest month on ties.
+def largest_month() -> Column:
+    """Aggregate: the month with the largest total, and that total.
 
     A max over struct(total, -day number of the month) picks the largest
     total (null totals rank lowest) and, among equal totals, the earliest
-    month, as a plain aggregate with a map-side phase and no sort.
+    month.
     """
-    best = month_totals.groupBy("keyword").agg(
-        F.max(F.struct(F.col("total"), (-F.unix_date("month")).alias("neg_day"), F.col("month"))).alias("best")
-    )
+    return F.max(F.struct(F.col("total"), (-F.unix_date("month")).alias("neg_day"), F.col("month")))
+
+
+def peak_month(month_totals: DataFrame) -> DataFrame:
+    """One peak month per keyword: largest total, earliest month on ties."""
+    best = month_totals.groupBy("keyword").agg(largest_month().alias("best"))
     return best.select(
         "keyword",
         F.col("best.month").alias("month"),
@@ -102,15 +105,16 @@ def number_peak_rows(joined: DataFrame) -> DataFrame:
     return add_ordinal(joined, order)
 
 
-def zip_rankings(left: DataFrame, right: DataFrame, suffixes=("_a", "_b")) -> DataFrame:
-    """Pair two rankings by position (``stt``), not by keyword.
+def zip_rankings(ranks: DataFrame, by: str, values: tuple, suffixes=("_a", "_b")) -> DataFrame:
+    """Pair the rankings of two ``by`` values by position (``stt``), not by keyword.
 
-    A full outer join, so the longer ranking keeps all its rows and the
-    shorter side's columns are null.
+    The longer ranking keeps all its rows; the shorter side's columns are
+    null there. Both come from one table, so it is computed once.
     """
-    la = left.select("stt", *[F.col(c).alias(c + suffixes[0]) for c in left.columns if c != "stt"])
-    rb = right.select("stt", *[F.col(c).alias(c + suffixes[1]) for c in right.columns if c != "stt"])
-    return la.join(rb, "stt", "full")
+    columns = [c for c in ranks.columns if c not in ("stt", by)]
+    return ranks.groupBy("stt").agg(
+        *[F.max(F.when(F.col(by) == v, F.col(c))).alias(c + s) for v, s in zip(values, suffixes) for c in columns]
+    )
 
 
 def sort_report(df: DataFrame, keys: list[Column]) -> DataFrame:

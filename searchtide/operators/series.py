@@ -1,9 +1,8 @@
 """Selecting, melting and conforming collected series.
 
-Requests and catalog cells are small; observations and responses are the
-large side. Every join here broadcasts the small side after checking its
-row count, so a hot keyword's points stay spread over the tasks that read
-them instead of converging on one shuffle partition.
+Requests and catalog cells are usually small next to observations and
+responses. Spark broadcasts them when they are small in bytes; otherwise
+adaptive execution splits the partition of a very frequent keyword.
 """
 
 from __future__ import annotations

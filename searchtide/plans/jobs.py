@@ -16,7 +16,7 @@ from searchtide.operators import catalog as catalog_ops
 from searchtide.operators import dedup, series
 from searchtide.plans import approx, loads, programs, reports, sheets
 from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
-from searchtide.session import latest_output, new_output_path, resumable_path
+from searchtide.session import clears_staging, latest_output, new_output_path, resumable_path
 from searchtide.sources import logs
 from searchtide.sources.catalog import read_catalog as read_catalog_table
 from searchtide.sources.facts import read_legacy_trends, read_trends, write_table_version
@@ -323,6 +323,7 @@ def observation_conflicts(spark, tables_dir):
 # Loads -------------------------------------------------------------------------
 
 
+@clears_staging
 def load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """Append a range of catalog series and keep the first row per key.
 
@@ -337,6 +338,7 @@ def load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None
     return write_table_version(table, f"{path}/trend_facts")
 
 
+@clears_staging
 def load_full(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """Replace the fact table with a range of every catalog keyword's series."""
     path = new_output_path(spark, "load_full", out)
@@ -345,6 +347,7 @@ def load_full(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     return write_table_version(rows, f"{path}/trend_facts")
 
 
+@clears_staging
 def load_positive(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """The older loader's appended rows; the legacy table gets a new version."""
     path = new_output_path(spark, "load_positive", out)
@@ -355,6 +358,7 @@ def load_positive(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     return written
 
 
+@clears_staging
 def load_from_responses(spark, tables_dir, out=None):
     """Load logged answers into the fact table, first stored row winning."""
     path = new_output_path(spark, "load_from_responses", out)
@@ -380,6 +384,7 @@ def migrate_legacy_facts(spark, tables_dir, out=None):
 # Programs -----------------------------------------------------------------------
 
 
+@clears_staging
 def refresh_and_report(spark, tables_dir, start=LOAD_START, end=LOAD_END, year=REPORT_YEAR, out=None):
     """Incremental load, then the five reports of the menu program."""
     path = new_output_path(spark, "refresh_and_report", out)
@@ -389,12 +394,14 @@ def refresh_and_report(spark, tables_dir, start=LOAD_START, end=LOAD_END, year=R
     )
 
 
+@clears_staging
 def stage2_reload_and_rank(spark, tables_dir, start=LOAD_START, end=LOAD_END, n=10, out=None):
     """Full reload of one range, then the (keyword, category) ranking."""
     path = new_output_path(spark, "stage2_reload_and_rank", out)
     return programs.stage2_reload_and_rank(catalog(spark, tables_dir), observations(spark, tables_dir), start, end, path, n)
 
 
+@clears_staging
 def stage3_reload_and_reports(spark, tables_dir, start="2019-01-01", end="2020-12-31", year=REPORT_YEAR, out=None):
     """Two-year full reload, monthly matrix, and both years' chart data."""
     path = new_output_path(spark, "stage3_reload_and_reports", out)
@@ -403,12 +410,14 @@ def stage3_reload_and_reports(spark, tables_dir, start="2019-01-01", end="2020-1
     )
 
 
+@clears_staging
 def tied_peak_reports(spark, tables_dir, year=REPORT_YEAR, n=5, out=None):
     """Mean matrix of a year and both years' top-n with tied peak months."""
     path = new_output_path(spark, "tied_peak_reports", out)
     return programs.tied_peak_reports(facts(spark, tables_dir), year, path, n)
 
 
+@clears_staging
 def legacy_refresh_top_ten(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """Append positive values to the legacy table, then rank all its keywords."""
     path = new_output_path(spark, "legacy_refresh_top_ten", out)
@@ -418,7 +427,7 @@ def legacy_refresh_top_ten(spark, tables_dir, start=LOAD_START, end=LOAD_END, ou
 
 
 def approx_top_keywords(spark, tables_dir, n=10):
-    """All-time top keywords with bounded error."""
+    """All-time top keywords, found without totalling every keyword."""
     return approx.approx_top_keywords(facts(spark, tables_dir), n)
 
 

@@ -179,8 +179,11 @@ def migrate_legacy_facts(legacy: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def conform_answers(requests: DataFrame, responses: DataFrame, sanitize: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Fact candidates from logged answers, and the rejected candidates."""
-    return conform_candidates(melt_answers(requests, responses), sanitize=sanitize)
+    """Fact candidates from logged answers, and the rejected candidates.
+
+    Both come from one staged table, so the answers are melted once.
+    """
+    return conform_candidates(materialize(melt_answers(requests, responses), "answers"), sanitize=sanitize)
 
 
 def load_from_responses(requests: DataFrame, responses: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,7 +193,7 @@ def load_from_responses(requests: DataFrame, responses: DataFrame, existing: Dat
     date, so stored rows win, then earlier requests. Returns (table, rejected).
     """
     accepted, rejected = conform_answers(requests, responses, sanitize=True)
-    bucketed = materialize(accepted.withColumn("_rb", F.floor(F.col("request_id") / REQUEST_BUCKET)), "answers")
+    bucketed = accepted.withColumn("_rb", F.floor(F.col("request_id") / REQUEST_BUCKET))
     numbered = ordered_ids(bucketed, max_id(existing), outer=["_rb"], inner=["request_id", "position"], within=["date"])
     new = numbered.select(*FACT_COLUMNS)
     return dedup_keep_first(existing.select(*FACT_COLUMNS).unionByName(new)), rejected

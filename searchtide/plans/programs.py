@@ -2,7 +2,8 @@
 
 Each program writes its table version and reports under one output folder
 and reads the loaded table back from its committed files before reporting,
-so the reports never recompute the load.
+so the reports never recompute the load. Programs with several reports sum
+the table by month once and derive every report from those sums.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.operators.aggregate import monthly_facts
 from searchtide.operators.ranking import ranked, total_order
 from searchtide.plans import loads, reports
 from searchtide.sources.facts import write_table_version
 from searchtide.sources.reports import write_report, write_report_by_category, write_rows
 from searchtide.schema import LEGACY_COLUMNS
+from searchtide.session import materialize
 
 
 def _quarantine(rejected: DataFrame, path: str) -> None:
@@ -32,7 +35,7 @@ def refresh_and_report(spark: SparkSession, catalog: DataFrame, observations: Da
     """
     table, rejected = loads.load_incremental(catalog, observations, existing, start, end)
     _quarantine(rejected, path)
-    facts = write_table_version(table, f"{path}/trend_facts")
+    facts = materialize(monthly_facts(write_table_version(table, f"{path}/trend_facts")), "monthly_facts")
     written = {
         "top_ten": write_report(reports.top_keywords_with_peak(facts, year, 10), f"{path}/top_ten", order=["stt"]),
         "monthly_matrix": write_report_by_category(reports.monthly_matrix(facts, year), f"{path}/monthly_matrix"),
@@ -64,7 +67,7 @@ def stage3_reload_and_reports(catalog: DataFrame, observations: DataFrame, start
     """Reload a two-year range, write the monthly matrix, return both years' chart data."""
     rows, rejected = loads.load_full(catalog, observations, start, end)
     _quarantine(rejected, path)
-    facts = write_table_version(rows, f"{path}/trend_facts")
+    facts = materialize(monthly_facts(write_table_version(rows, f"{path}/trend_facts")), "monthly_facts")
     write_report_by_category(reports.monthly_matrix(facts, year), f"{path}/monthly_matrix")
     charts = [
         reports.top_chart_data(facts, y, n, pad).select(F.lit(int(y)).alias("year"), "*")
@@ -76,6 +79,7 @@ def stage3_reload_and_reports(catalog: DataFrame, observations: DataFrame, start
 def tied_peak_reports(facts: DataFrame, year, path: str, n: int = 5) -> DataFrame:
     """The later stage-three program: mean matrix of a year, and both years'
     top-n with every tied peak month (stt restarting per year)."""
+    facts = materialize(monthly_facts(facts), "monthly_facts")
     write_rows(reports.monthly_mean_matrix(facts, year), f"{path}/monthly_mean_matrix")
     parts = [
         reports.top_keywords_all_peaks(facts, y, n).select(F.lit(int(y)).alias("year"), "*")

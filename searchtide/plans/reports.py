@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtide.functions.dates import month_label
 from searchtide.operators.aggregate import (
     MONTH_COLUMNS,
     attach_category_totals,
@@ -22,6 +23,7 @@ from searchtide.operators.aggregate import (
     category_keywords,
     category_month_totals,
     in_year,
+    in_years,
     keyword_category_totals,
     keyword_month_totals,
     keyword_totals,
@@ -32,6 +34,7 @@ from searchtide.operators.aggregate import (
 from searchtide.operators.ids import ordered_ids
 from searchtide.operators.ranking import (
     attach_peak_month,
+    largest_month,
     number_peak_rows,
     peak_month,
     peak_months_with_ties,
@@ -202,24 +205,17 @@ FROM t
 def compare_years(df: DataFrame, year_a, year_b, n: int = 5) -> DataFrame:
     """Two years' top-n side by side by rank, peaks within each year.
 
-    Each year is one date-filtered keyword-month aggregate; the rankings are paired
-    by position with a full outer join, so the shorter side is null-padded.
+    One pass over both years gives each keyword's total and peak month per
+    year; the years' rankings are then paired by position, and the shorter
+    side is padded with nulls.
     """
-    def one(year):
-        # One year-filtered keyword-month aggregate serves the ranking and
-        # the peaks; its exchange is shared by both.
-        months = keyword_month_totals(df, year)
-        top = ranked(
-            months.groupBy("keyword").agg(F.sum("total").alias("total")),
-            n,
-            total_order("total", "keyword"),
-            ["keyword", "total"],
-        )
-        peaks = peak_month(months.join(F.broadcast(top.select("keyword")), "keyword", "left_semi"))
-        return attach_peak_month(top, peaks).select("stt", "keyword", "total", "peak_month")
-
-    z = zip_rankings(one(year_a), one(year_b))
-    return z.select(
+    months = keyword_month_totals(in_years(df, (year_a, year_b)))
+    years = months.groupBy("keyword", F.year("month").alias("year")).agg(
+        F.sum("total").alias("total"), largest_month().alias("_best")
+    )
+    years = years.select("year", "keyword", "total", month_label("_best.month").alias("peak_month"))
+    top = top_k_per_group(years, n, ["year"], total_order("total", "keyword"))
+    return zip_rankings(top, "year", (int(year_a), int(year_b))).select(
         F.col("stt").cast("int").alias("stt"),
         "keyword_a", "total_a", "peak_month_a", "keyword_b", "total_b", "peak_month_b",
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +84,30 @@ def apply_scale_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_staged: ContextVar[list | None] = ContextVar("staged", default=None)
+
+
+def clears_staging(job):
+    """Remove the tables that ``job`` staged when it ends.
+
+    For jobs whose result reads the outputs they wrote, not a staged table.
+    """
+
+    @wraps(job)
+    def run(spark, *args, **kwargs):
+        made = []
+        outer = _staged.set(made)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            _staged.reset(outer)
+            for path in made:
+                folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return run
+
+
 def materialize(df, name: str):
     """Write ``df`` once to a staging table in the shared folder; read it back.
 
@@ -92,5 +118,8 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = new_output_path(spark, f"staging/{name}")
+    made = _staged.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

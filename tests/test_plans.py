@@ -13,6 +13,7 @@ from searchtide.operators import aggregate, dedup
 from searchtide.operators.catalog import plan_requests, unpivot_catalog
 from searchtide.operators.ids import ordered_ids
 from searchtide.plans import jobs, loads, reports
+from searchtide.plans.approx import approx_top_keywords
 from searchtide.sources.facts import overwrite_trends, read_partitioned_trends
 
 
@@ -44,6 +45,30 @@ def test_top_k_is_not_a_full_sort(facts):
     assert "TakeOrderedAndProject" in text
 
 
+def test_two_years_are_compared_in_one_scan(facts):
+    assert plan(reports.compare_years(facts, 2020, 2019)).count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda f: reports.top_keywords_with_peak(f, 2020),
+        lambda f: reports.monthly_matrix(f, 2020),
+        lambda f: reports.compare_years(f, 2020, 2019),
+        lambda f: reports.monthly_mean_matrix(f, 2020),
+    ],
+)
+def test_reports_are_the_same_on_monthly_sums(facts, report):
+    whole, summed = (sorted(map(str, report(f).collect())) for f in (facts, aggregate.monthly_facts(facts)))
+    assert whole == summed and whole
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1 << 18])
+def test_top_keywords_through_buckets_miss_none(facts, buckets):
+    assert approx_top_keywords(facts, 10, buckets).collect() == reports.top_keywords(facts, 10).collect()
+    assert approx_top_keywords(facts.limit(0), 10, buckets).isEmpty()
+
+
 def test_dedup_is_a_hash_aggregate(facts):
     text = plan(dedup.dedup_keep_first(facts))
     assert "HashAggregate" in text and "SortAggregate" not in text and "Window" not in text

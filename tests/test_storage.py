@@ -13,7 +13,7 @@ from searchtide.functions import dates, text
 from searchtide.operators.dedup import dedup_keep_first
 from searchtide.operators.ranking import sort_report
 from searchtide.plans import jobs
-from searchtide.session import apply_scale_settings
+from searchtide.session import apply_scale_settings, shared_dir
 from searchtide.sources.catalog import category_columns, read_catalog
 from searchtide.sources.facts import append_trends, overwrite_trends, read_trends
 from searchtide.sources.reports import write_report, write_report_by_category
@@ -76,6 +76,15 @@ def test_loads_build_on_each_other(spark, sf001, out_dir):
     assert rows(both.select(key)) == rows(at_once.select(key))
 
 
+def test_staged_tables_are_removed_after_a_load(spark, sf001, out_dir):
+    staged = os.path.join(shared_dir(spark).removeprefix("file:"), "searchtide", "staging")
+    tables = lambda: {t for _, folders, _ in os.walk(staged) for t in folders}
+    jobs.load_full(spark, sf001, out=out_dir)  # makes the folder
+    before = tables()
+    assert jobs.load_full(spark, sf001, out=out_dir).count() > 0
+    assert tables() == before and "catalog_rows" in before
+
+
 def test_streaming_job_goes_on_where_it_stopped(spark, sf001, out_dir):
     tables = f"{out_dir}/tables"
     os.makedirs(f"{tables}/trend_facts.parquet")
