@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.operators.ids import ordered_ids
+from searchtide.operators.ids import ordered_ids, text_ordinals
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP
 from searchtide.sources.catalog import category_columns
 
@@ -37,7 +37,7 @@ def unpivot_catalog(wide: DataFrame) -> DataFrame:
                     )
                     for name, header, pos in cats
                 ]
-            )
+            ).cast("array<struct<trend_type: string, category_no: int, keyword: string>>")
         ).alias("c"),
     )
     return stacked.select(
@@ -50,6 +50,27 @@ def complete_catalog_rows(wide: DataFrame) -> DataFrame:
     return wide.dropna(how="any", subset=[name for name, _, _ in category_columns(wide)])
 
 
+def keyword_sheet(facts: DataFrame) -> DataFrame:
+    """A wide keyword sheet of all that a fact table holds.
+
+    One column per non-null category in code-point order, under it the
+    category's distinct keywords in code-point order; shorter columns end in
+    nulls. Row 0 holds the headers as text: category names may be empty or
+    differ only in case, which column names cannot. Columns: row_no, c1, c2, ...
+    The driver holds the list of categories, as wide as the sheet itself.
+    """
+    members = facts.select("trend_type", "keyword").where("trend_type is not null and keyword is not null").distinct().checkpoint()
+    headers = [r["trend_type"] for r in members.select("trend_type").distinct().orderBy("trend_type").collect()]
+    columns = [f"c{i}" for i in range(1, len(headers) + 1)]
+    spark = facts.sparkSession
+    top = spark.createDataFrame([(0, *headers)], ", ".join(["row_no long", *(f"{c} string" for c in columns)]))
+    if not headers:
+        return top
+    names = spark.createDataFrame(list(zip(headers, columns)), "trend_type string, _column string")
+    rows = text_ordinals(members, "trend_type", "keyword", "row_no").join(names, "trend_type")
+    return top.unionByName(rows.groupBy("row_no").pivot("_column", columns).agg(F.max("keyword")))
+
+
 def plan_requests(
     cells: DataFrame,
     start,

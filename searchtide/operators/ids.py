@@ -51,6 +51,20 @@ def ordered_ids(
     return out.drop("_off", "_idx")
 
 
+def text_ordinals(df: DataFrame, by: str, text: str, name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``by``, in code-point order of ``text``.
+
+    Rows are numbered within ranges of their text's first characters, which
+    sort like the texts, so a large group is numbered by many tasks. ``by``
+    may not be null and texts must be unique within their group. ``df`` is
+    read more than once.
+    """
+    ranged = df.withColumn("_range", F.coalesce(F.substring(text, 1, 3), F.lit("")))
+    numbered = ordered_ids(ranged, 0, outer=[by], inner=["_range"], within=[text], name="_n")
+    first = numbered.groupBy(by).agg(F.min("_n").alias("_first"))
+    return numbered.join(first, by).withColumn(name, F.col("_n") - F.col("_first") + 1).drop("_n", "_first", "_range")
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """The largest id of a table, 0 when it is empty (one aggregate, one value)."""
     value = df.agg(F.max(col).alias("m")).first()["m"]

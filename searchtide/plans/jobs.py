@@ -10,15 +10,18 @@ location, and returns the result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtide.operators import aggregate as agg
 from searchtide.operators import catalog as catalog_ops
 from searchtide.operators import dedup, series
-from searchtide.plans import approx, loads, programs, reports, sheets
+from searchtide.operators.ids import max_id
+from searchtide.plans import approx, backfill, loads, programs, reports, sheets
 from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
 from searchtide.session import clears_staging, latest_output, new_output_path, resumable_path
 from searchtide.sources import logs
 from searchtide.sources.catalog import read_catalog as read_catalog_table
+from searchtide.sources.catalog import read_sheet, write_sheet
 from searchtide.sources.facts import read_legacy_trends, read_trends, write_table_version
 from searchtide.sources.reports import write_report, write_report_by_category, write_rows
 from searchtide.streaming import facts as stream_facts
@@ -225,6 +228,8 @@ def monthly_mean_matrix(spark, tables_dir, year=REPORT_YEAR):
 
 LOAD_START = "2020-01-01"
 LOAD_END = "2020-12-31"
+# Ranges of successive loads; the last one overlaps the one before.
+LOAD_RANGES = (("2019-01-01", "2019-12-31"), ("2020-01-01", "2020-12-31"), ("2020-07-01", "2021-06-30"))
 
 
 def catalog(spark, tables_dir):
@@ -271,6 +276,11 @@ def plan_requests(spark, tables_dir, start=LOAD_START, end=LOAD_END, batch_size=
     return catalog_ops.plan_requests(catalog_ops.unpivot_catalog(catalog(spark, tables_dir)), start, end, batch_size)
 
 
+def plan_backfill(spark, tables_dir, start="2019-01-01", end="2020-12-31"):
+    """Months each catalog keyword lacks in the fact table, as requests to send."""
+    return backfill.plan_backfill(catalog_ops.unpivot_catalog(catalog(spark, tables_dir)), facts(spark, tables_dir), start, end)
+
+
 def shared_keywords(spark, tables_dir):
     """Keywords the catalog lists under more than one category."""
     return catalog_ops.shared_keywords(catalog_ops.unpivot_catalog(catalog(spark, tables_dir)))
@@ -338,6 +348,44 @@ def load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None
     return write_table_version(table, f"{path}/trend_facts")
 
 
+@clears_staging
+def accumulate_loads(spark, tables_dir, ranges=LOAD_RANGES, year=REPORT_YEAR, out=None):
+    """Build a fact table from nothing, range by range, then report from it.
+
+    Each run goes on from the newest table under ``out``, so stored rows keep
+    their ids and values, and calling this again adds nothing.
+    """
+    place = resumable_path(spark, "accumulate_loads", out)
+    for start, end in ranges:
+        newest = latest_output(spark, place, "trend_facts")
+        table = read_trends(spark, newest) if newest else spark.createDataFrame([], FACT_SCHEMA)
+        path = new_output_path(spark, "accumulate_loads", place)
+        # Every stored version is free of duplicates, so only new keys are added.
+        table, rejected = loads.load_incremental(
+            catalog(spark, tables_dir), observations(spark, tables_dir), table, start, end, assume_clean=True
+        )
+        write_rows(rejected, f"{path}/quarantine")
+        table = write_table_version(table, f"{path}/trend_facts")
+    write_report(reports.top_keywords_with_peak(table, year), f"{path}/top_keywords_with_peak", order=["stt"])
+    return table
+
+
+@clears_staging
+def refresh_stored_keywords(spark, tables_dir, start="2021-01-01", end="2021-12-31", out=None):
+    """Load a new period for every keyword the fact table holds; the added rows.
+
+    The table's own categories and keywords become the catalog of the load.
+    """
+    path = new_output_path(spark, "refresh_stored_keywords", out)
+    stored = stored_facts(spark, tables_dir, out)
+    write_sheet(catalog_ops.keyword_sheet(stored), f"{path}/keyword_sheet")
+    table, rejected = loads.load_incremental(
+        read_sheet(spark, f"{path}/keyword_sheet"), observations(spark, tables_dir), stored, start, end
+    )
+    write_rows(rejected, f"{path}/quarantine")
+    return write_table_version(table, f"{path}/trend_facts").where(F.col("id") > max_id(stored))
+
+
 @clears_staging
 def load_full(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
     """Replace the fact table with a range of every catalog keyword's series."""

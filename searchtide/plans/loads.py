@@ -211,14 +211,14 @@ def _points_sql(start: str, end: str, positive: bool = False) -> str:
     )
 
 
-def _new_rows_sql(start: str, end: str, base: str) -> str:
+def _new_rows_sql(start: str, end: str, base: str, cells: str | None = None) -> str:
     from searchtide.operators.catalog import CATALOG_CELLS_SQL
 
     return f"""
 SELECT CAST({base} + row_number() OVER (ORDER BY c.category_no, c.row_no, p.ts) AS BIGINT) AS id,
        c.keyword, CAST(p.ts AS DATE) AS date, CAST(p.value AS INT) AS value,
        replace(c.trend_type, '/', '_') AS trend_type
-FROM ({CATALOG_CELLS_SQL}) c JOIN ({_points_sql(start, end)}) p ON p.keyword = c.keyword
+FROM ({cells or CATALOG_CELLS_SQL}) c JOIN ({_points_sql(start, end)}) p ON p.keyword = c.keyword
 WHERE length(c.keyword) <= 255"""
 
 
@@ -238,6 +238,30 @@ LOAD_INCREMENTAL_SQL = _first_rows_sql(
 )
 
 
+
+def _accumulated_sql(*ranges: tuple[str, str]) -> str:
+    steps = ["t0 AS (SELECT id, keyword, date, value, trend_type FROM trend_facts WHERE false)"]
+    for i, (start, end) in enumerate(ranges):
+        new = _new_rows_sql(start, end, f"(SELECT COALESCE(MAX(id), 0) FROM t{i})")
+        steps.append(f"t{i + 1} AS MATERIALIZED ({_first_rows_sql(f'SELECT * FROM t{i} UNION ALL {new}')})")
+    return f"WITH {', '.join(steps)} SELECT * FROM t{len(ranges)}"
+
+
+ACCUMULATE_LOADS_SQL = _accumulated_sql(("2019-01-01", "2019-12-31"), ("2020-01-01", "2020-12-31"), ("2020-07-01", "2021-06-30"))
+
+STORED_CELLS_SQL = """
+SELECT trend_type, dense_rank() OVER (ORDER BY trend_type) AS category_no,
+       row_number() OVER (PARTITION BY trend_type ORDER BY keyword) AS row_no, keyword
+FROM (SELECT DISTINCT trend_type, keyword FROM trend_facts WHERE trend_type IS NOT NULL AND keyword IS NOT NULL)
+"""
+
+REFRESH_STORED_KEYWORDS_SQL = f"""
+SELECT * FROM ({_first_rows_sql(
+    "SELECT id, keyword, date, value, trend_type FROM trend_facts UNION ALL "
+    + _new_rows_sql("2021-01-01", "2021-12-31", "(SELECT COALESCE(MAX(id), 0) FROM trend_facts)", STORED_CELLS_SQL)
+)}) WHERE id > (SELECT COALESCE(MAX(id), 0) FROM trend_facts)"""
+
+
 def _legacy_cells_sql() -> str:
     from searchtide.operators.catalog import CATALOG_CELLS_SQL, COMPLETE_CATALOG_ROWS_SQL
 

@@ -31,7 +31,7 @@ from searchtide.operators.aggregate import (
     pivot_month_means,
     year_month_labels,
 )
-from searchtide.operators.ids import ordered_ids
+from searchtide.operators.ids import text_ordinals
 from searchtide.operators.ranking import (
     attach_peak_month,
     largest_month,
@@ -123,14 +123,9 @@ def monthly_matrix(df: DataFrame, year) -> DataFrame:
     members = category_keywords(df).checkpoint()
     cells = _month_pivot(in_year(df, year), ["keyword"])
     zero = F.lit(0).cast("bigint")
-    # Keywords are numbered within ranges of their first characters, which
-    # sort like the keywords; a large category is numbered by many tasks.
-    ranged = members.withColumn("_range", F.coalesce(F.substring("keyword", 1, 3), F.lit("")))
-    numbered = ordered_ids(ranged, 0, outer=["trend_type"], inner=["_range"], within=["keyword"], name="_n")
-    first = numbered.groupBy("trend_type").agg(F.min("_n").alias("_first"))
-    return attach_category_totals(numbered.join(first, "trend_type"), cells).select(
+    return attach_category_totals(text_ordinals(members, "trend_type", "keyword", "stt"), cells).select(
         "trend_type",
-        (F.col("_n") - F.col("_first") + 1).cast("int").alias("stt"),
+        F.col("stt").cast("int").alias("stt"),
         "keyword",
         *[F.coalesce(F.col(m), zero).alias(m) for m in MONTH_COLUMNS],
     )

@@ -44,6 +44,23 @@ def read_catalog(
     return tie_headers(wide.select("row_no", *found), headers)
 
 
+def write_sheet(sheet: DataFrame, path: str) -> None:
+    """Store a keyword sheet whose row 0 holds the category headers.
+
+    Parquet keeps every text as it is; a CSV file would mix up nulls and empty
+    texts and change some line breaks.
+    """
+    sheet.write.parquet(path)
+
+
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sheet of ``write_sheet`` as a catalog, every header a category."""
+    wide = spark.read.parquet(path)
+    names = [c for c in wide.columns if c != "row_no"]
+    top = wide.where("row_no = 0").first()
+    return tie_headers(wide.where("row_no > 0"), [(name, top[name]) for name in names])
+
+
 def tie_headers(wide: DataFrame, headers=CATEGORY_HEADERS) -> DataFrame:
     """Attach each category column's header and position as field metadata."""
     cols = [F.col("row_no").cast("bigint").alias("row_no")]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from searchtide.operators import aggregate, catalog, dedup, series
-from searchtide.plans import jobs, loads, programs, reports
+from searchtide.plans import backfill, jobs, loads, programs, reports
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -58,6 +58,9 @@ CASES = {
     "migrate_legacy_facts": (jobs.migrate_legacy_facts, loads.MIGRATE_LEGACY_FACTS_SQL),
     "load_full": (jobs.load_full, loads.LOAD_FULL_SQL),
     "load_incremental": (jobs.load_incremental, loads.LOAD_INCREMENTAL_SQL),
+    "accumulate_loads": (jobs.accumulate_loads, loads.ACCUMULATE_LOADS_SQL),
+    "refresh_stored_keywords": (jobs.refresh_stored_keywords, loads.REFRESH_STORED_KEYWORDS_SQL),
+    "plan_backfill": (jobs.plan_backfill, backfill.PLAN_BACKFILL_SQL),
     "load_positive": (jobs.load_positive, loads.LOAD_POSITIVE_SQL),
     "load_from_responses": (jobs.load_from_responses, loads.LOAD_FROM_RESPONSES_SQL),
     "stage2_reload_and_rank": (jobs.stage2_reload_and_rank, programs.STAGE2_RELOAD_AND_RANK_SQL),
