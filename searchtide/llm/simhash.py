@@ -203,10 +203,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near duplicates: each group's smallest doc_id stays.
 
-    Rows that repeat both its doc_id and its text count once. Rows without a
-    doc_id cannot be named by a group, so they all stay.
+    A doc_id may stand for several texts, so a group names its document by id
+    and text; null ids come last. Rows that repeat both count once.
     """
-    found = near_duplicates(documents, shingle_words, max_bits)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(documents.where("doc_id is null"))
+    text_key = F.xxhash64("text")
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), text_key.alias("text_key"))
+    found = near_duplicates(documents.select(named.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = found.where("doc_id = component_id").select("doc_id.id", F.col("doc_id.text_key").alias("kept_key")).distinct()
+    same = documents["doc_id"].eqNullSafe(kept["id"]) & (F.xxhash64(documents["text"]) == kept["kept_key"])
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

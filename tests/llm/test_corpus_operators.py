@@ -66,7 +66,15 @@ def test_simhash_groups_match_all_pairs(documents, corpus):
     assert Counter(map(tuple, got)) == want
     kept = simhash.keep_one_per_group(documents)
     assert kept.columns == documents.columns
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter({c for _, _, c in want} | {None})
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter(smallest.values())
+
+
+def test_one_document_of_a_group_stays_even_if_its_id_repeats(spark):
+    story, other = "one two three four five six seven eight", "quite another text that nobody has copied so far"
+    rows = [(1, story), (2, other), (2, story), (None, story), (None, "a text without any id of its own")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in kept if r["doc_id"]) == [(1, story), (2, other)]
+    assert [r["text"] for r in kept if r["doc_id"] is None] == [rows[-1][1]]
 
 
 def test_large_groups_are_linked_without_all_pairs():
