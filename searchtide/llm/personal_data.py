@@ -51,6 +51,14 @@ HINTS = {
 }
 CONTEXT_CHARS = 24
 
+# Numbers that are no phone number in any spelling: plain runs without a trunk
+# zero, decimals, thousands, spans of years and dates.
+OTHER_NUMBER = (
+    r"^(?:[1-9][0-9]*|[0-9]+\.[0-9]+|[0-9]{1,2}(?:[\x20.][0-9]{3})+|(?:19|20)[0-9]{2}[\x20-]{1,2}(?:19|20)[0-9]{2}"
+    r"|(?:19|20)[0-9]{2}[.-][0-9]{1,2}[.-][0-9]{1,2}|[0-9]{1,2}[.-][0-9]{1,2}[.-](?:19|20)[0-9]{2})$"
+)
+HANDLE = r"\x20@[^\x20]"  # as in "thanks @some.name"
+
 
 def no_spans() -> Column:
     return F.array().cast("array<struct<start: int, end: int, value: string>>")
@@ -162,6 +170,8 @@ def features(p: Column) -> list[Column]:
         number(p["before"].rlike(r"[=:\"'#$/_-]\s?$")),
         number(p["after"].rlike(r"[\"'%$/_-]")),
         number(hint),
+        number(value.rlike("[A-Za-z]{2}$")),
+        number(value.rlike(HANDLE)),
     ]
 
 
@@ -201,12 +211,31 @@ def rewritten(p: Column) -> Column:
     return F.array(p, p.withField("value", loose))
 
 
+def maybe_loose(p: Column) -> Column:
+    """Whether a proposal could be its kind in a looser spelling.
+
+    Without the exact format nothing tells whether it is, so such a proposal is
+    no example of other text either.
+    """
+    value, digits = p["value"], F.regexp_replace(p["value"], "[^0-9]", "")
+    address = F.regexp_replace(value, "[^0-9.]", "").rlike(OCTETS)
+    grouped_card = value.rlike(r"^[+(]*(?:[0-9]{4}[\x20.-]{0,2}){4}") & luhn_valid(F.substring(digits, 1, 16))
+    phone = F.length(digits).between(7, 15) & ~address & ~luhn_valid(value) & (~value.rlike(OTHER_NUMBER) | p["before"].rlike(HINTS["phone"]))
+    return (
+        F.when(p["kind"] == 0, value.rlike("[A-Za-z]{2}$") & ~value.rlike(HANDLE))
+        .when(p["kind"] == 1, address)
+        .when(p["kind"] == 2, grouped_card)
+        .otherwise(phone)
+    )
+
+
 def train(documents: DataFrame, sample_documents: int = 20000, trees: int = 10, precision: float = 0.98) -> PersonalDataModel:
     """Fit the trees on proposals from at most about ``sample_documents`` texts.
 
     The exact formats label the proposals: those that meet their kind's format
-    are personal data, in their own spelling and in looser ones; all others are
-    not. A quarter of the proposals is held out to set the thresholds: the
+    are personal data, in their own spelling and in looser ones. Those that
+    could be a loose spelling stay without a label; all others are not personal
+    data. A quarter of the proposals is held out to set the thresholds: the
     lowest score from which on at least ``precision`` of them are right. A kind
     without such a score gets no additions, nor does a corpus without examples.
     """
@@ -217,7 +246,8 @@ def train(documents: DataFrame, sample_documents: int = 20000, trees: int = 10,
     exact = exact.when(F.col("p.kind") == 1, F.col("p.value").rlike(OCTETS))
     exact = exact.when(F.col("p.kind") == 2, luhn_valid(F.col("p.value")))
     exact = exact.otherwise(F.col("p.value").rlike(rf"^(?:{FORMATS['phone']})$") & digit_count(F.col("p.value")).between(10, 15))
-    labelled = proposed.withColumn("label", exact.cast("double")).withColumn("p", F.explode(F.when(F.col("label") == 1, rewritten(F.col("p"))).otherwise(F.array("p"))))
+    labelled = proposed.withColumn("label", exact.cast("double")).where((F.col("label") == 1) | ~maybe_loose(F.col("p")))
+    labelled = labelled.withColumn("p", F.explode(F.when(F.col("label") == 1, rewritten(F.col("p"))).otherwise(F.array("p"))))
     inputs = features(F.col("p"))
     names = [f"f{i}" for i in range(len(inputs))]
     rows = labelled.select("label", F.col("p.kind").alias("kind"), uniform("doc_id", "p.start", seed=6).alias("draw"), *(c.alias(n) for c, n in zip(inputs, names)))

@@ -144,6 +144,17 @@ def test_trained_trees_add_loose_formats(spark):
     assert "Python" not in text and "Arrow" not in text
 
 
+def test_loose_spellings_in_the_corpus_do_not_count_against_themselves(spark):
+    # Made-up numbers and addresses: half of the texts write them loosely.
+    r = random.Random(2)
+    phone = lambda i: f"{'+1 ' if i % 2 else ''}({r.randint(200, 999)}) 555-{r.randint(1000, 9999)}"
+    email = lambda i: f"{words(i, 1)}{'@' if i % 2 else ' (at) '}mail.example.com"
+    rows = [(i, f"{words(i, 5)} {phone(i)} {words(i, 3)} {email(i)} {words(i, 2)} {r.randint(1000, 99999999)} items, 2019-{r.randint(10, 12)}-{r.randint(10, 28)}") for i in range(800)]
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    found = personal_data.with_personal_data(df, personal_data.train(df)).collect()
+    assert all([personal_data.KINDS[s["rank"]] for s in x["spans"]] == ["phone", "email"] for x in found)
+
+
 def test_rule_counts_match_plain_loops(documents, labels, corpus):
     def counts(text):
         found, lines, seen = text.split(), 0, set()
