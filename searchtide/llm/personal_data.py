@@ -251,7 +251,7 @@ def train(documents: DataFrame, sample_documents: int = 20000, trees: int = 10,
     inputs = features(F.col("p"))
     names = [f"f{i}" for i in range(len(inputs))]
     rows = labelled.select("label", F.col("p.kind").alias("kind"), uniform("doc_id", "p.start", seed=6).alias("draw"), *(c.alias(n) for c, n in zip(inputs, names)))
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows.coalesce(4)).checkpoint()
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows.repartition(4)).checkpoint()
     fit = rows.where("draw < 0.75")
     if fit.select("label").distinct().count() < 2:
         return PersonalDataModel()

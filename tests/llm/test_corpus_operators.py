@@ -155,6 +155,17 @@ def test_loose_spellings_in_the_corpus_do_not_count_against_themselves(spark):
     assert all([personal_data.KINDS[s["rank"]] for s in x["spans"]] == ["phone", "email"] for x in found)
 
 
+def test_training_searches_texts_in_all_partitions(spark):
+    df = spark.range(60).selectExpr("id AS doc_id", "concat('call +1 (212) 555-', 1000 + id) AS text").repartition(12).checkpoint()
+    spark.sparkContext.setJobGroup("personal-data", "training")
+    personal_data.train(df, trees=1)
+    spark.sparkContext.setJobGroup("", "")
+    status = spark.sparkContext.statusTracker()
+    stages = {s for j in status.getJobIdsForGroup("personal-data") for s in status.getJobInfo(j).stageIds}
+    # One stage counts the texts, the other searches them.
+    assert sum(info.numTasks == 12 for info in map(status.getStageInfo, stages) if info and info.numCompletedTasks) == 2
+
+
 def test_rule_counts_match_plain_loops(documents, labels, corpus):
     def counts(text):
         found, lines, seen = text.split(), 0, set()
