@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from searchtide.llm.sampling import labelled_texts, sample_per_label
 from searchtide.llm.text_arrays import LETTER, WHITESPACE, TextBlock, mix, text_blocks
 
-TOKENS = 1 << 12  # tokens hash into so many word vectors
-WIDTH = 24
+TOKENS = 1 << 18  # tokens hash into so many word vectors
+WIDTH = 48
 HIDDEN = 32
+BATCH_CELLS = 1 << 17
 
 
 def token_class() -> np.ndarray:
@@ -37,19 +38,26 @@ KIND = token_class()
 
 
 def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed tokens in text order, and the rows they stand in."""
+    """Hashes of the tokens in text order, and the rows they stand in."""
     kind = KIND[block.data]
     spans = [block.spans(kind == k) for k in (1, 2, 3)]
     starts, ends = (np.concatenate(x) for x in zip(*spans))
     order = np.argsort(starts, kind="stable")
     starts, ends = starts[order], ends[order]
-    return (block.hashes(starts, ends) % np.uint64(TOKENS)).astype(np.int64), block.row_of(starts)
+    return block.hashes(starts, ends), block.row_of(starts)
 
 
-def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Two places and two signs for every token: its random index vector."""
-    h = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).reshape(2, TOKENS)
-    return (h % np.uint64(WIDTH)).astype(np.int64), np.where(h >> np.uint64(63), 1.0, -1.0)
+def vector_numbers(token: np.ndarray) -> np.ndarray:
+    return (token % np.uint64(TOKENS)).astype(np.int64)
+
+
+def index_vectors(token: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Two places with a sign each for every token: its random index vector.
+
+    They come from the whole hash, so no two tokens share one by design.
+    """
+    hashes = (mix(token + np.uint64(k)) for k in (1, 2))
+    return [((h % np.uint64(WIDTH)).astype(np.int64), np.where(h >> np.uint64(63), 1, -1).astype(np.int32)) for h in hashes]
 
 
 def word_vectors(documents: DataFrame) -> np.ndarray:
@@ -60,37 +68,32 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, sign = index_vectors()
-        total = np.zeros(TOKENS * WIDTH)
+        total = np.zeros(TOKENS * WIDTH, np.int32)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 token, row = tokens(block)
-                beside = row[1:] == row[:-1]
-                left, right = token[:-1][beside], token[1:][beside]
-                for word, other in ((left, right), (right, left)):
-                    for p, s in zip(place, sign):
-                        total += np.bincount(word * WIDTH + p[other], s[other], len(total))
+                beside, first_cell = row[1:] == row[:-1], vector_numbers(token) * WIDTH
+                for place, sign in index_vectors(token):
+                    np.add.at(total, (first_cell[:-1] + place[1:])[beside], sign[1:][beside])
+                    np.add.at(total, (first_cell[1:] + place[:-1])[beside], sign[:-1][beside])
         cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells].astype(np.int64))], ["cell", "value"])
+        for part in np.split(cells, range(BATCH_CELLS, len(cells), BATCH_CELLS)):
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["cell", "value"])
 
-    sums = documents.select("text").mapInArrow(run, "cell long, value long").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-    vectors = np.zeros(TOKENS * WIDTH)
-    vectors[sums["cell"].to_numpy(np.int64)] = sums["value"].to_numpy(float)
+    sums = documents.select("text").mapInArrow(run, "cell int, value int").groupBy("cell").agg(F.sum("value").cast("float").alias("value")).toArrow()
+    vectors = np.zeros(TOKENS * WIDTH, np.float32)
+    vectors[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     vectors = vectors.reshape(TOKENS, WIDTH)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
 def pooled(block: TextBlock, vectors: np.ndarray) -> np.ndarray:
     """Per row the mean word vector, and its length (high if tokens repeat)."""
     token, row = tokens(block)
-    cells = np.bincount(row * TOKENS + token, minlength=block.rows * TOKENS) if block.rows * TOKENS < 4 * len(token) else None
-    if cells is not None:
-        total = cells.reshape(block.rows, TOKENS) @ vectors
-    else:
-        total = np.zeros((block.rows, WIDTH))
-        rows, first = np.unique(row, return_index=True)
-        if len(rows):
-            total[rows] = np.add.reduceat(vectors[token], first, axis=0, dtype=np.float64)
+    total = np.zeros((block.rows, WIDTH))
+    rows, first = np.unique(row, return_index=True)
+    if len(rows):
+        total[rows] = np.add.reduceat(vectors[vector_numbers(token)], first, axis=0, dtype=np.float64)
     mean = total / np.maximum(np.bincount(row, minlength=block.rows), 1)[:, None]
     return np.concatenate((mean, np.linalg.norm(mean, axis=1, keepdims=True)), axis=1)
 

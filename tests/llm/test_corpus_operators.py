@@ -288,6 +288,11 @@ def test_quality_network_learns_held_out_rows(spark):
     assert np.mean([(got[i] >= 0.5) == bool(q) for i, _, q in rows[400:]]) > 0.97
 
 
+def test_a_large_vocabulary_keeps_its_word_vectors_apart(spark):
+    df = spark.range(200).selectExpr("array_join(transform(sequence(1, 100), i -> translate(string(id * 100 + i), '0123456789', 'abcdefghij')), ' ') AS text")
+    assert np.count_nonzero(np.abs(quality_network.word_vectors(df)).sum(axis=1)) > 18000
+
+
 def test_empty_tables_give_no_rows(spark, documents, labels):
     none, no_labels = documents.limit(0).checkpoint(), labels.limit(0).checkpoint()
     assert simhash.near_duplicates(none).isEmpty() and mixing.mix_counts(none).isEmpty() and mixing.mix_documents(none).isEmpty()
