@@ -7,7 +7,9 @@ buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,45 @@ LOWER[65:91] += 32
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = LETTER[128:] = True
 
+# Scripts that put no spaces between words, by the size of a typical word:
+# Chinese and Japanese characters, and Thai, Lao, Burmese and Khmer letters.
+SPACED, IDEOGRAPHIC, UNSPACED = 1, 2, 3
+UNSPACED_RANGES = {
+    IDEOGRAPHIC: ((0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)),
+    UNSPACED: ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF)),
+}
+JOINERS = (0x00AD, 0x200C, 0x200D)  # invisible signs inside words
+
+
+@lru_cache(maxsize=1)
+def letter_table() -> np.ndarray:
+    """For every code point: 0 for no letter, else how its script is written."""
+    table = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)], np.uint8)
+    table[list(JOINERS)] = SPACED
+    for kind, ranges in UNSPACED_RANGES.items():
+        for first, last in ranges:
+            table[first : last + 1] *= kind
+    return table
+
+
+def letter_kinds(data: np.ndarray) -> np.ndarray:
+    """``letter_table`` of the character that each byte of UTF-8 belongs to."""
+    kinds = (LETTER[data] & (data < 128)).astype(np.uint8)
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return kinds
+    first = data[lead].astype(np.int64)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> size)
+    places = [np.minimum(lead + k, len(data) - 1) for k in range(4)]
+    for k in (1, 2, 3):
+        code = np.where(size > k, code << 6 | (data[places[k]] & 0x3F), code)
+    found = letter_table()[np.minimum(code, 0x10FFFF)]
+    for k in range(4):
+        kinds[places[k][size > k]] = found[size > k]
+    return kinds
+
+
 # An odd number has an inverse modulo 2**64, so a span's hash can be moved to
 # position zero wherever the span stands.
 _BASE = 0x9E3779B97F4A7C15

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from searchtide.llm.sampling import labelled_texts, sample_per_label, uniform
-from searchtide.llm.text_arrays import LETTER, LOWER, TextBlock, text_blocks
+from searchtide.llm.text_arrays import IDEOGRAPHIC, LOWER, SPACED, UNSPACED, TextBlock, letter_kinds, text_blocks
 
 STEM_CHARS = 4
+GRAM_CHARS = {IDEOGRAPHIC: 2, UNSPACED: 4}  # where no spaces part words, all runs of so many characters count as words
 BUCKETS = 1 << 18  # per level; stems and words hash into tables of this size
 PRIOR_WORDS = 1.0  # weight of the prior rate, in words
 DRIFT = 2.0  # taken off every word, so that ordinary text sums below zero
@@ -43,10 +44,27 @@ class ToxicityModel:
     chance: float = 1.0  # expected random passages per text at which one counts
 
 
+def grams(block: TextBlock, mask: np.ndarray, chars: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all overlapping ``size`` characters in runs of ``mask``.
+
+    ``chars`` are the bytes at which characters start. A shorter run is whole.
+    """
+    first, last = (np.searchsorted(chars, x) for x in block.spans(mask))
+    count = np.maximum(last - first - size + 1, 1)
+    at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return chars[at], np.append(chars, len(block.data))[np.minimum(at + size, np.repeat(last, count))]
+
+
 def word_buckets(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words (runs of letters), stem and word buckets."""
-    starts, ends = block.spans(LETTER[block.data])
+    kinds = letter_kinds(block.data)
+    starts, ends = block.spans(kinds == SPACED)
     chars = np.flatnonzero(block.char_starts())
+    if (kinds > SPACED).any():
+        parts = [(starts, ends), *(grams(block, kinds == kind, chars, size) for kind, size in GRAM_CHARS.items())]
+        starts, ends = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
     stem_ends = np.append(chars, len(block.data))[np.minimum(np.searchsorted(chars, starts) + STEM_CHARS, len(chars))]
     lower = LOWER[block.data]
     hashed = block.hashes(np.concatenate((starts, starts)), np.concatenate((np.minimum(stem_ends, ends), ends)), lower)

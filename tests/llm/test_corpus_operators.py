@@ -192,6 +192,27 @@ def test_toxic_passages_are_found_where_they_stand(spark):
     assert toxicity.drop_toxic(df, model).count() == 450
 
 
+def test_toxic_words_beside_typographic_signs_and_in_unspaced_text(spark):
+    # Made-up insults, and made-up strings of Chinese and Thai characters.
+    r = random.Random(3)
+    chars = lambda first, n: "".join(chr(first + r.randrange(40)) for _ in range(n))
+    rows = []
+    for i in range(900):
+        toxic = int(i % 4 == 0)
+        first, insult = [(None, "zzug zzugly zzark"), (0x4E00, "龍龜龍龜鼠"), (0x0E01, "ฯะาำฯะาำ")][i % 3]
+        if first is None:
+            if i >= 600:
+                insult = "“zzug”—zzugly…\u00a0‘zzark’"
+            text = f"{words(i, 80)} {insult if toxic else ''} {words(i + 999, 80)}"
+        else:
+            text = chars(first, 80) + insult * toxic + chars(first, 80)
+        rows.append((i, text, toxic))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(df.drop("toxic"), df.select("doc_id", "toxic").where("doc_id < 600"))
+    got = {x["doc_id"]: x["score"] for x in toxicity.score_toxicity(df.where("doc_id >= 600"), model).collect()}
+    assert all((got[i] >= 0.7) == bool(toxic) for i, _, toxic in rows[600:])
+
+
 def test_maximal_segments_match_definition():
     r = np.random.default_rng(4)
     for _ in range(200):
