@@ -2,7 +2,8 @@
 
 Each language has a suffix automaton of sample text. A text is cut into the
 longest phrases that occur in a sample; the language whose sample needs the
-fewest phrases per character wins (cross-parsing entropy).
+fewest phrases per character wins (cross-parsing entropy). A longer sample
+gives longer phrases, so counts are corrected for its length.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.llm.sampling import labelled_texts, sample_per_label
@@ -95,32 +96,49 @@ def phrases(block: TextBlock, samples: tuple[bytes, ...]) -> np.ndarray:
     state = np.repeat(roots[:, None], len(row), axis=1)
     first = roots[:, None] * width
     found = np.ones(state.shape, np.int32)
-    for symbol in letters:
+    for symbol, inside in zip(letters, where < end):  # what fills up a piece is no phrase
         after = flat[state * width + symbol]
         stuck = after == 0
-        found += stuck
+        found += stuck & inside
         again = flat[first + symbol]
         state = np.where(stuck, np.where(again == 0, roots[:, None], again), after)
     return np.stack([np.bincount(row, f, block.rows) for f in found], axis=1)
 
 
+def length_weights(samples: tuple[bytes, ...]) -> np.ndarray:
+    """What a phrase counts in each sample: less where a short one cuts phrases short.
+
+    Measured on the two longest samples: each, cut to every sample's length,
+    parses text of its own language and of the other that it does not hold.
+    """
+    if len(samples) < 2:
+        return np.ones(len(samples))
+    longest = sorted(samples, key=len)[-2:]
+    tails = [s[len(s) * 3 // 4 :] for s in longest]
+    block = TextBlock(np.frombuffer(b"".join(tails), np.uint8), np.cumsum([0, *map(len, tails)]))
+    heads = [s[: len(s) * 3 // 4] for s in longest]
+    counts = [phrases(block, (*(head[: len(s)] for s in samples), head)) for head in heads]
+    growth = np.log(np.maximum(np.concatenate(counts), 1)).mean(axis=0)
+    return np.exp(growth[-1] - growth[:-1])
+
+
 def sample_text(documents: DataFrame, texts_per_language: int = 150, bytes_per_text: int = 160) -> dict[str, bytes]:
-    """Sample text of every language in ``lang``, equally long for all.
+    """Sample text of every language in ``lang``.
 
     Takes a stretch from the middle of about ``texts_per_language`` documents
-    each, so the sample is bounded by its parameters.
+    each, and longer stretches where a language has fewer documents. A sample
+    has at most ``texts_per_language * bytes_per_text`` bytes.
     """
     rows = documents.where("text is not null")
     texts = labelled_texts(rows, sample_per_label(rows, "doc_id", "lang", texts_per_language))
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - bytes_per_text) / 2)).cast("int")
+    size = texts_per_language * bytes_per_text
+    texts = texts.withColumn("take", F.greatest(F.lit(bytes_per_text), F.ceil(size / F.count("*").over(Window.partitionBy("label")))).cast("int"))
+    middle = F.greatest(F.lit(1), F.floor((F.length("text") - F.col("take")) / 2)).cast("int")
     parts: dict[str, list[bytes]] = {}
-    for row in texts.select("label", F.substring("text", middle, F.lit(bytes_per_text)).alias("text")).orderBy("label", "key").collect():
+    for row in texts.select("label", F.substring("text", middle, F.col("take")).alias("text")).orderBy("label", "key").collect():
         parts.setdefault(row["label"], []).append(symbols(np.frombuffer(row["text"].encode(), np.uint8)).tobytes())
-    joined = {lang: b" ".join(p) for lang, p in parts.items()}
-    # A larger sample needs fewer phrases, so all are cut to the smallest one's
-    # size; a language with hardly any text does not set it.
-    size = max(4000, min(map(len, joined.values()), default=0))
-    return {lang: text[:size] for lang, text in joined.items()}
+    joined = {lang: b" ".join(p)[:size] for lang, p in parts.items()}
+    return {lang: text for lang, text in joined.items() if text.strip()}
 
 
 def identify(documents: DataFrame, samples: dict[str, bytes]) -> DataFrame:
@@ -130,6 +148,7 @@ def identify(documents: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     samples, are ``und`` with score 0. Ties go to the first language by name.
     """
     names, texts = sorted(samples), tuple(samples[n] for n in sorted(samples))
+    weights = length_weights(texts)
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +163,7 @@ def identify(documents: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                     known[:] = False
                     count = np.ones((block.rows, 1))
                 else:
-                    count = phrases(block, texts)
+                    count = phrases(block, texts) * weights
                 likely = np.exp(-np.minimum(count - count.min(axis=1, keepdims=True), 50.0))
                 best = count.argmin(axis=1)
                 languages += [names[b] if k else UNKNOWN for b, k in zip(best, known)]

@@ -251,6 +251,17 @@ def test_language_of_unseen_texts(spark):
     assert all(got[i] == lang for i, _, lang in rows) and {got[i] for i in (900, 901, 902)} == {"und"}
 
 
+def test_a_rare_language_keeps_its_texts_and_the_samples_of_others(spark):
+    # Made-up languages that share most syllables; the third has two labelled texts.
+    kinds = {"aa": "ba de ki lo mu ne ra", "bb": "ba de ki lo fri gno sku", "cc": "ba de ki lo tza hop wem"}
+    rows = [(i, words(i, 60, kinds[lang]), lang) for i in range(600) for lang in [sorted(kinds)[i % 3]]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language.sample_text(df.where("doc_id < 300 and (lang != 'cc' or doc_id < 6)"))
+    assert min(len(samples["aa"]), len(samples["bb"])) > 5 * len(samples["cc"]) and len(samples["aa"]) > 20000
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify(df.where("doc_id >= 300"), samples).collect()}
+    assert np.mean([got[i] == lang for i, _, lang in rows[300:]]) > 0.98
+
+
 def test_automaton_holds_exactly_all_substrings():
     text = b"abbaabab"
     step = language.suffix_automaton(text)
