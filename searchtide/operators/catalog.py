@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.operators.ids import ordered_ids, text_ordinals
+from searchtide.operators.ids import number_within, ordered_ids
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP
 from searchtide.sources.catalog import category_columns
 
@@ -59,7 +59,8 @@ def keyword_sheet(facts: DataFrame) -> DataFrame:
     differ only in case, which column names cannot. Columns: row_no, c1, c2, ...
     The driver holds the list of categories, as wide as the sheet itself.
     """
-    members = facts.select("trend_type", "keyword").where("trend_type is not null and keyword is not null").distinct().checkpoint()
+    members = facts.select("trend_type", "keyword").where("trend_type is not null and keyword is not null").distinct()
+    members = number_within(members, ["trend_type"], ["keyword"], "row_no")
     headers = [r["trend_type"] for r in members.select("trend_type").distinct().orderBy("trend_type").collect()]
     columns = [f"c{i}" for i in range(1, len(headers) + 1)]
     spark = facts.sparkSession
@@ -67,7 +68,7 @@ def keyword_sheet(facts: DataFrame) -> DataFrame:
     if not headers:
         return top
     names = spark.createDataFrame(list(zip(headers, columns)), "trend_type string, _column string")
-    rows = text_ordinals(members, "trend_type", "keyword", "row_no").join(names, "trend_type")
+    rows = members.join(names, "trend_type")
     return top.unionByName(rows.groupBy("row_no").pivot("_column", columns).agg(F.max("keyword")))
 
 

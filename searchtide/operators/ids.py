@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def ordered_ids(
     df: DataFrame,
     base: int,
@@ -51,18 +50,34 @@ def ordered_ids(
     return out.drop("_off", "_idx")
 
 
-def text_ordinals(df: DataFrame, by: str, text: str, name: str) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each ``by``, in code-point order of ``text``.
+def number_within(df: DataFrame, by: list[str], order: list[str], name: str, keep: list[str] | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``by``, in the order of ``order``, nulls first.
 
-    Rows are numbered within ranges of their text's first characters, which
-    sort like the texts, so a large group is numbered by many tasks. ``by``
-    may not be null and texts must be unique within their group. ``df`` is
-    read more than once.
+    The rows are sorted once into ranges, so a group of any size is numbered
+    by many tasks; a task then only needs to know how many rows of its groups
+    stand in earlier ranges. Equal rows get different numbers, in any order.
+    ``keep`` names the columns to go on with (all unless given); others only
+    take part in the sort. The sorted rows are checkpointed, as their ranges
+    must stay as they are.
     """
-    ranged = df.withColumn("_range", F.coalesce(F.substring(text, 1, 3), F.lit("")))
-    numbered = ordered_ids(ranged, 0, outer=[by], inner=["_range"], within=[text], name="_n")
-    first = numbered.groupBy(by).agg(F.min("_n").alias("_first"))
-    return numbered.join(first, by).withColumn(name, F.col("_n") - F.col("_first") + 1).drop("_n", "_first", "_range")
+    keys = [*by, *order]
+    placed = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .select(*(keep or df.columns), F.monotonically_increasing_id().alias("_at"))
+        .withColumn("_range", F.shiftright("_at", 33))
+        .checkpoint()
+    )
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy("_range", *by)
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_start", F.col("_first") - F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select(F.col("_range").alias("_r"), *(F.col(c).alias(f"_by_{c}") for c in by), "_start")
+    )
+    same = [F.col("_range") == F.col("_r"), *(F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by)]
+    numbered = placed.join(starts, same).withColumn(name, F.col("_at") - F.col("_start") + 1)
+    return numbered.select(*(keep or df.columns), name)
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:

@@ -31,7 +31,7 @@ from searchtide.operators.aggregate import (
     pivot_month_means,
     year_month_labels,
 )
-from searchtide.operators.ids import text_ordinals
+from searchtide.operators.ids import number_within
 from searchtide.operators.ranking import (
     attach_peak_month,
     largest_month,
@@ -119,11 +119,10 @@ def monthly_matrix(df: DataFrame, year) -> DataFrame:
     figures under each of its categories. Months without rows are 0.
     Output: trend_type, stt, keyword, m01..m12.
     """
-    # Members are read once for their number and again for each offset.
-    members = category_keywords(df).checkpoint()
+    members = number_within(category_keywords(df), ["trend_type"], ["keyword"], "stt")
     cells = _month_pivot(in_year(df, year), ["keyword"])
     zero = F.lit(0).cast("bigint")
-    return attach_category_totals(text_ordinals(members, "trend_type", "keyword", "stt"), cells).select(
+    return attach_category_totals(members, cells).select(
         "trend_type",
         F.col("stt").cast("int").alias("stt"),
         "keyword",
