@@ -19,6 +19,7 @@ from searchtide.llm import (
     quality_rules,
     sentence_pieces,
     simhash,
+    token_alignment,
     toxicity,
     url_reputation,
 )
@@ -135,3 +136,9 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_network.score_quality(documents, network).select(
         "doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
