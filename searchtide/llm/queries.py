@@ -14,6 +14,7 @@ from searchtide.llm import personal_data as pii
 from searchtide.llm import (
     language,
     merkle,
+    minhash,
     mixing,
     quality_network,
     quality_rules,
@@ -67,6 +68,11 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
 
 
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word shingles."""
+    return minhash.similar_documents(read(spark, tables_dir, "documents"), shingle_words=4, percent=80)
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the source mix takes of every document."""
     return mixing.mix_counts(read(spark, tables_dir, "documents"))
