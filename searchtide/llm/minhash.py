@@ -4,14 +4,14 @@ Candidates come from fast similarity sketches: in every round each shingle is
 thrown into one bin of the sketch and the smallest value stays; later rounds
 only fill bins that are still empty, and the last rounds take one bin each, so
 every bin fills. Documents that agree on all bins of a band are candidates.
-With 48 bands of 6 bins, two documents of similarity 0.8 share no band once in
-two million cases.
-
-Candidates are then compared on their full shingle sets. Connected candidates
-form a cell. Most cells are small and are compared at once. Large cells are
-dealt into blocks, twice, which joins dense groups; what is left outside a
-cell's main group is compared with all of the cell. Tasks return one link per
-document found, never all pairs.
+With 32 bands of 5 bins, two documents of similarity 0.8 share no band in three
+of a million cases.
+
+Candidates are then compared on their full shingle sets. All bands whose first
+document is the same form one cell. Most cells are small and are compared at
+once. Large cells are dealt into parts; what then stays outside a cell's main
+group is compared with the other parts too. Tasks return one link per document
+found, never all pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from searchtide.llm.simhash import component_labels
 from searchtide.llm.text_arrays import BLOCK_BYTES, LOWER, WHITESPACE, TextBlock, mix, text_blocks
-from searchtide.operators.ids import number_within
 
-BANDS, BAND_BINS = 48, 6
+BANDS, BAND_BINS = 32, 5
 BLOCK = 256  # documents compared with each other at once
 COLUMNS_TOGETHER = 1 << 13
 
@@ -172,7 +171,7 @@ def links_between(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     """(left, right) links that connect all similar members of each block.
 
-    ``members`` has block (columns of a struct), node and shingles.
+    ``members`` has block, node and shingles.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,33 +196,32 @@ def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("block").sortWithinPartitions("block").select("block", "node", "shingles").mapInArrow(run, "left long, right long")
 
 
-def compare_cells(members: DataFrame, percent: int) -> DataFrame:
+def compare_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar members of each cell: left, right.
 
-    ``members`` has cell, node, n_shingles and shingles.
+    ``members`` has cell and node, ``sets`` has node and shingles.
     """
-    placed = number_within(members, ["cell"], ["n_shingles", "node"], "place").withColumn("part", F.floor((F.col("place") - 1) / BLOCK))
-    found = links_in_blocks(placed.withColumn("block", F.struct("cell", "part")), percent).checkpoint()
-    large = placed.where(F.col("place") > BLOCK).select("cell").distinct()
+    sizes = members.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    placed = members.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).checkpoint()
+    blocks = placed.select(F.struct("cell", "part", F.lit(0).cast("long").alias("outer")).alias("block"), "node")
+    found = links_in_blocks(blocks.join(sets, "node"), percent).distinct().checkpoint()
+    large = placed.where("parts > 1")
     if large.isEmpty():
         return found
 
-    # Another order mixes the blocks, so that dense groups grow together.
-    rest = placed.join(large, "cell", "left_semi").withColumn("mixed", F.xxhash64("node"))
-    again = number_within(rest.drop("place"), ["cell"], ["mixed", "node"], "place").withColumn("mixed_part", F.floor((F.col("place") - 1) / BLOCK))
-    found = found.union(links_in_blocks(again.withColumn("block", F.struct("cell", "mixed_part")), percent)).checkpoint()
-
-    # Members outside their cell's largest group meet every block of the cell.
-    labelled = again.join(component_labels(found), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    # Members outside the largest group of a large cell meet every part of it.
+    labelled = large.join(component_labels(found), "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("cell", "label").count()
     main = groups.groupBy("cell").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    outside = labelled.join(main, "cell").where("label != main").select("cell", "node", "shingles")
-    outside = number_within(outside, ["cell"], ["node"], "place").withColumn("outer", F.floor((F.col("place") - 1) / BLOCK))
-    outer = outside.select("cell", "outer").distinct()
-    parts = again.select("cell", "mixed_part").distinct()
-    block = F.struct("cell", "mixed_part", "outer").alias("block")
-    meeting = again.join(outer, "cell").select(block, "node", "shingles").union(outside.join(parts, "cell").select(block, "node", "shingles"))
-    return found.union(links_in_blocks(meeting, percent))
+    outside = labelled.join(main, "cell").where("label != main").select("cell", "node", "parts", F.col("part").alias("outer")).checkpoint()
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    meeting = (
+        large.select("cell", "part", "node").join(outside.select("cell", "outer").distinct(), "cell")
+        .unionByName(outside.select("cell", "outer", "node", every))
+        .where("part != outer")
+        .select(F.struct("cell", "part", "outer").alias("block"), "node")
+    )
+    return found.union(links_in_blocks(meeting.join(sets, "node"), percent)).distinct()
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -241,26 +239,24 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     nodes = prints.where("n_shingles > 0").groupBy(*name).agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")).checkpoint()
 
     listed = prints.join(nodes.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), F.explode("bands").alias("band"))
-    tops = listed.groupBy("band").agg(F.min("node").alias("left"), F.max("node").alias("last")).where("left != last")
-    near = listed.join(tops, "band").where("node != left").select("left", F.col("node").alias("right")).distinct().checkpoint()
-    cells = component_labels(near).withColumnRenamed("label", "cell")
+    tops = listed.groupBy("band").agg(F.min("node").alias("cell"), F.max("node").alias("last")).where("cell != last")
+    members = listed.join(tops, "band").select("cell", "node").distinct().checkpoint()
 
     # One text for every set in a cell; repeated rows are merged before the shuffle.
-    wanted = cells.join(prints.select(F.col("row").alias("node"), "doc_id", "text_key", "n_shingles"), "node")
+    wanted = members.select(F.col("node").alias("row")).distinct().join(prints.select("row", "doc_id", "text_key"), "row")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).dropDuplicates(["doc_id", "text_key"])
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for block in text_blocks(batch.column(3)):
+            for block in text_blocks(batch.column(1)):
                 found = pa.array([s.tobytes() for s in shingle_sets(block, shingle_words)], pa.binary())
-                part = batch.slice(row, block.rows)
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], found], ["cell", "node", "n_shingles", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, block.rows), found], ["node", "shingles"])
                 row += block.rows
 
-    members = texts.join(wanted, same).select("cell", "node", "n_shingles", "text").mapInArrow(sets, "cell long, node long, n_shingles long, shingles binary")
-    labels = component_labels(compare_cells(members, percent))
+    sets = texts.join(wanted, same).select("row", "text").mapInArrow(full_sets, "node long, shingles binary").checkpoint()
+    labels = component_labels(compare_cells(members, sets, percent))
 
     groups = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
