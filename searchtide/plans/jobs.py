@@ -16,7 +16,7 @@ from searchtide.operators import aggregate as agg
 from searchtide.operators import catalog as catalog_ops
 from searchtide.operators import dedup, series
 from searchtide.operators.ids import max_id
-from searchtide.plans import approx, backfill, loads, programs, reports, sheets
+from searchtide.plans import approx, backfill, comparison, loads, programs, reports, sheets
 from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
 from searchtide.session import clears_staging, latest_output, new_output_path, resumable_path
 from searchtide.sources import logs
@@ -325,6 +325,29 @@ def empty_requests(spark, tables_dir):
     return series.empty_requests(requests(spark, tables_dir), responses(spark, tables_dir))
 
 
+@clears_staging
+def common_scale(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
+    """Keywords of different requests on one scale, through those they share."""
+    path = new_output_path(spark, "common_scale", out)
+    levels = comparison.common_scale(requests(spark, tables_dir), responses(spark, tables_dir), start, end)
+    return write_rows(levels, f"{path}/levels")
+
+
+@clears_staging
+def rescale_and_rank(spark, tables_dir, start=LOAD_START, end=LOAD_END, n=10, out=None):
+    """Series that compare across requests, and each group's top keywords."""
+    path = new_output_path(spark, "rescale_and_rank", out)
+    series_ = comparison.rescaled_series(requests(spark, tables_dir), responses(spark, tables_dir), start, end)
+    written = write_rows(series_, f"{path}/series")
+    write_rows(comparison.top_keywords_of_groups(written, n), f"{path}/top_keywords")
+    return written
+
+
+def plan_bridge_requests(spark, tables_dir, start=LOAD_START, end=LOAD_END):
+    """The fewest further requests that put all keywords on one scale."""
+    return comparison.plan_bridge_requests(common_scale(spark, tables_dir, start, end), start, end)
+
+
 def observation_conflicts(spark, tables_dir):
     """Archived points held more than once, and how their values differ."""
     return dedup.observation_conflicts(observations(spark, tables_dir))
