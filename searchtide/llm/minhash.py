@@ -196,8 +196,8 @@ def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("block").sortWithinPartitions("block").select("block", "node", "shingles").mapInArrow(run, "left long, right long")
 
 
-def compare_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar members of each cell: left, right.
+def group_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, label) of all members that are linked within a cell.
 
     ``members`` has cell and node, ``sets`` has node and shingles.
     """
@@ -206,11 +206,12 @@ def compare_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     blocks = placed.select(F.struct("cell", "part", F.lit(0).cast("long").alias("outer")).alias("block"), "node")
     found = links_in_blocks(blocks.join(sets, "node"), percent).distinct().checkpoint()
     large = placed.where("parts > 1")
+    labels = component_labels(found)
     if large.isEmpty():
-        return found
+        return labels
 
     # Members outside the largest group of a large cell meet every part of it.
-    labelled = large.join(component_labels(found), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("cell", "label").count()
     main = groups.groupBy("cell").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     outside = labelled.join(main, "cell").where("label != main").select("cell", "node", "parts", F.col("part").alias("outer")).checkpoint()
@@ -221,7 +222,21 @@ def compare_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .where("part != outer")
         .select(F.struct("cell", "part", "outer").alias("block"), "node")
     )
-    return found.union(links_in_blocks(meeting.join(sets, "node"), percent)).distinct()
+    label_of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
+    more = (
+        links_in_blocks(meeting.join(sets, "node"), percent)
+        .join(label_of("left"), "left", "left")
+        .join(label_of("right"), "right", "left")
+        .select(F.coalesce("left_label", "left").alias("left"), F.coalesce("right_label", "right").alias("right"))
+        .where("left != right")
+        .distinct()
+        .checkpoint()
+    )
+    if more.isEmpty():
+        return labels
+    further = component_labels(more).select(F.col("node").alias("label"), F.col("label").alias("further"))
+    new = more.select(F.explode(F.array("left", "right")).alias("node")).select("node", F.col("node").alias("label"))
+    return labels.union(new).distinct().join(further, "label", "left").select("node", F.coalesce("further", "label").alias("label"))
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -243,9 +258,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     members = listed.join(tops, "band").select("cell", "node").distinct().checkpoint()
 
     # One text for every set in a cell; repeated rows are merged before the shuffle.
-    wanted = members.select(F.col("node").alias("row")).distinct().join(prints.select("row", "doc_id", "text_key"), "row")
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).dropDuplicates(["doc_id", "text_key"])
-    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
+    wanted = members.select(F.col("node").alias("row")).distinct().join(prints.select("row", F.struct("doc_id", "text_key").alias("key")), "row")
+    texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"), "text").dropDuplicates(["key"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,8 +269,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, block.rows), found], ["node", "shingles"])
                 row += block.rows
 
-    sets = texts.join(wanted, same).select("row", "text").mapInArrow(full_sets, "node long, shingles binary").checkpoint()
-    labels = component_labels(compare_cells(members, sets, percent))
+    sets = texts.join(wanted, "key").select("row", "text").mapInArrow(full_sets, "node long, shingles binary").checkpoint()
+    labels = group_cells(members, sets, percent)
 
     groups = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
