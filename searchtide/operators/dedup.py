@@ -114,6 +114,19 @@ def keyword_variants(df: DataFrame) -> DataFrame:
     )
 
 
+def replaced_spellings(df: DataFrame) -> DataFrame:
+    """(keyword, kept): spellings that give way to the first stored one of their form."""
+    first = df.groupBy("keyword").agg(F.min("id").alias("_id")).withColumn("_form", keyword_form("keyword"))
+    kept = first.groupBy("_form").agg(F.min_by("keyword", "_id").alias("kept"))
+    return first.join(kept, "_form").where("keyword != kept").select("keyword", "kept")
+
+
+def unify_spellings(df: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Fact rows under one spelling per form, then without later duplicates."""
+    renamed = df.join(replaced, "keyword", "left").withColumn("keyword", F.coalesce("kept", "keyword"))
+    return dedup_keep_first(renamed.select(*df.columns))
+
+
 def keep_positive(df: DataFrame) -> DataFrame:
     """Rows with a value above 0 and a keyword other than the exact text NaN."""
     return df.filter((F.col("value") > 0) & (F.col("keyword") != F.lit("NaN")))
@@ -152,3 +165,11 @@ SELECT form, list_sort(list(keyword)) AS variants, CAST(SUM(n) AS BIGINT) AS row
 FROM (SELECT keyword, lower(trim(nfc_normalize(keyword))) AS form, COUNT(*) AS n FROM trend_facts GROUP BY keyword)
 GROUP BY form HAVING COUNT(*) >= 2
 """
+
+UNIFY_SPELLINGS_SQL = """
+WITH k AS (SELECT keyword, lower(trim(nfc_normalize(keyword))) AS form, MIN(id) AS id FROM trend_facts GROUP BY keyword),
+u AS (SELECT t.id, m.kept AS keyword, t.date, t.value, t.trend_type FROM trend_facts t
+      JOIN (SELECT keyword, first_value(keyword) OVER (PARTITION BY form ORDER BY id) AS kept FROM k) m ON m.keyword = t.keyword)
+SELECT id, keyword, date, value, trend_type FROM u
+QUALIFY date IS NULL OR trend_type IS NULL OR row_number() OVER (PARTITION BY keyword, date, trend_type ORDER BY id) = 1
+"""

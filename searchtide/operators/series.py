@@ -14,6 +14,8 @@ from searchtide.functions.dates import observation_date, ts_in_range
 from searchtide.functions.text import category_name
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP, MAX_KEYWORD_LENGTH
 
+MAX_REQUEST_KEYWORDS = 64  # above what a request can hold
+
 
 def archive_slice(observations: DataFrame, start, end, geo: str = DEFAULT_GEO,
                   cat: int = DEFAULT_CAT, gprop: str = DEFAULT_GPROP) -> DataFrame:
@@ -184,12 +186,13 @@ def category_series(requests: DataFrame, responses: DataFrame, start, end) -> Da
         (F.col("start_date") == F.lit(_to_date(start))) & (F.col("end_date") == F.lit(_to_date(end)))
     )
     long = melt_answers(reqs, responses).withColumn("date", observation_date("ts"))
-    best = long.groupBy("trend_type", "keyword", "date").agg(
-        F.max(F.struct("request_id", "position", "ts", "value", "category_no")).alias("_b")
-    )
-    return best.select(
-        "trend_type", F.col("_b.category_no").alias("category_no"), "keyword", "date", F.col("_b.value").alias("value")
+    # One number orders the answers, which keeps this a hash aggregate.
+    second = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    rank = (F.col("request_id") * MAX_REQUEST_KEYWORDS + F.col("position")) * 86400 + second
+    best = long.withColumn("_rank", rank).groupBy("trend_type", "keyword", "date").agg(
+        F.max_by("category_no", "_rank").alias("category_no"), F.max_by("value", "_rank").alias("value")
     )
+    return best.select("trend_type", "category_no", "keyword", "date", "value")
 
 
 def empty_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators import aggregate as agg
 from searchtide.operators import catalog as catalog_ops
-from searchtide.operators import dedup, series
+from searchtide.operators import bursts, dedup, series
 from searchtide.operators.ids import max_id
 from searchtide.plans import approx, backfill, comparison, loads, programs, reports, sheets
 from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
@@ -126,6 +126,14 @@ def keyword_variants(spark, tables_dir):
     return dedup.keyword_variants(facts(spark, tables_dir))
 
 
+def unify_spellings(spark, tables_dir, out=None):
+    """The fact table with one spelling per keyword, and the spellings replaced."""
+    path = new_output_path(spark, "unify_spellings", out)
+    stored = facts(spark, tables_dir)
+    replaced = write_rows(dedup.replaced_spellings(stored), f"{path}/replaced_spellings")
+    return write_table_version(dedup.unify_spellings(stored, replaced), f"{path}/trend_facts")
+
+
 def compact_trend_facts(spark, tables_dir, out=None):
     """Write the fact table keeping only the first row per key, to a new location.
 
@@ -348,6 +356,11 @@ def plan_bridge_requests(spark, tables_dir, start=LOAD_START, end=LOAD_END):
     return comparison.plan_bridge_requests(common_scale(spark, tables_dir, start, end), start, end)
 
 
+def interest_bursts(spark, tables_dir, start="1900-01-01", end="2999-12-31"):
+    """Periods in which each keyword was clearly above its usual interest."""
+    return bursts.interest_bursts(series.series_points(observations(spark, tables_dir), start, end))
+
+
 def observation_conflicts(spark, tables_dir):
     """Archived points held more than once, and how their values differ."""
     return dedup.observation_conflicts(observations(spark, tables_dir))

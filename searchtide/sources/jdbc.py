@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.schema import FACT_COLUMNS, MAX_KEYWORD_LENGTH
@@ -60,6 +60,18 @@ def read_trends_jdbc(
     )
 
 
+def with_required_columns(df: DataFrame) -> DataFrame:
+    """Fact rows whose id and keyword are declared as never null.
+
+    A table created from them refuses nulls too; a null here raises an error.
+    """
+    def required(name: str, never) -> Column:
+        missing = F.raise_error(F.lit(f"{name} is null"))
+        return F.coalesce(F.when(F.col(name).isNull(), missing).otherwise(F.col(name)), F.lit(never)).alias(name)
+
+    return df.select(required("id", 0), required("keyword", ""), *(c for c in FACT_COLUMNS if c not in ("id", "keyword")))
+
+
 def write_trends_jdbc(
     df: DataFrame,
     url: str,
@@ -70,7 +82,8 @@ def write_trends_jdbc(
 ) -> None:
     """Write fact rows to a database table, appending or replacing.
 
-    The table is created with the fact column types when absent; rows are
+    The table is created with the fact column types when absent, and then
+    refuses null ids and keywords; rows are
     sent in batches of ``batchsize`` from every partition in parallel.
     """
     if mode not in ("append", "overwrite"):
@@ -78,4 +91,4 @@ def write_trends_jdbc(
     props = dict(properties or {})
     props.setdefault("batchsize", str(batchsize))
     props.setdefault("createTableColumnTypes", FACT_COLUMN_TYPES)
-    df.select(*FACT_COLUMNS).write.jdbc(url, table, mode=mode, properties=props)
+    with_required_columns(df).select(*FACT_COLUMNS).write.jdbc(url, table, mode=mode, properties=props)

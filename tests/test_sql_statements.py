@@ -24,6 +24,7 @@ CASES = {
     "keep_positive": (jobs.keep_positive, dedup.KEEP_POSITIVE_SQL),
     "dedup_keep_first": (jobs.dedup_keep_first, dedup.DEDUP_KEEP_FIRST_SQL),
     "compact_trend_facts": (jobs.compact_trend_facts, loads.COMPACT_TREND_FACTS_SQL),
+    "unify_spellings": (jobs.unify_spellings, dedup.UNIFY_SPELLINGS_SQL),
     "duplicate_key_report": (jobs.duplicate_key_report, dedup.DUPLICATE_KEY_REPORT_SQL),
     "observation_conflicts": (jobs.observation_conflicts, dedup.OBSERVATION_CONFLICTS_SQL),
     "keyword_variants": (jobs.keyword_variants, dedup.KEYWORD_VARIANTS_SQL),
