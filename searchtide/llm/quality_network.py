@@ -23,7 +23,7 @@ from searchtide.llm.text_arrays import LETTER, WHITESPACE, TextBlock, mix, text_
 TOKENS = 1 << 18  # tokens hash into so many word vectors
 WIDTH = 48
 HIDDEN = 32
-BATCH_CELLS = 1 << 17
+BLOCK_CELLS = (1 << 12) * WIDTH  # numbers sent on together
 
 
 def token_class() -> np.ndarray:
@@ -63,12 +63,21 @@ def index_vectors(token: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 def word_vectors(documents: DataFrame) -> np.ndarray:
     """Unit word vectors from the neighbours of all tokens of all documents.
 
-    Each task sums its own texts first; the table that reaches the driver has
-    TOKENS * WIDTH numbers, whatever the corpus.
+    Each task sums its own texts first and sends its table on in packed blocks
+    of tokens; blocks are then added up by many tasks. The table that reaches
+    the driver has TOKENS * WIDTH numbers, whatever the corpus.
     """
+    cells = TOKENS * WIDTH
+
+    def packed(block: int, sums: np.ndarray) -> pa.RecordBatch:
+        data = pa.compress(sums.tobytes(), "zstd", asbytes=True)
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], ["block", "sums"])
+
+    def unpacked(data: bytes, kind: type) -> np.ndarray:
+        return np.frombuffer(pa.decompress(data, BLOCK_CELLS * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(TOKENS * WIDTH, np.int32)
+        total = np.zeros(cells, np.int32)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 token, row = tokens(block)
@@ -76,13 +85,28 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
                 for place, sign in index_vectors(token):
                     np.add.at(total, (first_cell[:-1] + place[1:])[beside], sign[1:][beside])
                     np.add.at(total, (first_cell[1:] + place[:-1])[beside], sign[:-1][beside])
-        cells = np.flatnonzero(total)
-        for part in np.split(cells, range(BATCH_CELLS, len(cells), BATCH_CELLS)):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["cell", "value"])
+        for block, sums in enumerate(total.reshape(-1, BLOCK_CELLS)):
+            if sums.any():
+                yield packed(block, sums)
 
-    sums = documents.select("text").mapInArrow(run, "cell int, value int").groupBy("cell").agg(F.sum("value").cast("float").alias("value")).toArrow()
-    vectors = np.zeros(TOKENS * WIDTH, np.float32)
-    vectors[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, total = None, None
+        for batch in batches:
+            for number, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if number != block:
+                    if block is not None:
+                        yield packed(block, total)
+                    block, total = number, np.zeros(BLOCK_CELLS, np.int64)
+                total += unpacked(data.as_py(), np.int32)
+        if block is not None:
+            yield packed(block, total)
+
+    form = "block int, sums binary"
+    parts = documents.select("text").mapInArrow(run, form)
+    sums = parts.repartition("block").sortWithinPartitions("block").mapInArrow(add, form).toArrow()
+    vectors = np.zeros((cells // BLOCK_CELLS, BLOCK_CELLS), np.float32)
+    for block, data in zip(sums["block"].to_pylist(), sums["sums"]):
+        vectors[block] = unpacked(data.as_py(), np.int64)
     vectors = vectors.reshape(TOKENS, WIDTH)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
