@@ -196,6 +196,13 @@ def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("block").sortWithinPartitions("block").select("block", "node", "shingles").mapInArrow(run, "left long, right long")
 
 
+def without_inner_cells(members: DataFrame) -> DataFrame:
+    """Drop cells whose members all meet in one other cell anyway."""
+    lowest = members.groupBy("node").agg(F.min("cell").alias("lowest"))
+    ends = members.join(lowest, "node").groupBy("cell").agg(F.min("lowest").alias("low"), F.max("lowest").alias("high"))
+    return members.join(ends.where("low = high and low != cell"), "cell", "left_anti").checkpoint()
+
+
 def group_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) of all members that are linked within a cell.
 
@@ -255,7 +262,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
     listed = prints.join(nodes.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), F.explode("bands").alias("band"))
     tops = listed.groupBy("band").agg(F.min("node").alias("cell"), F.max("node").alias("last")).where("cell != last")
-    members = listed.join(tops, "band").select("cell", "node").distinct().checkpoint()
+    members = without_inner_cells(listed.join(tops, "band").select("cell", "node").distinct().checkpoint())
 
     # One text for every set in a cell; repeated rows are merged before the shuffle.
     wanted = members.select(F.col("node").alias("row")).distinct().join(prints.select("row", F.struct("doc_id", "text_key").alias("key")), "row")
