@@ -1,6 +1,7 @@
 """Mix document sources to target weights, in words.
 
-The words of each source are packed into fixed-length blocks. Output shards
+The words of each source are packed into fixed-length blocks, shorter ones for
+small sources, so that every target can be met closely. Output shards
 draw how many blocks they take from each source; each draw's slot then maps
 through the source's pseudorandom permutation of block numbers. A source that
 needs more than it has runs through further permutations of all its blocks, so
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.llm.sampling import uniform
@@ -27,6 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARD_BLOCKS = 1024
 GROUP_SHARDS = 64
+LEAST_BLOCKS = 64  # a source's target has so many blocks, if it has as many words
 STRETCHES = 1024  # parts of a source whose word counts are summed side by side
 
 
@@ -71,11 +73,13 @@ def source_plan(sized: DataFrame, weights: tuple[float, ...], most: int, block_w
     rows.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in rows]
     goal = targets(sizes, [weights[i % len(weights)] for i in range(len(rows))], most) if any(sizes) else [0.0] * len(rows)
-    plan = pd.DataFrame({"source": [r["source"] for r in rows], "source_size": sizes, "target": goal, "blocks": [-(-s // block_words) for s in sizes]})
+    words = [int(min(block_words, max(1, t // LEAST_BLOCKS))) for t in goal]
+    plan = pd.DataFrame({"source": [r["source"] for r in rows], "source_size": sizes, "target": goal, "block_words": words})
+    plan["blocks"] = -(-plan["source_size"] // plan["block_words"])
     quotas = []
-    for size, target, blocks in zip(sizes, goal, plan["blocks"]):
+    for size, target, blocks, length in zip(sizes, goal, plan["blocks"], words):
         rounds = min(int(target // size), most) if size else 0
-        quotas.append(rounds * blocks + min(blocks, round((target - rounds * size) / block_words)))
+        quotas.append(rounds * blocks + min(blocks, round((target - rounds * size) / length)))
     plan["quota"] = quotas
     return plan
 
@@ -111,6 +115,12 @@ def drawn_blocks(spark, plan: pd.DataFrame, seed: int) -> DataFrame:
     return spark.range(0, groups, 1, max(1, min(groups, 10000))).mapInPandas(draw, "source_no long, block long, round long, shard long")
 
 
+def row_name(columns: list[str]) -> Column:
+    """128 bits that stand for all values of a row."""
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
 def packed(documents: DataFrame, weights: tuple[float, ...], most: int, block_words: int) -> tuple[DataFrame, pd.DataFrame]:
     """Documents with their word positions in their source, and the source plan.
 
@@ -121,12 +131,12 @@ def packed(documents: DataFrame, weights: tuple[float, ...], most: int, block_wo
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns)).alias("row_key"),
+        row_name(documents.columns).alias("row_key"),
     ).withColumn("stretch", F.floor(uniform("row_key", seed=2) * STRETCHES)).checkpoint()
     plan = source_plan(sized, weights, most, block_words)
     numbered = plan.assign(source_no=range(len(plan)))
-    rows = [(r.source, int(r.source_no), int(r.source_size), float(r.target)) for r in numbered.itertuples()]
-    sources = spark.createDataFrame(rows, "name string, source_no long, source_size long, target double")
+    rows = [(r.source, int(r.source_no), int(r.source_size), float(r.target), int(r.block_words)) for r in numbered.itertuples()]
+    sources = spark.createDataFrame(rows, "name string, source_no long, source_size long, target double, block_words long")
     sized = sized.join(F.broadcast(sources), sized["source"].cast("string").eqNullSafe(sources["name"])).drop("name")
     sums = sized.groupBy("source_no", "stretch").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -136,9 +146,9 @@ def packed(documents: DataFrame, weights: tuple[float, ...], most: int, block_wo
     return sized.join(offsets, ["source_no", "stretch"]).withColumn("start", start).drop("offset", "stretch"), plan
 
 
-def pieces(positions: DataFrame, block_words: int) -> DataFrame:
+def pieces(positions: DataFrame) -> DataFrame:
     """Each document's part of every block it lies in: words [low, high)."""
-    n, end = F.lit(block_words), F.col("start") + F.col("size")
+    n, end = F.col("block_words"), F.col("start") + F.col("size")
     first, last = F.floor(F.col("start") / n), F.floor((end - 1) / n)
     return positions.where("size > 0").withColumn("block", F.explode(F.sequence(first, last))).withColumns(
         {"low": F.greatest(F.col("block") * n, "start") - F.col("start"), "high": F.least((F.col("block") + 1) * n, end) - F.col("start")}
@@ -155,7 +165,7 @@ def mix_counts(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     """
     positions, plan = packed(documents, weights, most, block_words)
     times = drawn_blocks(documents.sparkSession, plan, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    taken = pieces(positions, block_words).join(times.hint("merge"), ["source_no", "block"], "left")
+    taken = pieces(positions).join(times.hint("merge"), ["source_no", "block"], "left")
     words = F.sum((F.col("high") - F.col("low")) * F.coalesce("times", F.lit(0)))
     columns = ["doc_id", "size", "source_size", "target"]
     counted = taken.groupBy(*columns, "source_no", "start").agg(words.alias("taken")).select(*columns, "taken")
@@ -171,10 +181,10 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, mo
     """
     positions, plan = packed(documents, weights, most, block_words)
     slots = drawn_blocks(documents.sparkSession, plan, seed)
-    taken = pieces(positions, block_words).join(slots.hint("merge"), ["source_no", "block"])
+    taken = pieces(positions).join(slots.hint("merge"), ["source_no", "block"])
     runs = taken.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("round", "start", "low", "high"))).alias("runs"))
     columns = documents.columns
-    keyed = documents.withColumn("row_key", F.xxhash64(*(F.col(f"`{c}`") for c in columns))).where(F.col("text").rlike(WORD))
+    keyed = documents.withColumn("row_key", row_name(columns)).where(F.col("text").rlike(WORD))
     chosen = keyed.join(runs.hint("merge"), "row_key").dropDuplicates(["row_key"])
     schema = documents.schema
     word = re.compile(WORD)
