@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from searchtide.operators import aggregate as agg
 from searchtide.operators import catalog as catalog_ops
-from searchtide.operators import bursts, dedup, series
+from searchtide.operators import bursts, curves, dedup, series
 from searchtide.operators.ids import max_id
 from searchtide.plans import approx, backfill, comparison, loads, programs, reports, sheets
 from searchtide.schema import FACT_SCHEMA, LEGACY_COLUMNS, OBSERVATION_SCHEMA, RESPONSE_SCHEMA
@@ -361,6 +361,20 @@ def interest_bursts(spark, tables_dir, start="1900-01-01", end="2999-12-31"):
     return bursts.interest_bursts(series.series_points(observations(spark, tables_dir), start, end))
 
 
+def forecast_interest(spark, tables_dir, year=2021):
+    """Expected interest of every keyword in each month of a coming year."""
+    points = series.series_points(observations(spark, tables_dir), f"{year - 3}-01-01", f"{year - 1}-12-31")
+    return curves.forecast_interest(points, year)
+
+
+@clears_staging
+def related_keywords(spark, tables_dir, first_year=2017, years=5, out=None):
+    """For every keyword, those whose interest rises and falls with it."""
+    path = new_output_path(spark, "related_keywords", out)
+    points = series.series_points(observations(spark, tables_dir), f"{first_year}-01-01", f"{first_year + years - 1}-12-31")
+    return write_rows(curves.related_keywords(points, first_year, years), f"{path}/related_keywords")
+
+
 def observation_conflicts(spark, tables_dir):
     """Archived points held more than once, and how their values differ."""
     return dedup.observation_conflicts(observations(spark, tables_dir))
