@@ -323,7 +323,7 @@ def category_series(spark, tables_dir, start=LOAD_START, end=LOAD_END):
 
 
 def category_series_sheets(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None):
-    """One wide table per category: a row per date, a column per keyword."""
+    """Wide tables per category, a column per keyword; returns where each keyword stands."""
     path = new_output_path(spark, "category_series_sheets", out)
     return sheets.write_category_sheets(requests(spark, tables_dir), responses(spark, tables_dir), start, end, path)
 

@@ -1,66 +1,64 @@
-"""Wide per-category sheets of batched series (the stage-one export).
+"""Wide tables of a category's batched series (the stage-one export).
 
-A sheet has a row per date and a column per keyword in catalog order, so
-its columns are data: the keyword list of each category (catalog-sized,
-never the series) is read once to name them. Columns are named
-``<position> <keyword>``: the position keeps catalog order visible and keeps
-names unique where keywords differ only in case, which Spark column
-resolution would otherwise confuse.
+A sheet has a row per date and a column per keyword, in catalog order. A
+category with more keywords than a sheet has columns goes on in further
+sheets, so its size is not bound by one task or one table's width. Stored
+columns are named by place; a table beside the sheets says which keyword each
+one holds, and ``open_sheet`` puts the keywords back as headers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.operators.catalog import _to_date
+from searchtide.operators.ids import number_within
 from searchtide.operators.series import category_series, request_positions
-from searchtide.session import materialize
+from searchtide.sources.reports import write_rows
 
+SHEET_COLUMNS = 200
 
-def sheet_columns(requests: DataFrame, start, end) -> DataFrame:
-    """Per category, its requested keywords in catalog order, each once."""
-    reqs = requests.filter(
-        (F.col("start_date") == F.lit(_to_date(start))) & (F.col("end_date") == F.lit(_to_date(end)))
-    )
-    pos = request_positions(reqs.select("request_id", "trend_type", "category_no", "batch_no", "keywords",
-                                        "start_date", "end_date", "geo", "cat", "gprop"))
-    batches = reqs.select("request_id", "batch_no")
+
+def sheet_columns(requests: DataFrame, start, end, width: int = SHEET_COLUMNS) -> DataFrame:
+    """Where each requested keyword stands: trend_type, category_no, keyword, sheet, place.
+
+    Sheets and places count from 1, in catalog order. A keyword requested
+    several times in a category stands where it came first.
+    """
+    sent = requests.filter((F.col("start_date") == F.lit(_to_date(start))) & (F.col("end_date") == F.lit(_to_date(end))))
     first = (
-        pos.join(batches, "request_id")
+        request_positions(sent)
+        .join(sent.select("request_id", "batch_no"), "request_id")
         .groupBy("trend_type", "category_no", "keyword")
-        .agg(F.min(F.struct("batch_no", "position")).alias("_at"))
-    )
-    return first.groupBy("trend_type", "category_no").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_at", "keyword"))), lambda x: x["keyword"]).alias("keywords")
+        .agg((F.min(F.col("batch_no").cast("long") * 1000 + F.col("position"))).alias("at"))
     )
+    names = ["trend_type", "category_no", "keyword"]
+    numbered = number_within(first, names[:2], ["at", "keyword"], "number", keep=names)
+    at = F.col("number") - 1
+    return numbered.select(*names, (F.floor(at / width) + 1).cast("int").alias("sheet"), (at % width + 1).cast("int").alias("place"))
 
 
-def write_category_sheets(requests: DataFrame, responses: DataFrame, start, end, path: str) -> DataFrame:
-    """Write one wide sheet per category under ``path``; return a summary of
-    them: trend_type, category_no, sheet (folder), keywords, rows (dates)."""
-    # Every sheet reads the long series; stage it once in the shared folder.
-    long = materialize(category_series(requests, responses, start, end), "category_series")
-    columns = sheet_columns(requests, start, end)
-    plan = columns.orderBy("category_no").collect()
-    for row in plan:
-        names = [f"{i:03d} {kw}" for i, kw in enumerate(row["keywords"], start=1)]
-        labels = {kw: name for kw, name in zip(row["keywords"], names)}
-        mapping = F.create_map(*[x for kw, name in labels.items() for x in (F.lit(kw), F.lit(name))])
-        sheet = (
-            long.filter(F.col("category_no") == F.lit(row["category_no"]))
-            .withColumn("_col", F.element_at(mapping, F.col("keyword")))
-            .groupBy("date")
-            .pivot("_col", names)
-            .agg(F.max("value"))
-        )
-        sheet.coalesce(1).write.mode("overwrite").parquet(f"{path}/category_no={row['category_no']:03d}")
-    dates = long.groupBy("trend_type", "category_no").agg(F.countDistinct("date").cast("bigint").alias("rows"))
-    summary = columns.join(dates, ["trend_type", "category_no"], "left")
-    return summary.select(
-        "trend_type",
-        "category_no",
-        F.format_string(f"{path}/category_no=%03d", F.col("category_no")).alias("sheet"),
-        "keywords",
-        F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"),
-    )
+def write_category_sheets(requests: DataFrame, responses: DataFrame, start, end, path: str, width: int = SHEET_COLUMNS) -> DataFrame:
+    """Write all sheets to ``path``/sheets; return ``sheet_columns``, kept in ``path``/columns.
+
+    A sheet has a row for each date on which one of its keywords has a value.
+    """
+    columns = write_rows(sheet_columns(requests, start, end, width), f"{path}/columns")
+    values = category_series(requests, responses, start, end).join(columns, ["trend_type", "category_no", "keyword"])
+    cells = F.map_from_entries(F.collect_list(F.struct("place", "value")))  # at most a sheet's width
+    rows = values.where("value is not null").groupBy("category_no", "sheet", "date").agg(cells.alias("cells"))
+    wide = rows.select("category_no", "sheet", "date", *(F.try_element_at("cells", F.lit(i)).alias(str(i)) for i in range(1, width + 1)))
+    wide.hint("rebalance", "category_no", "sheet").write.partitionBy("category_no", "sheet").parquet(f"{path}/sheets")
+    return columns
+
+
+def open_sheet(spark: SparkSession, path: str, category_no: int, sheet: int = 1) -> DataFrame:
+    """One written sheet: date, then a column per keyword, headed ``<place> <keyword>``.
+
+    The place keeps headers apart that differ only in case.
+    """
+    here = (F.col("category_no") == category_no) & (F.col("sheet") == sheet)
+    columns = spark.read.parquet(f"{path}/columns").where(here).orderBy("place").collect()  # at most a sheet's width
+    named = [F.col(f"`{c.place}`").alias(f"{c.place:03d} {c.keyword}") for c in columns]
+    return spark.read.parquet(f"{path}/sheets").where(here).select("date", *named)

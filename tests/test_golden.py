@@ -308,25 +308,32 @@ def test_keyword_form_matches_unicode_nfc(spark):
     assert got[0] == got[1] == got[2]
 
 
-def test_category_sheets_round_trip(spark, sf001, out_dir):
+@pytest.mark.parametrize("width", [200, 30])
+def test_category_sheets_round_trip(spark, sf001, out_dir, width):
     from searchtide.operators.series import category_series
     from searchtide.plans import jobs
-    from searchtide.plans.sheets import write_category_sheets
+    from searchtide.plans.sheets import open_sheet, write_category_sheets
 
     reqs, resp = jobs.requests(spark, sf001), jobs.responses(spark, sf001)
-    summary = write_category_sheets(reqs, resp, "2020-01-01", "2020-12-31", out_dir).collect()
+    columns = write_category_sheets(reqs, resp, "2020-01-01", "2020-12-31", out_dir, width).collect()
     expected = {
         (r.category_no, r.keyword, r.date, r.value)
         for r in category_series(reqs, resp, "2020-01-01", "2020-12-31").collect()
+        if r.value is not None
     }
+    # Keywords in the order in which the category's batches first ask for them.
+    wanted = {}
+    for r in sorted(reqs.where("start_date = '2020-01-01' and end_date = '2020-12-31'").collect(), key=lambda r: r.batch_no):
+        wanted.setdefault(r.category_no, {}).update(dict.fromkeys(r.keywords))
     got = set()
-    for row in summary:
-        sheet = spark.read.parquet(row.sheet)
-        names = [c for c in sheet.columns if c != "date"]
-        assert names == [f"{i:03d} {k}" for i, k in enumerate(row.keywords, start=1)]
-        for r in sheet.collect():
-            for name, kw in zip(names, row.keywords):
-                if r[name] is not None:
-                    got.add((row.category_no, kw, r["date"], r[name]))
-        assert row.rows == sheet.count()
+    for category_no, keywords in wanted.items():
+        placed = sorted((c.sheet, c.place, c.keyword) for c in columns if c.category_no == category_no)
+        assert placed == [(i // width + 1, i % width + 1, k) for i, k in enumerate(keywords)]
+        for sheet in {s for s, _, _ in placed}:
+            names = [k for s, _, k in placed if s == sheet]
+            table = open_sheet(spark, out_dir, category_no, sheet)
+            assert table.columns == ["date", *(f"{i:03d} {k}" for i, k in enumerate(names, start=1))]
+            rows = table.collect()
+            assert len({r[0] for r in rows}) == len(rows)
+            got |= {(category_no, k, r[0], v) for r in rows for k, v in zip(names, r[1:]) if v is not None}
     assert got == expected
