@@ -110,8 +110,8 @@ class Encoder:
         out, source = self.normalise(text)
         numbers = np.frombuffer(array("i", ids), np.int32)
         if (numbers == self.unknown).any():  # unknown text has no fixed length: take it from the library
-            pieces = self.processor.encode(text, out_type="immutable_proto").pieces
-            return np.array([0, *(len(text[: p.end].encode()) for p in pieces), len(text.encode())], "<u4")
+            pieces = self.processor.encode(text, return_type="proto").pieces
+            return np.array([0, *(p.end for p in pieces), len(text.encode())], "<u4")
         ends = np.minimum(np.cumsum(self.lengths[numbers]), len(out))
         return source[ends].astype("<u4")
 
