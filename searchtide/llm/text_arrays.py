@@ -147,3 +147,24 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Text
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
         yield TextBlock(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+
+
+def text_parts(block: TextBlock, max_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """One long text in consecutive parts of about ``max_bytes``.
+
+    A part ends before a character that is no letter, so no word is cut; it is
+    longer only where letters go on without end.
+    """
+    at, size = 0, max_bytes
+    while at < len(block.data):
+        window = block.data[at : at + size]
+        end = len(window)
+        if at + end < len(block.data):
+            whole = window[:-4]  # the last character may be cut
+            breaks = np.flatnonzero((letter_kinds(window)[: len(whole)] == 0) & ((whole & 0xC0) != 0x80))
+            end = int(breaks[-1]) if len(breaks) else 0
+        if end:
+            yield TextBlock(window[:end], np.array([0, end]))
+            at, size = at + end, max_bytes
+        else:
+            size = 2 * size + 8

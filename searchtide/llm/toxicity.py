@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from searchtide.llm.sampling import labelled_texts, sample_per_label, uniform
-from searchtide.llm.text_arrays import IDEOGRAPHIC, LOWER, SPACED, UNSPACED, TextBlock, letter_kinds, text_blocks
+from searchtide.llm.text_arrays import BLOCK_BYTES, IDEOGRAPHIC, LOWER, SPACED, UNSPACED, TextBlock, letter_kinds, text_blocks, text_parts
 
 STEM_CHARS = 4
 GRAM_CHARS = {IDEOGRAPHIC: 2, UNSPACED: 4}  # where no spaces part words, all runs of so many characters count as words
@@ -166,6 +166,33 @@ def passages(block: TextBlock, model: ToxicityModel) -> tuple[np.ndarray, list[l
     return evidence, found
 
 
+def long_passages(block: TextBlock, model: ToxicityModel, max_bytes: int = BLOCK_BYTES) -> tuple[np.ndarray, list[list[dict]]]:
+    """What ``passages`` gives for one long text, read in parts.
+
+    Only the words that speak for toxicity are kept from part to part.
+    """
+    total, words, chars, kept = 0.0, 0, 0, []
+    for part in text_parts(block, max_bytes):
+        starts, ends, stems, buckets = word_buckets(part)
+        odds = model.word_odds[buckets]
+        odds = np.where(np.isnan(odds), model.word_odds[stems], odds)
+        sums = np.cumsum(np.concatenate(([total], odds)), dtype=np.float64)
+        at = np.flatnonzero(odds > 0)
+        places = chars + np.concatenate(([0], np.cumsum(part.char_starts())))
+        kept.append((sums[at], sums[at + 1], places[starts[at]], places[ends[at]]))
+        total, words, chars = sums[-1], words + len(odds), places[-1]
+    before, after, first_char, end_char = (np.concatenate(x) for x in zip(*kept))
+    if not len(before):
+        return np.zeros(1), [[]]
+    least = np.log(words / model.chance) / model.scale
+    found = [
+        {"start": int(first_char[first]), "end": int(end_char[last]), "evidence": float(model.scale * (score - least))}
+        for first, last, score in maximal_segments(before, after)
+        if score >= least
+    ]
+    return np.array([sum(p["evidence"] for p in found)], float), [found]
+
+
 def score_texts(rows: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """``keep`` columns with score (0 to 1), evidence and toxic passages."""
     schema = rows.select(*keep).schema.add("score", "double").add("evidence", "double")
@@ -174,7 +201,8 @@ def score_texts(rows: DataFrame, model: ToxicityModel, keep: list[str]) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [passages(block, model) for block in text_blocks(batch.column(len(keep)))]
+            blocks = text_blocks(batch.column(len(keep)))
+            done = [(passages if len(b.data) <= BLOCK_BYTES else long_passages)(b, model) for b in blocks]
             evidence = np.concatenate([e for e, _ in done]) if done else np.zeros(0)
             score = 1 / (1 + np.exp(-np.clip(model.slope * np.log1p(evidence) + model.offset, -50, 50)))
             found = pa.array([p for _, rows in done for p in rows], passage)
@@ -220,7 +248,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: doc_id, score, evidence and the toxic passages found.
 
     One row per input row, repeated rows included. Null and empty texts have
-    no passages and get the lowest score. Only doc_id and text are read.
+    no passages and get the lowest score; long texts are read in parts, to the
+    same result. Only doc_id and text are read.
     """
     return score_texts(documents, model, ["doc_id"])
 
