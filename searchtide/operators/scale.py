@@ -5,13 +5,13 @@ keyword can be compared through it, so every keyword gets a level and every
 request a factor that fit all answers best: the squares of
 ln(sum) - ln(level) - ln(factor) are least.
 
-That is a network of differences, solved by elimination. A node is removed by
-linking its neighbours directly, as springs in series would; its own value
-follows from theirs at the end. Many nodes go at once, as long as no two are
-neighbours, so a network of n nodes takes about log(n) rounds and no group is
-ever held in one task. Nodes with few neighbours go first. Logs in which most
-keywords are in one request, or few, stay as small as they are; a log that
-mixes all keywords at random would gain links while it is solved.
+That is a network of differences. A node is removed by linking its neighbours
+directly, as springs in series would; its own value follows from theirs at the
+end. Only nodes with up to three neighbours go, so the network never gains
+links while it is solved. Many go at once, as long as no two are neighbours,
+and a network of n nodes takes about log(n) rounds. What is left is closely
+knit, and conjugate gradients settle it in a few dozen steps, each a join of
+links and nodes; no group is ever held in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from searchtide.session import materialize
 
 LARGEST_LEVEL = 100.0
+# Removing a node of n neighbours adds up to n * (n - 1) / 2 links for n.
+MOST_NEIGHBOURS = 3
+# Part of the first squared error at which the remaining network is settled.
+SETTLED = 1e-18
 
 
 def merged(links: DataFrame) -> DataFrame:
@@ -30,13 +34,21 @@ def merged(links: DataFrame) -> DataFrame:
     return links.groupBy("node", "other").agg(weight.alias("weight"), (F.sum(F.col("weight") * F.col("gap")) / weight).alias("gap"))
 
 
-def eliminate(links: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(links without the chosen nodes, the links those had).
+def least_connected(links: DataFrame) -> DataFrame:
+    """Nodes of few neighbours, fewer than any neighbour has; ties by a hash."""
+    rank = F.struct("degree", F.xxhash64("node").alias("tie"), F.col("node").alias("name")).alias("rank")
+    few = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree")).where(F.col("degree") <= MOST_NEIGHBOURS).select("node", rank)
+    near = links.join(few.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("rank").alias("lowest"))
+    return few.join(near, "node", "left").where("lowest is null or rank < lowest").select("node")
+
 
-    ``links`` holds every link from both ends: value of node less value of
-    other is gap. No two chosen nodes may be neighbours.
+def without(links: DataFrame, gone: DataFrame) -> DataFrame:
+    """``links`` without the nodes whose links are ``gone``, their neighbours linked instead.
+
+    Links stand there from both ends: value of node less value of other is
+    gap. No two of the nodes may be neighbours.
     """
-    gone = materialize(links.join(chosen, "node", "left_semi"), "scale_gone")
+    nodes = gone.select("node").distinct()
     total = gone.groupBy("node").agg(F.sum("weight").alias("total"))
     far = gone.select("node", F.col("other").alias("far"), F.col("weight").alias("far_weight"), F.col("gap").alias("far_gap"))
     bridges = gone.join(far, "node").where("other != far").join(total, "node").select(
@@ -45,39 +57,66 @@ def eliminate(links: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame
         (F.col("weight") * F.col("far_weight") / F.col("total")).alias("weight"),
         (F.col("far_gap") - F.col("gap")).alias("gap"),
     )
-    rest = links.join(chosen, "node", "left_anti").join(chosen.withColumnRenamed("node", "other"), "other", "left_anti")
-    return materialize(merged(rest.select(*bridges.columns).union(bridges)), "scale_links"), gone
+    rest = links.join(nodes, "node", "left_anti").join(nodes.withColumnRenamed("node", "other"), "other", "left_anti")
+    return merged(rest.select(*bridges.columns).union(bridges))
 
 
-def least_connected(links: DataFrame) -> DataFrame:
-    """Nodes with fewer neighbours than any neighbour has; ties by a hash."""
-    rank = F.struct("degree", F.xxhash64("node").alias("tie"), F.col("node").alias("name")).alias("rank")
-    ranks = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree")).select("node", rank)
-    near = links.join(ranks.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("rank").alias("lowest"))
-    return ranks.join(near, "node").where("rank < lowest").select("node")
-
+def settle(links: DataFrame) -> DataFrame:
+    """(node, value, root) that fit all links best, by conjugate gradients.
 
-def solve_differences(links: DataFrame, first: list) -> DataFrame:
+    Every step stages one row per node and reads back three sums. The lowest
+    node name spreads along the links in the same steps and becomes the root.
+    """
+    nodes = links.groupBy("node").agg(F.sum("weight").alias("total"), F.sum(F.col("weight") * F.col("gap")).alias("error")).select(
+        "node", "total", "error", F.col("node").alias("root"), *(F.lit(0.0).alias(c) for c in ("value", "step", "pull"))
+    )
+    first = last = length = None
+    while True:
+        known = nodes.select(F.col("node").alias("other"), (F.col("error") / F.col("total")).alias("move"), F.col("root").alias("near"))
+        around = links.join(known, "other").groupBy("node").agg(F.sum(F.col("weight") * F.col("move")).alias("around"), F.min("near").alias("near"))
+        nodes = materialize(nodes.join(around, "node"), "scale_step")
+        move = F.col("error") / F.col("total")
+        size, bend, spreading = nodes.agg(
+            F.sum(F.col("error") * move), F.sum((F.col("error") - F.col("around")) * move), F.count(F.when(F.col("near") < F.col("root"), 1))
+        ).first()
+        first = size if first is None else first
+        settled = size <= SETTLED * first
+        if settled and not spreading:
+            return nodes.select("node", "value", "root")
+        root = F.least("root", "near").alias("root")
+        if settled:
+            nodes = nodes.select("node", "total", "error", root, "value", "step", "pull")
+            continue
+        keep = size / last if last else 0.0
+        length = size / (bend - keep * size / length) if last else size / bend
+        last = size
+        step = move + F.lit(keep) * F.col("step")
+        pull = F.col("error") - F.col("around") + F.lit(keep) * F.col("pull")
+        nodes = nodes.select(
+            "node", "total", (F.col("error") - F.lit(length) * pull).alias("error"), root,
+            (F.col("value") + F.lit(length) * step).alias("value"), step.alias("step"), pull.alias("pull"),
+        )
+
+
+def solve_differences(links: DataFrame) -> DataFrame:
     """(node, value, root) that fit all links best; root names the connected group.
 
-    ``first`` are conditions that each choose nodes without common links, to
-    be removed before the search for such nodes begins. Every round is staged
-    as a table, so that a lost executor costs one round and plans stay short.
+    Every round is staged as a table, so that a lost executor costs one round
+    and plans stay short.
     """
     removed = []
     links = materialize(merged(links), "scale_links")
-    while not links.isEmpty():
-        chosen = links.where(first.pop(0)).select("node").distinct() if first else least_connected(links)
-        links, gone = eliminate(links, chosen)
+    while not (gone := materialize(links.join(least_connected(links), "node", "left_semi"), "scale_gone")).isEmpty():
+        links = materialize(without(links, gone), "scale_links")
         removed.append(gone)
-    if not removed:
-        return links.select("node", F.col("gap").alias("value"), F.col("node").alias("root"))
-    inner = removed[0].select("node")
-    ends = removed[0].select("other")
-    for gone in removed[1:]:
+    # Nodes that lost all their neighbours are the last of their group.
+    inner, ends = links.select("node"), links.select("node")
+    for gone in removed:
         inner, ends = inner.union(gone.select("node")), ends.union(gone.select("other"))
-    roots = ends.distinct().withColumnRenamed("other", "node").join(inner, "node", "left_anti")
+    roots = ends.distinct().join(inner, "node", "left_anti")
     values = roots.select("node", F.lit(0.0).alias("value"), F.col("node").alias("root"))
+    if not links.isEmpty():
+        values = values.union(settle(links))
     fitted = F.sum(F.col("weight") * (F.col("value") + F.col("gap"))) / F.sum("weight")
     for gone in reversed(removed):
         known = values.withColumnRenamed("node", "other")
@@ -96,12 +135,12 @@ def fit_scale(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     request = F.concat(F.lit("r"), F.col("request_id").cast("string"))
     keyword = F.concat(F.lit("k"), F.col("keyword"))
-    gap, one = F.log("total"), F.lit(1.0).alias("weight")
-    links = places.select(keyword.alias("node"), request.alias("other"), one, gap.alias("gap")).union(
-        places.select(request.alias("node"), keyword.alias("other"), one, (-gap).alias("gap"))
+    gap = F.log("total")
+    ends = F.array(
+        F.struct(keyword.alias("node"), request.alias("other"), gap.alias("gap")),
+        F.struct(request.alias("node"), keyword.alias("other"), (-gap).alias("gap")),
     )
-    # Requests are only linked to keywords, so all of them can go at once.
-    values = solve_differences(links, [F.col("node").startswith("r")])
+    values = solve_differences(places.select(F.inline(ends)).withColumn("weight", F.lit(1.0)))
     requests = values.where(F.col("node").startswith("r")).select(F.substring("node", 2, 20).cast("long").alias("request_id"), "value", "root")
     keywords = values.where(F.col("node").startswith("k")).select(F.expr("substring(node, 2)").alias("keyword"), "value", "root")
     groups = requests.groupBy("root").agg(F.min("request_id").alias("group_id")).join(

@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pytest
 
+from searchtide.operators import scale
 from searchtide.operators.scale import fit_scale
 from searchtide.plans import comparison, jobs
 from tests.compare import duck
@@ -68,6 +69,24 @@ def test_several_groups_with_cycles_and_a_frequent_keyword(spark):
     assert {r["request_id"]: r["factor"] for r in factors.collect()} == pytest.approx(expected_factors, rel=1e-6)
 
 
+def test_mixed_requests_gain_no_links_while_they_are_solved(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    places = [(r, f"k{k}", float(draw.integers(1, 900))) for r in range(80) for k in draw.choice(80, 5, replace=False)]
+    sizes, stage = [], scale.materialize
+
+    def counted(df, name):
+        staged = stage(df, name)
+        if name == "scale_links":
+            sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(scale, "materialize", counted)
+    levels, _ = fit_scale(spark.createDataFrame(places, "request_id long, keyword string, total double"))
+    expected, _ = direct_fit(places)
+    assert {r["keyword"]: (r["group_id"], pytest.approx(r["level"], rel=1e-6)) for r in levels.collect()} == expected
+    assert sizes == sorted(sizes, reverse=True)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_answers_on_one_scale(spark, data_root, folder):
     path = os.path.join(data_root, folder)
