@@ -12,6 +12,7 @@ from searchtide.operators.ranking import largest_month, total_order, top_k_per_g
 from searchtide.operators.scale import fit_scale
 from searchtide.operators.series import melt_answers
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP
+from searchtide.session import materialize
 
 
 def comparable_answers(requests: DataFrame, responses: DataFrame, start, end) -> DataFrame:
@@ -40,8 +41,8 @@ def common_scale(requests: DataFrame, responses: DataFrame, start, end) -> DataF
 def rescaled_series(requests: DataFrame, responses: DataFrame, start, end) -> DataFrame:
     """Series whose values compare across the requests of a group: group_id,
     keyword, ts, interest (the mean over the places that hold the keyword)."""
-    answers = comparable_answers(requests, responses, start, end).checkpoint()
-    places = place_totals(answers).checkpoint()
+    answers = materialize(comparable_answers(requests, responses, start, end), "answers")
+    places = materialize(place_totals(answers), "places")
     factors = fit_scale(places)[1]
     return (
         answers.join(places.select("request_id", "position"), ["request_id", "position"])
