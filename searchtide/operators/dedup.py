@@ -1,9 +1,11 @@
 """Duplicate handling for fact rows and archived observations.
 
 "Keep the first" is an aggregate, not a window: per key, the lowest id and
-the values at that id (``min_by``) describe the kept row. The aggregate has a map-side
-phase, needs no sort, and never compares values, so the oldest row wins
-even when a newer one differs. Rows with a null key part never compare
+the values at that id (``min_by``) describe the kept row. The aggregate
+needs no sort and never compares values, so the oldest row wins
+even when a newer one differs. Rows are dealt out by keyword and month before
+they are aggregated: tables are mostly stored series by series, and the rows
+of a series that travel together compress to a fraction. Rows with a null key part never compare
 equal and are all kept, as a self-join on equality would keep them.
 """
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.text import keyword_form
+from searchtide.session import dealt_by
 
 FACT_KEY = ["keyword", "date", "trend_type"]
 OBSERVATION_KEY = ["keyword", "ts", "geo", "cat", "gprop"]
@@ -25,20 +28,31 @@ def _has_null(keys: list[str]):
     return cond
 
 
+def _month_number(key: list[str]):
+    """Months of the key's date or time, counted on; null when it has none."""
+    day = next((c for c in key if c in ("date", "ts")), None)
+    return (F.year(day) * 12 + F.month(day)).cast("long") if day else F.lit(None).cast("long")
+
+
+def _by_series(df: DataFrame, key: list[str], part) -> DataFrame:
+    """Rows with ``part`` as column _part, dealt out by it and the key without its date."""
+    return dealt_by(df.withColumn("_part", part), *(c for c in key if c not in ("date", "ts")), "_part")
+
+
 def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id") -> DataFrame:
     """Keep the lowest-``order`` row per non-null key; keep every null-key row.
 
     One aggregate does both: rows are grouped by the key plus a surrogate
-    that is null for complete keys and the row's own ``order`` value when a
-    key part is null, so such rows form groups of one. ``min(order)`` and
+    that is the month for complete keys and the row's own ``order`` value when
+    a key part is null, so such rows form groups of one. ``min(order)`` and
     ``min_by(column, order)`` have fixed-width buffers for numeric columns,
-    so Spark runs this as a hash aggregate with a map-side phase (no sort),
+    so Spark runs this as a hash aggregate (no sort),
     and ``min_by`` carries a null value of the kept row.
     """
     cols = df.columns
     rest = [c for c in cols if c not in key and c != order]
-    alone = F.when(_has_null(key), F.col(order)).alias("_alone")
-    first = df.groupBy(*key, alone).agg(
+    part = F.when(_has_null(key), F.col(order)).otherwise(_month_number(key))
+    first = _by_series(df, key, part).groupBy(*key, "_part").agg(
         F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest]
     )
     return first.select(*cols)
@@ -47,11 +61,11 @@ def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id"
 def _repeat_profile(df: DataFrame, key: list[str], extra_first: bool) -> DataFrame:
     """Two-phase profile of repeated keys.
 
-    Phase one groups by key and value, which collapses repeats map-side;
-    phase two counts rows and distinct non-null values per key. This avoids
-    the row expansion Spark uses for count(DISTINCT) next to other aggregates.
+    Phase one groups by key and value; phase two counts rows and distinct
+    non-null values per key. This avoids the row expansion Spark uses for
+    count(DISTINCT) next to other aggregates, and both share one shuffle.
     """
-    by_value = df.groupBy(*key, "value").agg(
+    by_value = _by_series(df, key, _month_number(key)).groupBy(*key, "_part", "value").agg(
         F.count(F.lit(1)).alias("_n"),
         *([F.min("id").alias("_min_id"), F.max("id").alias("_max_id")] if extra_first else []),
     )
@@ -64,7 +78,7 @@ def _repeat_profile(df: DataFrame, key: list[str], extra_first: bool) -> DataFra
         ]
     else:
         aggs += [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
-    return by_value.groupBy(*key).agg(*aggs).filter(F.col("rows") > 1)
+    return by_value.groupBy(*key, "_part").agg(*aggs).filter(F.col("rows") > 1)
 
 
 def duplicate_key_report(df: DataFrame) -> DataFrame:

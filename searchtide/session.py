@@ -108,6 +108,16 @@ def clears_staging(job):
     return run
 
 
+def dealt_by(df, *columns):
+    """Rows equal in ``columns`` in one task, over as many tasks as shuffles have.
+
+    Aggregates by these and further columns then need no second shuffle. The
+    number of tasks is given, so adaptive execution does not merge them into
+    few large ones, whose hash tables would take much memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def materialize(df, name: str):
     """Write ``df`` once to a staging table in the shared folder; read it back.
 
