@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.dates import observation_date, ts_in_range
 from searchtide.functions.text import category_name
 from searchtide.schema import DEFAULT_CAT, DEFAULT_GEO, DEFAULT_GPROP, MAX_KEYWORD_LENGTH
+from searchtide.session import dealt_by
 
 MAX_REQUEST_KEYWORDS = 64  # above what a request can hold
 
@@ -96,11 +97,13 @@ def melt_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
     A response row stored twice counts once: rows equal in request_id and ts
     are copies, so their exploded points are reduced per (request_id, ts,
-    position) with an integer aggregate that runs map-side without a sort.
+    position) with an integer aggregate, without a sort. Whole answers are
+    shuffled, not their points, and stay with their request from then on.
     Responses of unlogged requests and null elements give nothing.
     Columns: request_id, trend_type, category_no, position, keyword, ts, value.
     """
-    points = responses.select("request_id", "ts", F.posexplode("points").alias("_pos", "value")).filter(
+    answers = dealt_by(responses.select("request_id", "ts", "points"), "request_id")
+    points = answers.select("request_id", "ts", F.posexplode("points").alias("_pos", "value")).filter(
         F.col("value").isNotNull()
     )
     unique = points.groupBy("request_id", "ts", "_pos").agg(F.max("value").alias("value"))
