@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searchtide.operators import aggregate, dedup
 from searchtide.operators.catalog import plan_requests, unpivot_catalog
 from searchtide.operators.ids import ordered_ids
+from searchtide.operators.series import melt_answers
 from searchtide.plans import jobs, loads, reports
 from searchtide.plans.approx import approx_top_keywords
 from searchtide.sources.facts import overwrite_trends, read_partitioned_trends
@@ -74,6 +75,18 @@ def test_dedup_is_a_hash_aggregate(facts):
     assert "HashAggregate" in text and "SortAggregate" not in text and "Window" not in text
 
 
+@pytest.mark.parametrize("build", [dedup.dedup_keep_first, dedup.duplicate_key_report])
+def test_rows_are_shuffled_once_before_they_are_aggregated(facts, build):
+    text = plan(build(facts))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]
+
+
+def test_answers_are_shuffled_whole(spark, sf001):
+    text = plan(melt_answers(jobs.requests(spark, sf001), jobs.responses(spark, sf001)))
+    assert text.index("Generate") < text.index("Exchange hashpartitioning(request_id")
+
+
 def test_small_catalog_is_broadcast_to_the_series(spark, sf001):
     cells = unpivot_catalog(jobs.catalog(spark, sf001))
     rows = loads.catalog_rows(cells, jobs.observations(spark, sf001), "2020-01-01", "2020-12-31")
