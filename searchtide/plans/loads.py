@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.dates import observation_date
 from searchtide.functions.text import category_name, clean_legacy_keyword
 from searchtide.operators.catalog import complete_catalog_rows, unpivot_catalog
-from searchtide.operators.dedup import FACT_KEY, dedup_keep_first
+from searchtide.operators.dedup import dedup_keep_first
 from searchtide.operators.ids import max_id, ordered_ids
 from searchtide.operators.series import (
     conform_candidates,
@@ -104,17 +104,17 @@ def append_new_keys(new: DataFrame, existing: DataFrame, start, end) -> DataFram
 
     For a table that is already free of duplicates, existing plus these rows
     equals deduplicating the union: the new rows all date from [start, end],
-    so only that slice of the table is read for the anti join, and the
-    stored files are left untouched. New rows repeating a key among
-    themselves keep their lowest id.
+    so only that slice of the table is read, and the stored files are left
+    untouched. New ids are above all stored ones, so a stored row wins its key;
+    new rows repeating a key among themselves keep their lowest id.
     """
     from searchtide.functions.dates import _as_date
 
-    first_new = dedup_keep_first(new)
     stored = existing.filter(
         (F.col("date") >= F.lit(_as_date(start))) & (F.col("date") <= F.lit(_as_date(end)))
-    ).select(*FACT_KEY)
-    return first_new.join(stored, FACT_KEY, "left_anti")
+    )
+    both = stored.select(*FACT_COLUMNS, F.lit(False).alias("_new")).unionByName(new.select(*FACT_COLUMNS, F.lit(True).alias("_new")))
+    return dedup_keep_first(both).where("_new").drop("_new")
 
 
 def load_incremental(catalog: DataFrame, observations: DataFrame, existing: DataFrame, start, end,
