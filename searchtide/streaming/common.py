@@ -56,16 +56,12 @@ def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return max(done) if done else None
 
 
-def latest_per_key(
-    spark: SparkSession, path: str, schema: StructType, key: list[str], upto_batch: int | None = None
-) -> DataFrame:
-    """The newest emitted row of every key across batch folders.
+def emitted_rows(spark: SparkSession, path: str, schema: StructType, upto_batch: int | None = None) -> DataFrame:
+    """Rows of all batch folders with their batch id.
 
-    Update-mode aggregates emit a key again whenever its value changes, so
-    the row from the highest batch id is the current one. When snapshots
-    exist, the newest one stands for every batch up to its id and only the
-    later batch folders are read (pruned on the batch column). With
-    ``upto_batch`` only batches up to that id count.
+    When snapshots exist, the newest one stands for every batch up to its id
+    and only the later batch folders are read (pruned on the batch column).
+    With ``upto_batch`` only batches up to that id count.
     """
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), True)])
     emitted = spark.read.schema(full).parquet(path)
@@ -75,6 +71,18 @@ def latest_per_key(
         emitted = emitted.filter(F.col(BATCH_COL) > upto).unionByName(snap.withColumn(BATCH_COL, F.lit(upto).cast("long")))
     if upto_batch is not None:
         emitted = emitted.filter(F.col(BATCH_COL) <= upto_batch)
+    return emitted
+
+
+def latest_per_key(
+    spark: SparkSession, path: str, schema: StructType, key: list[str], upto_batch: int | None = None
+) -> DataFrame:
+    """The newest emitted row of every key across batch folders.
+
+    Update-mode aggregates emit a key again whenever its value changes, so
+    the row from the highest batch id is the current one.
+    """
+    emitted = emitted_rows(spark, path, schema, upto_batch)
     rest = [c for c in schema.fieldNames() if c not in key]
     # A batch emits a key once, so its latest values all come from one row;
     # plain columns keep this a hash aggregate.
@@ -82,19 +90,20 @@ def latest_per_key(
     return best.select(*schema.fieldNames())
 
 
-def snapshot(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> int | None:
+def snapshot(spark: SparkSession, path: str, schema: StructType, key: list[str], current=latest_per_key) -> int | None:
     """Write the current rows of ``path`` as a snapshot covering its last batch.
 
     Run it between micro-batches or after a run; later reads then combine
-    this snapshot with newer batch folders only. Returns the covered batch id.
+    this snapshot with newer batch folders only. ``current`` finds the current
+    rows. Returns the covered batch id.
     """
     batches = spark.read.schema(StructType([StructField(BATCH_COL, LongType(), True)])).parquet(path)
     top = batches.agg(F.max(BATCH_COL).alias("m")).first()["m"]
     if top is None or top == _latest_snapshot(spark, path):
         return top
     # Only batches up to ``top`` are folded in; newer ones stay for readers.
-    current = latest_per_key(spark, path, schema, key, upto_batch=int(top))
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={int(top)}")
+    rows = current(spark, path, schema, key, upto_batch=int(top))
+    rows.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={int(top)}")
     return int(top)
 
 

@@ -1,9 +1,10 @@
 """Streaming maintenance of the fact table: dedup and monthly totals.
 
 Rows may arrive in any order, late back-fills included; no watermark is
-used, because a late row must still count. State holds one entry per key
-(fact key or keyword-month), which the RocksDB state store provider keeps
-on disk for large tables.
+used, because a late row must still count. The first row of a key is the
+first among the first rows of all batches, so dedup needs no state. Monthly
+totals hold one entry per keyword and month, which the RocksDB state store
+provider keeps on disk for large tables.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchtide.functions.dates import month_start
-from searchtide.operators.dedup import FACT_KEY, _has_null
+from searchtide.operators.dedup import FACT_KEY, _has_null, dedup_keep_first
 from searchtide.schema import FACT_COLUMNS, FACT_SCHEMA
-from searchtide.streaming.common import batch_folder_writer, latest_per_key, run_available, snapshot
+from searchtide.streaming.common import batch_folder_writer, emitted_rows, latest_per_key, run_available, snapshot
 
 MONTH_TOTALS_SCHEMA = T.StructType(
     [
@@ -29,20 +30,18 @@ MONTH_TOTALS_SCHEMA = T.StructType(
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Start the queries that keep ``out`` equal to dedup_keep_first of the stream.
 
-    Keyed rows feed a streaming aggregate of min(id) and min_by(value, id)
-    per (keyword, date, trend_type) in update mode: a row that arrives after a
-    higher-id row of its key replaces it. Rows with a null key part are
-    never compared and go straight to an append-only file sink.
+    Every batch is stored with the first row of each (keyword, date,
+    trend_type) it holds, and readers take the first of these: a row that
+    arrives after a higher-id row of its key replaces it. Rows with a null key
+    part are never compared and go straight to an append-only file sink.
     """
     trigger = trigger or {"availableNow": True}
-    keyed = stream.filter(~_has_null(FACT_KEY))
-    first = keyed.groupBy(*FACT_KEY).agg(F.min("id").alias("id"), F.min_by("value", "id").alias("value")).select(
-        "id", "keyword", "date", "value", "trend_type"
-    )
+    store = batch_folder_writer(f"{out}/keyed")
     q1 = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/keyed")
-        .foreachBatch(batch_folder_writer(f"{out}/keyed"))
+        stream.filter(~_has_null(FACT_KEY))
+        .select(*FACT_COLUMNS)
+        .writeStream.option("checkpointLocation", f"{checkpoint}/keyed")
+        .foreachBatch(lambda batch, batch_id: store(dedup_keep_first(batch), batch_id))
         .trigger(**trigger)
         .start()
     )
@@ -57,16 +56,21 @@ def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger: dict | No
     return [q1, q2]
 
 
+def first_per_key(spark: SparkSession, path: str, schema: T.StructType, key: list[str], upto_batch: int | None = None) -> DataFrame:
+    """The lowest-id row of every key across batch folders."""
+    return dedup_keep_first(emitted_rows(spark, path, schema, upto_batch).select(*schema.fieldNames()), key)
+
+
 def dedup_result(spark: SparkSession, out: str) -> DataFrame:
     """The current deduplicated table maintained under ``out``."""
-    keyed = latest_per_key(spark, f"{out}/keyed", FACT_SCHEMA, FACT_KEY)
+    keyed = first_per_key(spark, f"{out}/keyed", FACT_SCHEMA, FACT_KEY)
     nulls = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/null_keys")
     return keyed.select(*FACT_COLUMNS).unionByName(nulls.select(*FACT_COLUMNS))
 
 
 def snapshot_dedup(spark: SparkSession, out: str) -> int | None:
     """Fold the emitted batches of the dedup output into a snapshot."""
-    return snapshot(spark, f"{out}/keyed", FACT_SCHEMA, FACT_KEY)
+    return snapshot(spark, f"{out}/keyed", FACT_SCHEMA, FACT_KEY, first_per_key)
 
 
 def stream_dedup_facts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:

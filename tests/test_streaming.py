@@ -48,6 +48,14 @@ def test_dedup_survives_a_restart(spark, sf001, run_dir):
     same_rows(got, dedup_keep_first(facts))
 
 
+def test_dedup_keeps_no_state_per_key(spark, sf001, run_dir):
+    stream = read_stream(spark, os.path.join(sf001, "trend_facts.parque[t]"), FACT_SCHEMA)
+    queries = stream_facts.start_dedup(stream, f"{run_dir}/out", f"{run_dir}/ck")
+    for query in queries:
+        query.awaitTermination()
+    assert all(not p["stateOperators"] for query in queries for p in query.recentProgress)
+
+
 def test_month_totals_survive_a_restart(spark, sf001, run_dir):
     facts = jobs.facts(spark, sf001)
     src = os.path.join(run_dir, "src")
