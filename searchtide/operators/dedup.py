@@ -3,7 +3,7 @@
 "Keep the first" is an aggregate, not a window: per key, the lowest id and
 the values at that id (``min_by``) describe the kept row. The aggregate
 needs no sort and never compares values, so the oldest row wins
-even when a newer one differs. Rows are dealt out by keyword and month before
+even when a newer one differs. Rows are dealt out by keyword and year before
 they are aggregated: tables are mostly stored series by series, and the rows
 of a series that travel together compress to a fraction. Rows with a null key part never compare
 equal and are all kept, as a self-join on equality would keep them.
@@ -11,7 +11,7 @@ equal and are all kept, as a self-join on equality would keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions.text import keyword_form
@@ -28,22 +28,22 @@ def _has_null(keys: list[str]):
     return cond
 
 
-def _month_number(key: list[str]):
-    """Months of the key's date or time, counted on; null when it has none."""
+def _year(key: list[str]):
+    """Year of the key's date or time; null when it has none."""
     day = next((c for c in key if c in ("date", "ts")), None)
-    return (F.year(day) * 12 + F.month(day)).cast("long") if day else F.lit(None).cast("long")
+    return F.year(day) if day else F.lit(None).cast("int")
 
 
-def _by_series(df: DataFrame, key: list[str], part) -> DataFrame:
-    """Rows with ``part`` as column _part, dealt out by it and the key without its date."""
-    return dealt_by(df.withColumn("_part", part), *(c for c in key if c not in ("date", "ts")), "_part")
+def _by_series(df: DataFrame, key: list[str], *parts: str) -> DataFrame:
+    """Rows dealt out by ``parts`` and the key without its date."""
+    return dealt_by(df, *(c for c in key if c not in ("date", "ts")), *parts)
 
 
 def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id") -> DataFrame:
     """Keep the lowest-``order`` row per non-null key; keep every null-key row.
 
     One aggregate does both: rows are grouped by the key plus a surrogate
-    that is the month for complete keys and the row's own ``order`` value when
+    that is the year for complete keys and the row's own ``order`` value when
     a key part is null, so such rows form groups of one. ``min(order)`` and
     ``min_by(column, order)`` have fixed-width buffers for numeric columns,
     so Spark runs this as a hash aggregate (no sort),
@@ -51,60 +51,43 @@ def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id"
     """
     cols = df.columns
     rest = [c for c in cols if c not in key and c != order]
-    part = F.when(_has_null(key), F.col(order)).otherwise(_month_number(key))
-    first = _by_series(df, key, part).groupBy(*key, "_part").agg(
+    part = F.when(_has_null(key), F.col(order)).otherwise(_year(key).cast("long"))
+    first = _by_series(df.withColumn("_part", part), key, "_part").groupBy(*key, "_part").agg(
         F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest]
     )
     return first.select(*cols)
 
 
-def _repeat_profile(df: DataFrame, key: list[str], extra_first: bool) -> DataFrame:
-    """Two-phase profile of repeated keys.
+def _repeat_profile(df: DataFrame, key: list[str], **more) -> DataFrame:
+    """Rows and distinct non-null values of repeated keys, and the aggregates ``more``.
 
-    Phase one groups by key and value; phase two counts rows and distinct
-    non-null values per key. This avoids the row expansion Spark uses for
-    count(DISTINCT) next to other aggregates, and both share one shuffle.
+    Every task sorts its rows by key and value and counts along them; the last
+    row of a key has its totals. No table of keys is held in memory.
     """
-    by_value = _by_series(df, key, _month_number(key)).groupBy(*key, "_part", "value").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *([F.min("id").alias("_min_id"), F.max("id").alias("_max_id")] if extra_first else []),
-    )
-    aggs = [F.sum("_n").alias("rows"), F.count("value").alias("distinct_values")]
-    if extra_first:
-        aggs += [
-            F.min("_min_id").alias("first_id"),
-            F.min_by("value", "_min_id").alias("first_value"),
-            F.max("_max_id").alias("last_id"),
-        ]
-    else:
-        aggs += [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
-    return by_value.groupBy(*key, "_part").agg(*aggs).filter(F.col("rows") > 1)
+    same = Window.partitionBy("year", *key).orderBy("value")
+    so_far = same.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        "rows": F.row_number().over(same).cast("bigint"),
+        # A null value has a rank too.
+        "distinct_values": (F.dense_rank().over(same) - F.max(F.col("value").isNull().cast("int")).over(so_far)).cast("bigint"),
+        "_goes_on": F.lead(F.lit(True), 1, False).over(same),
+        **{name: total.over(so_far) for name, total in more.items()},
+    }
+    counted = _by_series(df.withColumn("year", _year(key)), key, "year").select(*key, *(c.alias(name) for name, c in totals.items()))
+    return counted.where("rows > 1 and not _goes_on").drop("_goes_on")
 
 
 def duplicate_key_report(df: DataFrame) -> DataFrame:
     """Per repeated non-null (keyword, date, trend_type): rows, distinct values,
     the kept row's id and value, and the last id."""
-    prof = _repeat_profile(df.filter(~_has_null(FACT_KEY)), FACT_KEY, extra_first=True)
-    return prof.select(
-        *FACT_KEY,
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        "first_id",
-        "first_value",
-        "last_id",
+    return _repeat_profile(
+        df.filter(~_has_null(FACT_KEY)), FACT_KEY, first_id=F.min("id"), first_value=F.min_by("value", "id"), last_id=F.max("id")
     )
 
 
 def observation_conflicts(obs: DataFrame) -> DataFrame:
     """Points the archive holds more than once, with their value spread."""
-    prof = _repeat_profile(obs, OBSERVATION_KEY, extra_first=False)
-    return prof.select(
-        *OBSERVATION_KEY,
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        "min_value",
-        "max_value",
-    )
+    return _repeat_profile(obs, OBSERVATION_KEY, min_value=F.min("value"), max_value=F.max("value"))
 
 
 def keyword_variants(df: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from searchtide.operators import aggregate, dedup
 from searchtide.operators.catalog import plan_requests, unpivot_catalog
 from searchtide.operators.ids import ordered_ids
-from searchtide.operators.series import melt_answers
-from searchtide.plans import jobs, loads, reports
+from searchtide.operators.series import category_series, melt_answers
+from searchtide.plans import jobs, loads, programs, reports
 from searchtide.plans.approx import approx_top_keywords
-from searchtide.sources.facts import overwrite_trends, read_partitioned_trends
+from searchtide.schema import FACT_COLUMNS
+from searchtide.sources.facts import _balanced_by_year, overwrite_trends, read_partitioned_trends, write_table_version
 
 
 def plan(df) -> str:
@@ -82,6 +83,14 @@ def test_rows_are_shuffled_once_before_they_are_aggregated(facts, build):
     assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]
 
 
+def test_repeated_keys_are_counted_without_a_table_of_keys(spark, facts):
+    assert "Aggregate" not in plan(dedup.duplicate_key_report(facts))
+    rows = [(1, "a", None), (2, "a", 5), (3, "a", 5), (4, "a", 3), (5, "b", None), (6, "b", None), (7, "c", 1)]
+    some = spark.createDataFrame(rows, "id long, keyword string, value int").selectExpr("*", "date'2020-01-05' date", "'News' trend_type")
+    got = dedup.duplicate_key_report(some).drop("date", "trend_type").collect()
+    assert sorted(map(tuple, got)) == [("a", 4, 2, 1, None, 4), ("b", 2, 0, 5, None, 6)]
+
+
 def test_answers_are_shuffled_whole(spark, sf001):
     text = plan(melt_answers(jobs.requests(spark, sf001), jobs.responses(spark, sf001)))
     assert text.index("Generate") < text.index("Exchange hashpartitioning(request_id")
