@@ -58,6 +58,19 @@ def dedup_keep_first(df: DataFrame, key: list[str] = FACT_KEY, order: str = "id"
     return first.select(*cols)
 
 
+def first_rows_by_year(df: DataFrame) -> DataFrame:
+    """The fact rows that ``dedup_keep_first`` keeps, with their ``year``, to be stored by year.
+
+    Every task sorts its rows by year and key, and the first of each key stay.
+    That is the order in which a table partitioned by year is written, so the
+    rows need no second shuffle or sort, and no table of keys is held in memory.
+    """
+    alone = F.when(_has_null(FACT_KEY), F.col("id"))
+    dealt = _by_series(df.withColumn("year", F.year("date")).withColumn("_alone", alone), FACT_KEY, "year", "_alone")
+    same = Window.partitionBy("year", *FACT_KEY, "_alone").orderBy("id")
+    return dealt.withColumn("_nth", F.row_number().over(same)).where("_nth = 1").select(*df.columns, "year")
+
+
 def _repeat_profile(df: DataFrame, key: list[str], **more) -> DataFrame:
     """Rows and distinct non-null values of repeated keys, and the aggregates ``more``.
 

@@ -141,7 +141,7 @@ def compact_trend_facts(spark, tables_dir, out=None):
     output is partitioned by year and its re-read is returned.
     """
     path = new_output_path(spark, "compact_trend_facts", out)
-    return write_table_version(dedup.dedup_keep_first(facts(spark, tables_dir)), f"{path}/trend_facts")
+    return write_table_version(dedup.first_rows_by_year(facts(spark, tables_dir)), f"{path}/trend_facts")
 
 
 # Reports ---------------------------------------------------------------------

@@ -83,6 +83,27 @@ def test_rows_are_shuffled_once_before_they_are_aggregated(facts, build):
     assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]
 
 
+def test_first_rows_are_stored_without_a_second_shuffle(facts, out_dir):
+    some = facts.where("id % 3 = 0").selectExpr("id", "keyword", "nullif(date, date'2020-03-01') date", "value", "nullif(trend_type, 'Xe cộ') trend_type")
+    first = dedup.first_rows_by_year(some.union(some.selectExpr("id + 100000000", "keyword", "date", "value + 1", "trend_type")))
+    text = plan(_balanced_by_year(first, FACT_COLUMNS))
+    assert text.count("Exchange") == 1 and "Aggregate" not in text
+    stored = write_table_version(first, f"{out_dir}/first")
+    other = dedup.dedup_keep_first(some.union(some.selectExpr("id + 100000000", "keyword", "date", "value + 1", "trend_type")))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, other.collect()))
+
+
+@pytest.mark.parametrize("job", [
+    jobs.compact_trend_facts,
+])
+def test_new_table_versions_are_not_shuffled_for_writing(spark, sf001, monkeypatch, tmp_path, job):
+    written = []
+    for module in (jobs, programs):
+        monkeypatch.setattr(module, "write_table_version", lambda df, path: written.append(df) or write_table_version(df, path))
+    job(spark, sf001, out=str(tmp_path))
+    assert "REBALANCE" not in plan(_balanced_by_year(written[0], FACT_COLUMNS))
+
+
 def test_repeated_keys_are_counted_without_a_table_of_keys(spark, facts):
     assert "Aggregate" not in plan(dedup.duplicate_key_report(facts))
     rows = [(1, "a", None), (2, "a", 5), (3, "a", 5), (4, "a", 3), (5, "b", None), (6, "b", None), (7, "c", 1)]
