@@ -131,10 +131,10 @@ def replaced_spellings(df: DataFrame) -> DataFrame:
     return first.join(kept, "_form").where("keyword != kept").select("keyword", "kept")
 
 
-def unify_spellings(df: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Fact rows under one spelling per form, then without later duplicates."""
+def unify_spellings(df: DataFrame, replaced: DataFrame, keep=dedup_keep_first) -> DataFrame:
+    """Fact rows under one spelling per form, then without later duplicates (through ``keep``)."""
     renamed = df.join(replaced, "keyword", "left").withColumn("keyword", F.coalesce("kept", "keyword"))
-    return dedup_keep_first(renamed.select(*df.columns))
+    return keep(renamed.select(*df.columns))
 
 
 def keep_positive(df: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def unify_spellings(spark, tables_dir, out=None):
     path = new_output_path(spark, "unify_spellings", out)
     stored = facts(spark, tables_dir)
     replaced = write_rows(dedup.replaced_spellings(stored), f"{path}/replaced_spellings")
-    return write_table_version(dedup.unify_spellings(stored, replaced), f"{path}/trend_facts")
+    return write_table_version(dedup.unify_spellings(stored, replaced, dedup.first_rows_by_year), f"{path}/trend_facts")
 
 
 def compact_trend_facts(spark, tables_dir, out=None):
