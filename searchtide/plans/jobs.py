@@ -475,7 +475,7 @@ def clean_legacy_keywords(spark, tables_dir):
 def migrate_legacy_facts(spark, tables_dir, out=None):
     """Merge the legacy table into the fact table, written to a new location."""
     path = new_output_path(spark, "migrate_legacy_facts", out)
-    merged = loads.migrate_legacy_facts(legacy(spark, tables_dir), facts(spark, tables_dir))
+    merged = loads.migrate_legacy_facts(legacy(spark, tables_dir), facts(spark, tables_dir), dedup.first_rows_by_year)
     return write_table_version(merged, f"{path}/trend_facts")
 
 

@@ -160,12 +160,12 @@ def clean_legacy_keywords(legacy: DataFrame) -> DataFrame:
     )
 
 
-def migrate_legacy_facts(legacy: DataFrame, facts: DataFrame) -> DataFrame:
+def migrate_legacy_facts(legacy: DataFrame, facts: DataFrame, keep=dedup_keep_first) -> DataFrame:
     """Merge the legacy table into the fact table with its conventions.
 
     Legacy rows are cleaned, their categories sanitised, and renumbered after
     the largest fact id in legacy-id order; the union is then reduced to the
-    first row per key, so existing rows win over migrated ones.
+    first row per key (through ``keep``), so existing rows win over migrated ones.
     """
     cleaned = clean_legacy_keywords(legacy).select(
         F.col("id").alias("_legacy_id"),
@@ -175,7 +175,7 @@ def migrate_legacy_facts(legacy: DataFrame, facts: DataFrame) -> DataFrame:
         category_name("trend_type").alias("trend_type"),
     ).withColumn("_b", F.floor(F.col("_legacy_id") / LEGACY_BUCKET))
     renumbered = ordered_ids(cleaned, max_id(facts), outer=["_b"], inner=[], within=["_legacy_id"])
-    return dedup_keep_first(facts.select(*FACT_COLUMNS).unionByName(renumbered.select(*FACT_COLUMNS)))
+    return keep(facts.select(*FACT_COLUMNS).unionByName(renumbered.select(*FACT_COLUMNS)))
 
 
 def conform_answers(requests: DataFrame, responses: DataFrame, sanitize: bool = True) -> tuple[DataFrame, DataFrame]:
