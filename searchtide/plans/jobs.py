@@ -392,7 +392,8 @@ def load_incremental(spark, tables_dir, start=LOAD_START, end=LOAD_END, out=None
     """
     path = new_output_path(spark, "load_incremental", out)
     table, rejected = loads.load_incremental(
-        catalog(spark, tables_dir), observations(spark, tables_dir), stored_facts(spark, tables_dir, out), start, end
+        catalog(spark, tables_dir), observations(spark, tables_dir), stored_facts(spark, tables_dir, out), start, end,
+        keep=dedup.first_rows_by_year,
     )
     write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts")

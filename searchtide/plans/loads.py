@@ -118,21 +118,21 @@ def append_new_keys(new: DataFrame, existing: DataFrame, start, end) -> DataFram
 
 
 def load_incremental(catalog: DataFrame, observations: DataFrame, existing: DataFrame, start, end,
-                     assume_clean: bool = False) -> tuple[DataFrame, DataFrame]:
+                     assume_clean: bool = False, keep=dedup_keep_first) -> tuple[DataFrame, DataFrame]:
     """Append a range of catalog series to the table, keeping the first row per key.
 
     New ids run from the largest existing id + 1, so stored rows always win
     and a rerun of the same range adds nothing. Returns (table, rejected).
     With ``assume_clean`` the stored table is trusted to hold no duplicate
     key, and only the range slice of it is read (see append_new_keys);
-    otherwise the whole union is deduplicated, which also repairs a table
-    left with duplicates by an interrupted load.
+    otherwise the whole union is deduplicated through ``keep``, which also
+    repairs a table left with duplicates by an interrupted load.
     """
     base = max_id(existing)
     new, rejected = load_rows(unpivot_catalog(catalog), observations, start, end, base=base)
     if assume_clean:
         return existing.select(*FACT_COLUMNS).unionByName(append_new_keys(new, existing, start, end)), rejected
-    return dedup_keep_first(existing.select(*FACT_COLUMNS).unionByName(new)), rejected
+    return keep(existing.select(*FACT_COLUMNS).unionByName(new)), rejected
 
 
 def load_positive(catalog: DataFrame, observations: DataFrame, legacy: DataFrame, start, end) -> DataFrame:

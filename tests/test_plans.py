@@ -97,6 +97,7 @@ def test_first_rows_are_stored_without_a_second_shuffle(facts, out_dir):
     jobs.compact_trend_facts,
     jobs.unify_spellings,
     jobs.migrate_legacy_facts,
+    jobs.load_incremental,
 ])
 def test_new_table_versions_are_not_shuffled_for_writing(spark, sf001, monkeypatch, tmp_path, job):
     written = []
