@@ -431,7 +431,8 @@ def refresh_stored_keywords(spark, tables_dir, start="2021-01-01", end="2021-12-
     stored = stored_facts(spark, tables_dir, out)
     write_sheet(catalog_ops.keyword_sheet(stored), f"{path}/keyword_sheet")
     table, rejected = loads.load_incremental(
-        read_sheet(spark, f"{path}/keyword_sheet"), observations(spark, tables_dir), stored, start, end
+        read_sheet(spark, f"{path}/keyword_sheet"), observations(spark, tables_dir), stored, start, end,
+        keep=dedup.first_rows_by_year,
     )
     write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts").where(F.col("id") > max_id(stored))

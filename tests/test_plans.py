@@ -98,6 +98,7 @@ def test_first_rows_are_stored_without_a_second_shuffle(facts, out_dir):
     jobs.unify_spellings,
     jobs.migrate_legacy_facts,
     jobs.load_incremental,
+    jobs.refresh_stored_keywords,
 ])
 def test_new_table_versions_are_not_shuffled_for_writing(spark, sf001, monkeypatch, tmp_path, job):
     written = []
