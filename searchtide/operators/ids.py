@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtide.session import dealt_by
+
 
 def ordered_ids(
     df: DataFrame,
@@ -45,7 +47,9 @@ def ordered_ids(
     # The offsets come out of a shuffle, so adaptive execution knows their
     # real size when it plans this join and broadcasts them when they are
     # small; counting them first would compute the whole input twice.
-    numbered = df.join(offsets, keys).withColumn("_idx", F.row_number().over(w))
+    # The rows are dealt out beforehand: series compress so well that adaptive
+    # execution, which goes by bytes, would have very many sorted by one task.
+    numbered = dealt_by(df, *keys).withColumn("_idx", F.row_number().over(w)).join(offsets, keys)
     out = numbered.withColumn(name, (F.lit(int(base)) + F.col("_off") + F.col("_idx")).cast("bigint"))
     return out.drop("_off", "_idx")
 

@@ -463,7 +463,8 @@ def load_from_responses(spark, tables_dir, out=None):
     """Load logged answers into the fact table, first stored row winning."""
     path = new_output_path(spark, "load_from_responses", out)
     table, rejected = loads.load_from_responses(
-        requests(spark, tables_dir), responses(spark, tables_dir), stored_facts(spark, tables_dir, out)
+        requests(spark, tables_dir), responses(spark, tables_dir), stored_facts(spark, tables_dir, out),
+        keep=dedup.first_rows_by_year,
     )
     write_rows(rejected, f"{path}/quarantine")
     return write_table_version(table, f"{path}/trend_facts")

@@ -186,17 +186,19 @@ def conform_answers(requests: DataFrame, responses: DataFrame, sanitize: bool =
     return conform_candidates(materialize(melt_answers(requests, responses), "answers"), sanitize=sanitize)
 
 
-def load_from_responses(requests: DataFrame, responses: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_from_responses(requests: DataFrame, responses: DataFrame, existing: DataFrame,
+                        keep=dedup_keep_first) -> tuple[DataFrame, DataFrame]:
     """Load logged answers into the fact table, first stored row winning.
 
     New ids follow the largest existing id in order request_id, position,
-    date, so stored rows win, then earlier requests. Returns (table, rejected).
+    date, so stored rows win, then earlier requests; ``keep`` removes the others.
+    Returns (table, rejected).
     """
     accepted, rejected = conform_answers(requests, responses, sanitize=True)
     bucketed = accepted.withColumn("_rb", F.floor(F.col("request_id") / REQUEST_BUCKET))
     numbered = ordered_ids(bucketed, max_id(existing), outer=["_rb"], inner=["request_id", "position"], within=["date"])
     new = numbered.select(*FACT_COLUMNS)
-    return dedup_keep_first(existing.select(*FACT_COLUMNS).unionByName(new)), rejected
+    return keep(existing.select(*FACT_COLUMNS).unionByName(new)), rejected
 
 
 # SQL stating each result (DuckDB, tables registered under their names) ----------------

@@ -99,6 +99,7 @@ def test_first_rows_are_stored_without_a_second_shuffle(facts, out_dir):
     jobs.migrate_legacy_facts,
     jobs.load_incremental,
     jobs.refresh_stored_keywords,
+    jobs.load_from_responses,
 ])
 def test_new_table_versions_are_not_shuffled_for_writing(spark, sf001, monkeypatch, tmp_path, job):
     written = []
@@ -116,6 +117,14 @@ def test_repeated_keys_are_counted_without_a_table_of_keys(spark, facts):
     assert sorted(map(tuple, got)) == [("a", 4, 2, 1, None, 4), ("b", 2, 0, 5, None, 6)]
 
 
+def test_answers_are_numbered_by_many_tasks(spark):
+    rows = spark.range(0, 3000).selectExpr("id div 2000 b", "id div 100 request_id", "id % 100 at")
+    numbered = ordered_ids(rows, 0, ["b"], ["request_id"], ["at"])
+    assert numbered.where("id != request_id * 100 + at + 1").isEmpty()
+    text = plan(numbered)
+    assert "REPARTITION_BY_NUM" in text[text.index("Window [row_number"):].split("Exchange", 1)[1].split("\n")[0]
+
+
 def test_answers_are_shuffled_whole(spark, sf001):
     text = plan(melt_answers(jobs.requests(spark, sf001), jobs.responses(spark, sf001)))
     assert text.index("Generate") < text.index("Exchange hashpartitioning(request_id")
