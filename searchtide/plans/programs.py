@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.operators.aggregate import monthly_facts
+from searchtide.operators.dedup import first_rows_by_year
 from searchtide.operators.ranking import ranked, total_order
 from searchtide.plans import loads, reports
 from searchtide.sources.facts import write_table_version
@@ -33,7 +34,7 @@ def refresh_and_report(spark: SparkSession, catalog: DataFrame, observations: Da
     data of ``year`` and the year before, and the two-year comparison.
     Returns (report, row_count) for every report written.
     """
-    table, rejected = loads.load_incremental(catalog, observations, existing, start, end)
+    table, rejected = loads.load_incremental(catalog, observations, existing, start, end, keep=first_rows_by_year)
     _quarantine(rejected, path)
     facts = materialize(monthly_facts(write_table_version(table, f"{path}/trend_facts")), "monthly_facts")
     written = {

@@ -100,6 +100,7 @@ def test_first_rows_are_stored_without_a_second_shuffle(facts, out_dir):
     jobs.load_incremental,
     jobs.refresh_stored_keywords,
     jobs.load_from_responses,
+    jobs.refresh_and_report,
 ])
 def test_new_table_versions_are_not_shuffled_for_writing(spark, sf001, monkeypatch, tmp_path, job):
     written = []
