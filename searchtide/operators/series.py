@@ -192,7 +192,7 @@ def category_series(requests: DataFrame, responses: DataFrame, start, end) -> Da
     # One number orders the answers, which keeps this a hash aggregate.
     second = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
     rank = (F.col("request_id") * MAX_REQUEST_KEYWORDS + F.col("position")) * 86400 + second
-    best = long.withColumn("_rank", rank).groupBy("trend_type", "keyword", "date").agg(
+    best = dealt_by(long.withColumn("_rank", rank), "trend_type", "keyword").groupBy("trend_type", "keyword", "date").agg(
         F.max_by("category_no", "_rank").alias("category_no"), F.max_by("value", "_rank").alias("value")
     )
     return best.select("trend_type", "category_no", "keyword", "date", "value")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchtide.operators.catalog import _to_date
 from searchtide.operators.ids import number_within
 from searchtide.operators.series import category_series, request_positions
+from searchtide.session import dealt_by
 from searchtide.sources.reports import write_rows
 
 SHEET_COLUMNS = 200
@@ -45,7 +46,9 @@ def write_category_sheets(requests: DataFrame, responses: DataFrame, start, end,
     A sheet has a row for each date on which one of its keywords has a value.
     """
     columns = write_rows(sheet_columns(requests, start, end, width), f"{path}/columns")
-    values = category_series(requests, responses, start, end).join(columns, ["trend_type", "category_no", "keyword"])
+    # Dealt out, as adaptive execution goes by bytes and would give one task very many of these small rows.
+    place = ["trend_type", "category_no", "keyword"]
+    values = dealt_by(category_series(requests, responses, start, end), *place).join(columns, place)
     cells = F.map_from_entries(F.collect_list(F.struct("place", "value")))  # at most a sheet's width
     rows = values.where("value is not null").groupBy("category_no", "sheet", "date").agg(cells.alias("cells"))
     wide = rows.select("category_no", "sheet", "date", *(F.try_element_at("cells", F.lit(i)).alias(str(i)) for i in range(1, width + 1)))

@@ -126,6 +126,12 @@ def test_answers_are_numbered_by_many_tasks(spark):
     assert "REPARTITION_BY_NUM" in text[text.index("Window [row_number"):].split("Exchange", 1)[1].split("\n")[0]
 
 
+def test_values_of_sheets_travel_with_their_series(spark, sf001):
+    text = plan(category_series(jobs.requests(spark, sf001), jobs.responses(spark, sf001), "2020-01-01", "2020-12-31"))
+    assert "Exchange hashpartitioning(trend_type" in text and text.count("Exchange hashpartitioning(trend_type") == 1
+    assert ", date" not in text[text.index("Exchange hashpartitioning(trend_type"):].split("\n")[0]
+
+
 def test_answers_are_shuffled_whole(spark, sf001):
     text = plan(melt_answers(jobs.requests(spark, sf001), jobs.responses(spark, sf001)))
     assert text.index("Generate") < text.index("Exchange hashpartitioning(request_id")
