@@ -10,8 +10,8 @@ directly, as springs in series would; its own value follows from theirs at the
 end. Only nodes with up to three neighbours go, so the network never gains
 links while it is solved. Many go at once, as long as no two are neighbours,
 and a network of n nodes takes about log(n) rounds. What is left is closely
-knit, and conjugate gradients settle it in a few dozen steps, each a join of
-links and nodes; no group is ever held in one task.
+knit, and conjugate gradients settle it, with its nodes dealt over all tasks;
+no group is ever held in one task.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.operators.network import settle
 from searchtide.session import materialize
 
 LARGEST_LEVEL = 100.0
 # Removing a node of n neighbours adds up to n * (n - 1) / 2 links for n.
 MOST_NEIGHBOURS = 3
-# Part of the first squared error at which the remaining network is settled.
-SETTLED = 1e-18
 
 
 def merged(links: DataFrame) -> DataFrame:
@@ -61,43 +60,6 @@ def without(links: DataFrame, gone: DataFrame) -> DataFrame:
     return merged(rest.select(*bridges.columns).union(bridges))
 
 
-def settle(links: DataFrame) -> DataFrame:
-    """(node, value, root) that fit all links best, by conjugate gradients.
-
-    Every step stages one row per node and reads back three sums. The lowest
-    node name spreads along the links in the same steps and becomes the root.
-    """
-    nodes = links.groupBy("node").agg(F.sum("weight").alias("total"), F.sum(F.col("weight") * F.col("gap")).alias("error")).select(
-        "node", "total", "error", F.col("node").alias("root"), *(F.lit(0.0).alias(c) for c in ("value", "step", "pull"))
-    )
-    first = last = length = None
-    while True:
-        known = nodes.select(F.col("node").alias("other"), (F.col("error") / F.col("total")).alias("move"), F.col("root").alias("near"))
-        around = links.join(known, "other").groupBy("node").agg(F.sum(F.col("weight") * F.col("move")).alias("around"), F.min("near").alias("near"))
-        nodes = materialize(nodes.join(around, "node"), "scale_step")
-        move = F.col("error") / F.col("total")
-        size, bend, spreading = nodes.agg(
-            F.sum(F.col("error") * move), F.sum((F.col("error") - F.col("around")) * move), F.count(F.when(F.col("near") < F.col("root"), 1))
-        ).first()
-        first = size if first is None else first
-        settled = size <= SETTLED * first
-        if settled and not spreading:
-            return nodes.select("node", "value", "root")
-        root = F.least("root", "near").alias("root")
-        if settled:
-            nodes = nodes.select("node", "total", "error", root, "value", "step", "pull")
-            continue
-        keep = size / last if last else 0.0
-        length = size / (bend - keep * size / length) if last else size / bend
-        last = size
-        step = move + F.lit(keep) * F.col("step")
-        pull = F.col("error") - F.col("around") + F.lit(keep) * F.col("pull")
-        nodes = nodes.select(
-            "node", "total", (F.col("error") - F.lit(length) * pull).alias("error"), root,
-            (F.col("value") + F.lit(length) * step).alias("value"), step.alias("step"), pull.alias("pull"),
-        )
-
-
 def solve_differences(links: DataFrame) -> DataFrame:
     """(node, value, root) that fit all links best; root names the connected group.
 

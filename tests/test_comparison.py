@@ -87,6 +87,26 @@ def test_mixed_requests_gain_no_links_while_they_are_solved(spark, monkeypatch):
     assert sizes == sorted(sizes, reverse=True)
 
 
+@pytest.mark.parametrize("size", [3.0, 0.0])
+def test_closely_knit_networks_settle_in_few_jobs(spark, size):
+    draw = np.random.default_rng(4)
+    ring = [(i, (i + d) % 120) for i in range(120) for d in (-2, -1, 1, 2)]
+    apart = [(i, j) for i in range(200, 206) for j in range(200, 206) if i != j]
+    values = draw.normal(size=206) * size
+    links = [(f"k{i}", f"k{j}", 1.0, float(values[i] - values[j] + draw.normal() * 1e-17)) for i, j in ring + apart]
+    frame = spark.createDataFrame(links, "node string, other string, weight double, gap double")
+    spark.sparkContext.setJobGroup("settle", "settle a network")
+    try:
+        found = {int(r["node"][1:]): r for r in scale.settle(frame).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.keys() == {i for i, _ in ring + apart} and len({r["root"] for r in found.values()}) == 2
+    for first, nodes in ((0, range(120)), (200, range(200, 206))):
+        assert len({found[i]["root"] for i in nodes}) == 1
+        assert [found[i]["value"] - found[first]["value"] for i in nodes] == pytest.approx([values[i] - values[first] for i in nodes], abs=1e-6)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("settle")) < 30
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_answers_on_one_scale(spark, data_root, folder):
     path = os.path.join(data_root, folder)
